@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lodgeflow.operators.skew import MIN_ROWS_SETTING
-from tests.support import setting
+from tests import awkward_tables
+from tests.support import setting, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +40,24 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.build())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request) -> str:
+    """The sample tables as they are, then the awkward ones with every busy key split."""
+    if request.param == "awkward":
+        request.getfixturevalue("split_hot_keys")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def split_hot_keys(spark):
     """Treat even a few rows as a hot key, so that small inputs take the paths for heavy skew."""

@@ -57,6 +57,15 @@ def read_table(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def amenity_sets(folder: str) -> dict[str, set[str]]:
+    """The cleaned amenities of each listing that has any."""
+    cleaned = {
+        row["_id"]: {(label or "").strip(" ").lower() for label in row["amenities"] or []} - {""}
+        for row in read_table(folder, "listing_dimensions")
+    }
+    return {key: offered for key, offered in cleaned.items() if offered}
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with each input table of the folder as a view."""
     connection = duckdb.connect()
