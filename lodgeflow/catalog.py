@@ -18,8 +18,9 @@ def all_queries() -> dict[str, Query]:
     found = {}
     for package in map(importlib.import_module, _PACKAGES):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = vars(importlib.import_module(entry.name))
-            found |= {k.removeprefix(_PREFIX): v for k, v in members.items() if k.startswith(_PREFIX)}
+            for name, member in vars(importlib.import_module(entry.name)).items():
+                if name.startswith(_PREFIX):
+                    found[name.removeprefix(_PREFIX)] = member
     return dict(sorted(found.items()))
 
 

@@ -14,6 +14,8 @@ from lodgeflow.errors import LodgeflowError
 from lodgeflow.plans import chain, loading, reports, splitting, views
 from lodgeflow.session import get_session
 from lodgeflow.sources import deliveries
+from lodgeflow.sources.bucketed import BucketedTables, store_bucketed
+from lodgeflow.sources.collection import require_documents
 from lodgeflow.sources.connector import Endpoint
 from lodgeflow.sources.outputs import Table
 from lodgeflow.sources.scratch import scratch_path
@@ -65,7 +67,12 @@ def _query(args: argparse.Namespace) -> None:
 
 def _sql(args: argparse.Namespace) -> None:
     """Run SQL over listing_elemental, listing_dimensions, listing_facts and listings."""
-    _deliver(views.run_sql(Tables(get_session(), args.data), args.text), args)
+    _deliver(views.run_sql(_tables(args), args.text), args)
+
+
+def _bucket(args: argparse.Namespace) -> None:
+    """Copy the three datasets into catalog tables that join without a shuffle."""
+    store_bucketed(Tables(get_session(), args.data), args.database, args.buckets)
 
 
 def _split(args: argparse.Namespace) -> None:
@@ -98,10 +105,11 @@ def _reports(args: argparse.Namespace) -> None:
     """Show the standing reports, all six or those given by number."""
     spark = get_session()
     if args.data:
-        datasets = Tables(spark, args.data).datasets()
+        datasets = _tables(args).datasets()
     else:
         files = deliveries.read_export_files(spark, dict(zip(schema.DATASETS, args.files)))
         datasets = loading.load_hybrid(files, Table(spark, scratch_path(spark, "dimensions")))
+    require_documents(datasets["dimensions"], "dimension")
     built = reports.build_reports(datasets, args.numbers or list(reports.REPORTS))
     for number, rows in built.items():
         print(reports.REPORTS[number].build.__doc__.splitlines()[0])
@@ -134,6 +142,11 @@ def _stream(args: argparse.Namespace) -> None:
     _show(job.result(), args)
 
 
+def _tables(args: argparse.Namespace) -> Tables:
+    tables = Tables(get_session(), args.data)
+    return BucketedTables(tables, args.database) if args.database else tables
+
+
 def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.format == "table":
         return spark.read.schema(schema.DOCUMENT_LINES).parquet(args.source)
@@ -166,12 +179,26 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--format", choices=["table", "files"], default="table", help=files)
         return sub
 
+    tables = "the folder of input tables"
+    bucketed = "read the three datasets from their bucketed copies in this database"
+    stored = "store the result here instead of printing it"
     command("list", _list)
-    for name, run, argument in (("query", _query, "name"), ("sql", _sql, "text")):
-        sub = command(name, run)
-        sub.add_argument(argument)
-        sub.add_argument("--data", required=True, help="the folder of input tables")
-        sub.add_argument("--target", help="store the result here instead of printing it")
+
+    sub = command("query", _query)
+    sub.add_argument("name")
+    sub.add_argument("--data", required=True, help=tables)
+    sub.add_argument("--target", help=stored)
+
+    sub = command("sql", _sql)
+    sub.add_argument("text")
+    sub.add_argument("--data", required=True, help=tables)
+    sub.add_argument("--database", help=bucketed)
+    sub.add_argument("--target", help=stored)
+
+    sub = command("bucket", _bucket)
+    sub.add_argument("--data", required=True, help=tables)
+    sub.add_argument("--database", required=True)
+    sub.add_argument("--buckets", required=True, type=int)
 
     documents = ("a Parquet table of doc_no and doc", "'files' reads JSON Lines instead")
     exports = "a Parquet table of exported files"
@@ -189,8 +216,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("reports", _reports)
     sub.add_argument("numbers", type=int, nargs="*")
     stores = sub.add_mutually_exclusive_group(required=True)
-    stores.add_argument("--data", help="the folder of input tables")
+    stores.add_argument("--data", help=tables)
     stores.add_argument("--files", nargs=3, metavar=("CSV", "DIMENSIONS_JSON", "FACTS_JSON"))
+    sub.add_argument("--database", help=bucketed)
 
     command("sync", _sync).add_argument(
         "settings", help="a JSON file with the format and options of 'source' and 'target'"
@@ -198,7 +226,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("stream", _stream, "the folder to watch")
     sub.add_argument("job", choices=STREAMS)
-    sub.add_argument("--data", help="the folder of input tables")
+    sub.add_argument("--data", help=tables)
     sub.add_argument("--every", help="such as '5 minutes'; without it, catch up and stop")
     sub.add_argument("--max-bytes", type=int, help="the most input to take in one batch")
     return parser

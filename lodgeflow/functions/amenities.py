@@ -24,7 +24,7 @@ def family_flags(families: Families = FAMILIES) -> dict[str, Column]:
     The labels are joined by line feeds and lower-cased once. Unlike a lambda over the array, that
     stays in generated code, and a term cannot match across two labels.
     """
-    labels = F.lower(F.array_join("amenities", "\n"))
+    labels = "lower(array_join(amenities, char(10)))"
     return {family: contains_any(labels, terms) for family, terms in families.items()}
 
 

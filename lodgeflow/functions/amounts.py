@@ -40,8 +40,8 @@ def unwrap_amounts(rows: DataFrame) -> DataFrame:
 def rounded_ratio(numerator: str, denominator: str) -> Column:
     """A quotient of two SQL expressions, rounded half-up to two places; null if nothing divides it.
 
-    The numerator has at most two places and the denominator is a count. Whole-number division
-    rounds exactly once, whatever the size of the group, and only the result becomes a double.
+    The numerator has at most two places and the denominator is a count. With whole-number
+    division it is rounded just once, whatever the size of the group.
     """
     top = f"CAST({numerator} AS decimal(32,2))"
     hundredths = f"(200 * abs({top}) + ({denominator})) DIV nullif(2 * ({denominator}), 0)"

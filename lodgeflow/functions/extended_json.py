@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lodgeflow.functions.amounts import amount_sql
+from lodgeflow.functions.text import sql_literal
 from lodgeflow.functions.times import EPOCH_SQL
 from lodgeflow.schema import AMOUNT
 
@@ -130,7 +131,8 @@ def _decode(value: str, kind: T.DataType, path: str, strict: bool) -> str:
         typed = _decode_scalar(value, kind)
     if not strict:
         return typed
-    failure = f"raise_error(concat({_literal(f'unreadable value at {path}: ')}, to_json({value})))"
+    message = sql_literal(f"unreadable value at {path}: ")
+    failure = f"raise_error(concat({message}, to_json({value})))"
     return f"IF({value} IS NULL OR is_variant_null({value}), NULL, coalesce({typed}, {failure}))"
 
 
@@ -202,7 +204,7 @@ def _after_epoch(micros: str) -> str:
 
 def _at(value: str, *names: str) -> str:
     path = "$" + "".join(f'["{name}"]' for name in names)
-    return f"variant_get({value}, {_literal(path)})" if names else value
+    return f"variant_get({value}, {sql_literal(path)})" if names else value
 
 
 def _text(value: str) -> str:
@@ -230,11 +232,7 @@ def _is_object(value: str) -> str:
 
 
 def _struct(fields: dict[str, str]) -> str:
-    return f"named_struct({', '.join(f'{_literal(k)}, {v}' for k, v in fields.items())})"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"named_struct({', '.join(f'{sql_literal(k)}, {v}' for k, v in fields.items())})"
 
 
 def _identifier(name: str) -> str:

@@ -13,9 +13,15 @@ def filled(*names: str) -> Column:
     return reduce(operator.and_, (F.col(name) != "" for name in names))
 
 
-def contains_any(text: Column, terms: Iterable[str]) -> Column:
-    """Whether ``text`` holds one of the terms, literally and anywhere; false for null."""
-    return F.coalesce(reduce(operator.or_, (text.contains(term) for term in terms)), F.lit(False))
+def sql_literal(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def contains_any(text: str, terms: Iterable[str]) -> Column:
+    """Whether the SQL expression holds one of the terms, literally and anywhere; false for null."""
+    tests = " OR ".join(f"contains({text}, {sql_literal(term)})" for term in terms)
+    return F.expr(f"({tests}) IS TRUE")
 
 
 def sorted_join(values: Column, separator: str) -> Column:

@@ -44,7 +44,7 @@ def suggest_prices(listings: DataFrame, target: Table, max_traits: int = 1_000)
         output="predicted_price",
         prediction=F.exp(clamp(F.col("prediction"), -5.0, 37.0)),
         prior=1.0,
-        judge=_log_errors,
+        evaluate=_log_errors,
     )
     examples = listings.select(
         "_id", "price", traits().alias("traits"), F.expr("IF(price > 0, ln(price), NULL) AS label")

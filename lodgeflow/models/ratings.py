@@ -33,7 +33,7 @@ def estimate_ratings(facts: DataFrame, target: Table, max_words: int = 1_000) ->
         output="predicted_rating",
         prediction=clamp(F.col("prediction"), 0.0, 100.0),
         prior=50.0,
-        judge=_agreement,
+        evaluate=_agreement,
     )
     # Every listing gets one mark that is no word, so comments without letters still have features.
     tokens = F.array_append(words(F.array_join("comments", " ")), "#")

@@ -42,7 +42,9 @@ def recommend(visits: DataFrame, k: int = 10) -> DataFrame:
     return best.select("reviewer_id", "row_no", "listing_id", "score")
 
 
-def recommend_and_judge(reviews: DataFrame, cutoff: str, target: Table, k: int = 10) -> DataFrame:
+def recommend_and_evaluate(
+    reviews: DataFrame, cutoff: str, target: Table, k: int = 10
+) -> DataFrame:
     """Store and return recommendations from the reviews written before the date ``cutoff``.
 
     Beside them, ``quality`` counts the guests who later reviewed a listing recommended to them.
@@ -78,7 +80,7 @@ def _popular(visits: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
 
     Each of the guest's rows asks for one further rank, so a very active guest stays spread out.
     """
-    placed = GroupWindows(visits, ["reviewer_id"], ["listing_id"]).through(visits, nth=row_count())
+    placed = GroupWindows(visits, ["reviewer_id"], ["listing_id"]).add(visits, nth=row_count())
     wanted = placed.selectExpr(
         "reviewer_id", f"explode(sequence(IF(nth = 1, 1, {k} + nth), {k} + nth)) AS row_no"
     )
@@ -92,4 +94,4 @@ def query_recommend_listings(
 ) -> DataFrame:
     """Recommend ten listings to each guest, from the reviews written before a date."""
     target = Table(spark, scratch_path(spark, "recommendations"))
-    return recommend_and_judge(Tables(spark, data_dir).reviews, cutoff, target)
+    return recommend_and_evaluate(Tables(spark, data_dir).reviews, cutoff, target)

@@ -45,7 +45,7 @@ def classify_hosts(listings: DataFrame, target: Table) -> DataFrame:
         output="probability",
         prediction=vector_to_array(F.col("chances"))[1],
         prior=0.5,
-        judge=_area_under_roc,
+        evaluate=_area_under_roc,
     )
     hosts = (
         listings.where(filled("host_id") & F.isnotnull("host_is_superhost"))

@@ -1,4 +1,4 @@
-"""Training on part of the labelled rows, and judging the model on the part held out."""
+"""Training on part of the labelled rows, and evaluating the model on the part held out."""
 
 import logging
 from collections.abc import Callable
@@ -19,10 +19,10 @@ HOLD_OUT_ONE_IN = 5
 
 @dataclass(frozen=True)
 class Learner:
-    """A supervised model: its pipeline, how to read its answer, and how to judge it.
+    """A supervised model: its pipeline, how to read its answer, and how to evaluate it.
 
     ``prediction`` turns the pipeline's output into the column ``output``. ``prior`` is the answer
-    when there is nothing to learn from. ``judge`` gives named figures for the held-out rows.
+    when there is nothing to learn from. ``evaluate`` gives named figures for the held-out rows.
     """
 
     name: str
@@ -30,7 +30,7 @@ class Learner:
     output: str
     prediction: Column
     prior: float
-    judge: Callable[[DataFrame], dict]
+    evaluate: Callable[[DataFrame], dict]
 
     def run(self, examples: DataFrame, shown: list[str], target: Table) -> DataFrame:
         """Train, then predict for every example with the saved model; return the predictions.
@@ -48,7 +48,7 @@ class Learner:
             rows = predicted.select(*shown, "held_out", self.output)
             rows.write.parquet(f"{folder}/rows")
             stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
-            quality = report_figures(spark, self.name, **self.judge(stored))
+            quality = report_figures(spark, self.name, **self.evaluate(stored))
             quality.write.parquet(f"{folder}/quality")
         return stored
 

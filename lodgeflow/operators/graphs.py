@@ -13,7 +13,7 @@ from lodgeflow.operators.joins import lookup
 from lodgeflow.operators.skew import HotKeys
 from lodgeflow.sources.scratch import materialize
 
-SMALL_GRAPH_EDGES = 500_000
+SMALL_GRAPH_EDGES = 200_000
 
 _STEPS_PER_CHECK = 5
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.functions.amounts import percent, rounded_mean
 from lodgeflow.operators.windows import GroupWindows, least, total
+from lodgeflow.sources.scratch import materialize
 
 
 def grouped_count(rows: DataFrame, keys: Sequence[str], min_count: int = 1) -> DataFrame:
@@ -50,17 +51,17 @@ def conditional_counts(rows: DataFrame, conditions: Mapping[str, Column]) -> Dat
     return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
-def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, **percentiles: int) -> DataFrame:
     """One row for each distinct value of a group, placed within that group.
 
-    ``below`` rows have a smaller value and ``equal`` rows this one, out of ``size``. ``median`` is
-    the group's value at place ``ceil(size / 2)``. Equal values are counted before any sorting.
+    ``below`` rows have a smaller value and ``equal`` rows this one, out of ``size``. Equal values
+    are counted before any sorting. Each keyword adds that exact percentile of the group.
     """
-    windows = GroupWindows(rows, keys, [value])
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("equal"))
-    ranks = windows.before(counts, below=total(F.col("equal")))
-    ranks = windows.overall(ranks, size=total(F.col("equal")))
-    return windows.overall(ranks, median=least(at_percentile(value, 50)))
+    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("equal")))
+    windows = GroupWindows(counts, keys, [value])
+    ranks = windows.add(counts, below=total("equal").before(), size=total("equal").overall())
+    marks = {name: least(at_percentile(value, p)).overall() for name, p in percentiles.items()}
+    return windows.add(ranks, **marks) if marks else ranks
 
 
 def at_percentile(value: str, percentile: int) -> Column:

@@ -2,14 +2,17 @@
 
 A plain window sends a whole group to one task. Here a hot group is cut, along its order, into
 slices of about equal size. Each slice is windowed on its own, and one summary row for each slice
-carries the aggregate across the cuts. Other groups go through a plain window.
+carries the aggregate across the cuts. Other groups go through a plain window::
+
+    windows = GroupWindows(reviews, ["listing_id"], ["review_id"])
+    windows.add(reviews, earlier=row_count().before(), longest=greatest("length").overall())
 """
 
 import operator
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,20 +24,36 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 @dataclass(frozen=True)
 class Fold:
-    """An aggregate of ``value`` whose results over two sets of rows can be combined."""
+    """An aggregate whose partial results can be combined, taken up to and including each row."""
 
-    value: Column
-    aggregate: Callable[[Column], Column]
+    value: Column | str
+    aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
     empty: int | None = None
+    end: int = Window.currentRow
+
+    def before(self) -> "Fold":
+        """The same aggregate over the earlier rows only."""
+        return replace(self, end=-1)
+
+    def overall(self) -> "Fold":
+        """The same aggregate over the whole group."""
+        return replace(self, end=Window.unboundedFollowing, combine=lambda carried, _: carried)
 
-    def over(self, frame: WindowSpec, value: Column | None = None) -> Column:
-        """The aggregate over a window frame, of its own value or of partial results."""
-        result = self.aggregate(self.value if value is None else value).over(frame)
-        return result if self.empty is None else F.coalesce(result, F.lit(self.empty))
+    def over(self, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
+        """The aggregate as a plain window."""
+        ordered = Window.partitionBy(*keys).orderBy(*order)
+        frame = ordered.rowsBetween(Window.unboundedPreceding, self.end)
+        found = self.aggregate(self.value).over(frame)
+        return found if self.empty is None else F.coalesce(found, F.lit(self.empty))
 
+    def carried(self, summary: str) -> "Fold":
+        """What a slice needs from the summaries of its group's slices."""
+        across = replace(self, value=summary)
+        return across if self.end == Window.unboundedFollowing else across.before()
 
-def total(value: Column) -> Fold:
+
+def total(value: Column | str) -> Fold:
     """The sum of ``value``; 0 over no rows."""
     return Fold(value, F.sum, operator.add, empty=0)
 
@@ -44,12 +63,12 @@ def row_count() -> Fold:
     return total(F.lit(1))
 
 
-def greatest(value: Column) -> Fold:
+def greatest(value: Column | str) -> Fold:
     """The greatest non-null ``value``. For a struct that starts with the order, the latest."""
     return Fold(value, F.max, F.greatest)
 
 
-def least(value: Column) -> Fold:
+def least(value: Column | str) -> Fold:
     """The least non-null ``value``."""
     return Fold(value, F.min, F.least)
 
@@ -58,8 +77,8 @@ class GroupWindows:
     """Windows by ``keys`` in ascending ``order``, with the cuts chosen from ``like``.
 
     A row's slice follows from its keys and order alone. So ``like`` may be a cheaper, earlier form
-    of the rows, and several windows in a row share one shuffle. Rows that are equal in ``order``
-    stay together: end it with a unique column, and remove exact copies first.
+    of the rows, and one set of cuts serves several steps. Rows that are equal in ``order`` stay
+    together: end it with a unique column, and remove exact copies first.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
@@ -68,46 +87,33 @@ class GroupWindows:
         self.hot = HotKeys.find(like, keys)
         self._slice = self._plan_slices(like) if self.hot else None
 
-    def before(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add a column for each fold, over the earlier rows of the group."""
-        return self._fold(rows, folds, end=-1)
-
-    def through(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add a column for each fold, over the earlier rows of the group and the row itself."""
-        return self._fold(rows, folds, end=Window.currentRow)
+    def add(self, rows: DataFrame, **folds: Fold) -> DataFrame:
+        """Add a column for each fold. The rows of hot groups are read twice."""
 
-    def overall(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add a column for each fold, over the whole group."""
-        return self._fold(rows, folds, end=Window.unboundedFollowing)
-
-    def _fold(self, rows: DataFrame, folds: dict[str, Fold], end: int) -> DataFrame:
         def over(keys: list[str]) -> dict[str, Column]:
-            frame = _frame(keys, self._order, end)
-            return {name: fold.over(frame) for name, fold in folds.items()}
+            return {name: fold.over(keys, self._order) for name, fold in folds.items()}
 
         if self._slice is None:
             return rows.withColumns(over(self._keys))
 
-        whole = end == Window.unboundedFollowing
         parts = [*self._keys, "_slice"]
         sliced = rows.withColumn("_slice", self._slice)
         # One row for each slice: at most a few for each shuffle partition, whatever the input.
-        carried = F.broadcast(self._summaries(sliced, folds, end if whole else -1))
-        joined = null_safe_join(sliced.withColumns(over(parts)), carried, parts, "left")
-        merged = {}
-        for name, fold in folds.items():
-            own, carry = F.col(name), F.col(f"_carry_{name}")
-            merged[name] = F.coalesce(carry if whole else fold.combine(carry, own), own)
-        return joined.withColumns(merged).drop("_slice", *(f"_carry_{name}" for name in folds))
-
-    def _summaries(self, sliced: DataFrame, folds: dict[str, Fold], end: int) -> DataFrame:
-        across = _frame(self._keys, ["_slice"], end)
-        carries = [folds[name].over(across, F.col(name)).alias(f"_carry_{name}") for name in folds]
+        carries = F.broadcast(self._carries(sliced, folds))
+        joined = null_safe_join(sliced.withColumns(over(parts)), carries, parts, "left")
+        merged = {
+            name: F.coalesce(fold.combine(F.col("_carry")[name], F.col(name)), name)
+            for name, fold in folds.items()
+        }
+        return joined.withColumns(merged).drop("_slice", "_carry")
+
+    def _carries(self, sliced: DataFrame, folds: dict[str, Fold]) -> DataFrame:
+        carries = [f.carried(n).over(self._keys, ["_slice"]).alias(n) for n, f in folds.items()]
         return (
             sliced.where(self.hot.is_hot)
             .groupBy(*self._keys, "_slice")
             .agg(*(fold.aggregate(fold.value).alias(name) for name, fold in folds.items()))
-            .select(*self._keys, "_slice", *carries)
+            .select(*self._keys, "_slice", F.struct(*carries).alias("_carry"))
         )
 
     def _plan_slices(self, like: DataFrame) -> Column:
@@ -115,8 +121,8 @@ class GroupWindows:
         place = F.struct(self.hot.key, *self._order)
         sample = (
             like.where(self.hot.is_hot)
-            .select(self.hot.key.alias("key"), place.alias("place"))
             .sample(min(1.0, SAMPLES_PER_PIECE / self.hot.piece_rows), SEED)
+            .select(self.hot.key.alias("key"), place.alias("place"))
         )
         step = min(SAMPLES_PER_PIECE, int(self.hot.piece_rows))
         rank = F.row_number().over(Window.partitionBy("key").orderBy("place"))
@@ -131,10 +137,6 @@ class GroupWindows:
         return F.when(self.hot.is_hot, _count_at_most(cuts, count, place)).otherwise(0)
 
 
-def _frame(keys: Sequence[str], order: Sequence[Column | str], end: int) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-
-
 def _count_at_most(cuts: Column, length: int, value: Column) -> Column:
     """How many of the sorted ``cuts`` are at most ``value``, by binary search."""
     steps = F.lit([1 << bit for bit in reversed(range(max(1, length.bit_length())))])

@@ -1,13 +1,13 @@
 """Amenities: which go together, what they are worth, and which hosts forgot to list."""
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.amenities import FAMILIES, Families, amenity_set, family_flags, has_amenity
 from lodgeflow.functions.text import contains_any, filled, sorted_join
+from lodgeflow.operators.itemsets import frequent_itemsets
 from lodgeflow.operators.joins import lookup
-from lodgeflow.operators.shaping import cached, spread
+from lodgeflow.operators.shaping import spread
 from lodgeflow.operators.skew import HotKeys
 from lodgeflow.operators.summaries import grouped_count
 from lodgeflow.schema import PROSE_FIELDS
@@ -79,23 +79,13 @@ def amenity_pairs(listings: DataFrame, min_count: int = 3) -> DataFrame:
 
 
 def frequent_sets(listings: DataFrame, one_in: int = 10) -> DataFrame:
-    """Every set of amenities, of any size, offered by at least one in ``one_in`` listings.
-
-    Only listings with an amenity count. The support is put half a listing under the least count
-    that qualifies, so that rounding cannot move the line.
-    """
-    with cached(listings.where(has_amenity()).select(amenity_set().alias("items"))) as baskets:
-        population = max(baskets.count(), 1)
-        least_count = -(-population // one_in)
-        partitions = int(listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        miner = FPGrowth(minSupport=(least_count - 0.5) / population, numPartitions=partitions)
-        return materialize(
-            miner.fit(baskets).freqItemsets.select(
-                sorted_join(F.col("items"), "|").alias("amenity_set"),
-                F.size("items").alias("set_size"),
-                F.col("freq").alias("listing_count"),
-            )
-        )
+    """Every set of amenities offered by at least one in ``one_in`` of the listings with any."""
+    baskets = listings.where(has_amenity()).select(amenity_set().alias("items"))
+    return frequent_itemsets(baskets, one_in).select(
+        sorted_join(F.col("items"), "|").alias("amenity_set"),
+        F.size("items").alias("set_size"),
+        F.col("freq").alias("listing_count"),
+    )
 
 
 def undeclared_amenities(listings: DataFrame, families: Families = FAMILIES) -> DataFrame:
@@ -107,7 +97,7 @@ def undeclared_amenities(listings: DataFrame, families: Families = FAMILIES) ->
     )
 
     def finding(family: str) -> Column:
-        fields = [F.when(contains_any(F.col(f), families[family]), f) for f in PROSE_FIELDS]
+        fields = [F.when(contains_any(f, families[family]), f) for f in PROSE_FIELDS]
         found_in = F.when(~F.col(family), F.concat_ws(",", *fields))
         return F.struct(F.lit(family).alias("family"), found_in.alias("found_in"))
 

@@ -133,7 +133,7 @@ def query_equipped_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_waterside_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings whose title speaks of a beach, harbour or pier."""
     titled = Tables(spark, data_dir).elemental.select("_id", "name")
-    return titled.where(contains_any(F.lower("name"), WATERSIDE_TERMS))
+    return titled.where(contains_any("lower(name)", WATERSIDE_TERMS))
 
 
 def query_listing_badges(spark: SparkSession, data_dir: str) -> DataFrame:

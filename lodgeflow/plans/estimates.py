@@ -98,7 +98,7 @@ def sample_by_market(listings: DataFrame, one_in: int = 10, seed: int = 0) -> Da
     Listings are drawn in the order of a hash of their key, so a rerun draws the same ones.
     """
     draw = GroupWindows(listings, ["market"], [F.xxhash64(F.lit(seed), "_id"), "_id"])
-    placed = draw.overall(draw.before(listings, _ahead=row_count()), _size=row_count())
+    placed = draw.add(listings, _ahead=row_count().before(), _size=row_count().overall())
     quota = F.expr(f"(_size + {one_in - 1}) DIV {one_in}")
     picked = placed.where(F.col("_ahead") < quota)
     return picked.select(*listings.columns, (F.col("_size") / quota).alias("weight"))

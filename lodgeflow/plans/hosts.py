@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lodgeflow.functions.amounts import rounded_mean
 from lodgeflow.functions.text import filled
 from lodgeflow.operators.graphs import connected_components
+from lodgeflow.operators.joins import lookup
 from lodgeflow.operators.windows import GroupWindows, least, row_count
 from lodgeflow.plans.reports import is_large_superhost, market_list
 from lodgeflow.sources.outputs import Table
@@ -45,7 +46,7 @@ def superhosts_by_identity(listings: DataFrame, min_listings: int = 4) -> DataFr
     hosts = kept.groupBy("host_id", *namesake).agg(
         F.count("*").alias("listing_count"), *market_list()
     )
-    counted = GroupWindows(kept, namesake, ["host_id"]).overall(hosts, alike=row_count())
+    counted = GroupWindows(kept, namesake, ["host_id"]).add(hosts, alike=row_count().overall())
     return counted.withColumn("namesake_count", F.col("alike") - 1).drop("alike")
 
 
@@ -87,29 +88,40 @@ def host_concentration(listings: DataFrame, min_count: int = 5, multi: int = 4)
 def relisted_groups(listings: DataFrame, elemental: DataFrame) -> DataFrame:
     """Group listings linked, through any chain, by a shared picture or a host's repeated title.
 
-    A listing is tied only to the smallest listing that shares each of its clues, so a stock photo
-    on a million listings makes a million edges. A group is named by its smallest ``_id``.
+    The smallest listing that shares a clue stands for it. The graph to search has those as nodes,
+    and an edge only where one listing has two shared clues, so a stock photo on a million listings
+    is a single node. A group is named by its smallest ``_id``.
     """
-    # A picture is a clue whoever shows it, and a title only among one host's listings.
-    both = "stack(2, '', picture_url, nullif(host_id, ''), name) AS (owner, clue)"
-    clues = materialize(
-        listings.join(elemental.select("_id", "name"), "_id", "left")
-        .selectExpr("_id", both)
-        .where(F.isnotnull("owner") & filled("clue"))
+    titled = listings.join(elemental.select("_id", "name"), "_id", "left")
+    ties = materialize(_ties(titled))
+    components = connected_components(ties.where("a != b").select("a", "b").distinct())
+    linked = lookup(ties, components.withColumnRenamed("node", "a"), ["a"], "left").select(
+        "_id", F.coalesce("component", "a").alias("component")
     )
-    sharing = GroupWindows(clues, ["owner", "clue"], ["_id"])
-    edges = sharing.before(clues, b=least(F.col("_id"))).where("b IS NOT NULL")
-    linked = connected_components(edges.selectExpr("_id AS a", "b"))
-    groups = GroupWindows(linked, ["component"], ["node"]).overall(
-        linked, smallest=least(F.col("node")), size=row_count()
+    groups = GroupWindows(linked, ["component"], ["_id"]).add(
+        linked, smallest=least("_id").overall(), size=row_count().overall()
     )
     return (
         listings.select("_id")
-        .join(groups.withColumnRenamed("node", "_id"), "_id", "left")
+        .join(groups, "_id", "left")
         .selectExpr("_id", "coalesce(smallest, _id) AS group_id", "coalesce(size, 1) AS group_size")
     )
 
 
+def _ties(listings: DataFrame) -> DataFrame:
+    """For each listing with shared clues, the listings ``a`` and ``b`` that stand for them."""
+    # A picture is a clue whoever shows it, and a title only among one host's listings.
+    both = "stack(2, '', picture_url, nullif(host_id, ''), name) AS (owner, clue)"
+    clues = materialize(listings.selectExpr("_id", both).where("owner IS NOT NULL AND clue != ''"))
+    return (
+        GroupWindows(clues, ["owner", "clue"], ["_id"])
+        .add(clues, smallest=least("_id").overall(), sharers=row_count().overall())
+        .where("sharers > 1")
+        .groupBy("_id")
+        .agg(F.min("smallest").alias("a"), F.max("smallest").alias("b"))
+    )
+
+
 def query_extract_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row for each host embedded in the listings."""
     hosts = Table(spark, scratch_path(spark, "hosts"))

@@ -84,8 +84,8 @@ def market_moves(reviews: DataFrame, listings: DataFrame) -> DataFrame:
         "reviewer_id", *order, "listing_id"
     )
     placed = lookup(written, listing_attributes(listings, "market"), ["listing_id"])
-    journeys = GroupWindows(written, ["reviewer_id"], order).before(
-        placed.drop("listing_id").distinct(), previous=greatest(F.struct(*order, "market"))
+    journeys = GroupWindows(written, ["reviewer_id"], order).add(
+        placed.drop("listing_id").distinct(), previous=greatest(F.struct(*order, "market")).before()
     )
     return (
         journeys.selectExpr("previous.market AS source", "market AS target")

@@ -54,9 +54,10 @@ def price_percentiles(
     listings: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90), min_count: int = 5
 ) -> DataFrame:
     """Exact percentiles of price in each market. Each is a price that occurs."""
-    ranks = value_ranks(_priced(listings, ["market"]), ["market"], "price")
+    priced = listings.where(filled("market") & F.isnotnull("price"))
     return (
-        ranks.where(F.col("size") >= min_count)
+        value_ranks(priced, ["market"], "price")
+        .where(F.col("size") >= min_count)
         .groupBy("market")
         .agg(
             F.max("size").alias("listing_count"),
@@ -71,8 +72,9 @@ def price_against_peers(listings: DataFrame, min_peers: int = 5, factor: int = 5
     A price more than ``factor`` times above or below the peers' median is an outlier.
     """
     peers = ["market", "room_type"]
-    priced = _priced(listings, peers, "_id")
-    ranks = value_ranks(priced, peers, "price").where(F.col("size") >= min_peers)
+    kept = listings.where(filled(*peers) & F.isnotnull("price"))
+    priced = materialize(kept.select("_id", *peers, "price"))
+    ranks = value_ranks(priced, peers, "price", median=50).where(F.col("size") >= min_peers)
     return lookup(priced, ranks, [*peers, "price"]).selectExpr(
         "_id",
         "price",
@@ -115,10 +117,10 @@ def price_history(scrapes: DataFrame) -> DataFrame:
     readings = prices.groupBy("listing_id", "last_scraped").agg(
         F.max_by("price", "scrape_id").alias("price")
     )
-    paired = backwards.before(readings, next=least(F.struct("last_scraped", "price")))
+    paired = backwards.add(readings, next=least(F.struct("last_scraped", "price")).before())
     change = F.expr("IF(next.price <=> price, NULL, next.last_scraped)")
     return (
-        backwards.through(paired, valid_to=least(change))
+        backwards.add(paired, valid_to=least(change))
         .groupBy("listing_id", "valid_to", "price")
         .agg(F.min("last_scraped").alias("valid_from"), F.count("*").alias("reading_count"))
         .select("listing_id", "valid_from", "valid_to", "price", "reading_count")
@@ -142,7 +144,7 @@ def price_at_review(reviews: DataFrame, scrapes: DataFrame) -> DataFrame:
     timeline = GroupWindows(events, ["listing_id"], ["time", "review_id", "scrape_id"])
     scrape = F.when(F.isnotnull("scrape_id"), F.struct("time", "scrape_id", "price"))
     return (
-        timeline.through(events.distinct(), shown=greatest(scrape))
+        timeline.add(events.distinct(), shown=greatest(scrape))
         .where("review_id IS NOT NULL")
         .select("review_id", "listing_id", "shown.scrape_id", "shown.price")
     )
@@ -174,12 +176,6 @@ def monthly_price_index(scrapes: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def _priced(listings: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
-    """Stored, because ranking reads these rows more than once and they come from a join."""
-    kept = listings.where(filled(*keys) & F.isnotnull("price"))
-    return materialize(kept.select(*carried, *keys, "price"))
-
-
 def _night_limit(name: str, default: int) -> Column:
     """A limit counts only if it is all digits. It may be too long for any integer type."""
     return F.when(F.col(name).rlike(r"^\d+\z"), F.col(name).try_cast("double")).otherwise(default)

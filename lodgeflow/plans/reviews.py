@@ -117,7 +117,7 @@ def theme_coverage(
 
     Texts are matched and counted by listing before the join, so none of them is shuffled.
     """
-    matches = {f"{name}_count": contains_any(F.col("text"), themes[name]) for name in themes}
+    matches = {f"{name}_count": contains_any("text", terms) for name, terms in themes.items()}
     by_listing = (
         facts.selectExpr("_id AS listing_id", "explode(reviews.comments) AS comments")
         .where(filled("comments"))

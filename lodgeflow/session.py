@@ -1,23 +1,48 @@
-"""A Spark session with the settings that these jobs run best under."""
+"""Spark sessions with the settings that these jobs run best under."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Runtime settings that apply unless the cluster or the caller has chosen a value.
-DEFAULTS = {
+# Applied unless the cluster or the caller has chosen a value.
+RUNTIME_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state has an entry for every listing or review, more than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For one machine: no web page, and none of the fixed costs that only pay off on a shared cluster.
+LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
 
-def get_session(app_name: str = "lodgeflow") -> SparkSession:
+
+def get_session() -> SparkSession:
     """The active session, or a new one. Master, memory and shuffle width are the cluster's."""
     spark = SparkSession.getActiveSession()
     if spark is None:
-        spark = SparkSession.builder.appName(app_name).getOrCreate()
+        builder = SparkSession.builder.appName("lodgeflow").config("spark.ui.enabled", "false")
+        spark = builder.getOrCreate()
         chosen = spark.sparkContext.getConf()
-        for key, value in DEFAULTS.items():
+        for key, value in RUNTIME_DEFAULTS.items():
             spark.conf.set(key, chosen.get(key, value))
     return spark
+
+
+def local_session(cores: str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine alone, for development and tests."""
+    chosen = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": "8", **(settings or {})}
+    return SparkSession.builder.master(f"local[{cores}]").config(map=chosen).getOrCreate()

@@ -7,25 +7,32 @@ from pyspark.sql import functions as F
 
 from lodgeflow.operators.ranking import number_rows
 from lodgeflow.operators.shaping import stack
+from lodgeflow.operators.windows import GroupWindows, total
+from lodgeflow.sources.scratch import materialize
 
 
 def read_document_lines(spark: SparkSession, path: str) -> DataFrame:
-    """JSON Lines files as ``doc_no`` and ``doc``, numbered from 1 by file name and place."""
-    lines = spark.read.text(path).select(
-        F.col("value").alias("doc"),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("place"),
+    """JSON Lines files as ``doc_no`` and ``doc``, numbered from 1 by file name and place.
+
+    The lines are never sorted. Each block of a file is shifted by the sizes of those before it.
+    """
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block")
+    place = F.monotonically_increasing_id().alias("place")
+    lines = materialize(spark.read.text(path).select("value", block, place))
+    blocks = materialize(
+        lines.groupBy("block").agg(
+            F.lit(path).alias("source"), F.count("*").alias("size"), F.min("place").alias("start")
+        )
     )
-    numbered = number_rows(lines, ["file_path", "file_block_start", "place"])
-    return numbered.select(F.col("row_no").alias("doc_no"), "doc")
+    shifts = GroupWindows(blocks, ["source"], ["block"]).add(blocks, ahead=total("size").before())
+    return lines.join(shifts, "block").selectExpr("ahead + place - start + 1 doc_no", "value doc")
 
 
 def read_export_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """One batch of CSV or JSON array files, from a path or glob for each dataset name.
 
     ``file_id`` numbers the files from 1 by name. An array cannot be split, so each file must fit
-    in one task's memory; the work is parallel across files.
+    in one task's memory; the work is parallel across files. Spark skips files of no bytes.
     """
     files = stack(
         spark.read.format("binaryFile").load(path).withColumn("dataset", F.lit(dataset))

@@ -58,7 +58,9 @@ def array_elements(files: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def typed(documents: DataFrame, schema: StructType, *carried: str, strict: bool = False) -> DataFrame:
+def typed(
+    documents: DataFrame, schema: StructType, *carried: str, strict: bool = False
+) -> DataFrame:
     """The carried columns, the text key, and the other fields of ``schema`` decoded."""
     fields = StructType([field for field in schema if field.name != "_id"])
     return documents.select(*carried, "_id", *extended_json.decode("document", fields, strict))

@@ -4,7 +4,6 @@ import tempfile
 import uuid
 from functools import cache
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.errors import LodgeflowError
@@ -23,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if context.master.split("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise LodgeflowError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="lodgeflow-"))
     return context.getCheckpointDir()
@@ -31,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that is not in use yet. What is written there lasts until the application ends."""
-    return f"{_run_folder(spark.sparkContext, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    return f"{_run_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -47,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @cache
-def _run_folder(context: SparkContext, parent: str) -> str:
-    path = f"{parent.rstrip('/')}/lodgeflow-{context.applicationId}-{uuid.uuid4().hex}"
-    Folder(SparkSession.active(), path).create_for_this_run()
+def _run_folder(spark: SparkSession, parent: str) -> str:
+    path = f"{parent.rstrip('/')}/lodgeflow-{spark.sparkContext.applicationId}-{uuid.uuid4().hex}"
+    Folder(spark, path).create_for_this_run()
     return path

@@ -34,7 +34,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 class DailyReviews(StreamJob):
     """Counts reviews by market and day, and copies those that came late to a side table.
 
-    Lateness is judged by a review's own ``received_at``, so batch boundaries cannot change it.
+    Lateness follows from a review's own ``received_at``, so batch boundaries cannot change it.
     Reviews of listings without a known market count under a null market.
     """
 
@@ -118,11 +118,11 @@ class GuestTrips(StreamJob):
         return self.trips.read().select("reviewer_id", F.inline("trips"))
 
     def _trips(self, reviews: DataFrame, windows: GroupWindows) -> DataFrame:
-        paired = windows.before(reviews, previous=greatest(F.col("review_date")))
+        paired = windows.add(reviews, previous=greatest("review_date").before())
         parted = more_than_days_after("review_date", "previous", self.gap_days)
         start = F.when(F.isnull("previous") | parted, F.col("review_date"))
         return (
-            windows.through(paired, trip_start=greatest(start))
+            windows.add(paired, trip_start=greatest(start))
             .groupBy("reviewer_id", "trip_start")
             .agg(
                 F.max("review_date").alias("trip_end"),

@@ -16,7 +16,7 @@ from lodgeflow.streaming.running import StreamJob, backfill
 
 
 class LatestFacts(StreamJob):
-    """Keeps each listing's newest reading. Spark's state decides; a batch upserts what it touched."""
+    """Keeps each listing's newest reading, in Spark's state; a batch upserts what it touched."""
 
     output_mode = "update"
 
@@ -98,7 +98,7 @@ class PriceAlerts(StreamJob):
         rank = F.expr("struct(last_scraped, NOT is_new, ~scrape_id, price)")
         return (
             GroupWindows(arrived, ["listing_id"], ["is_new", "scrape_id"])
-            .before(arrived.distinct().unionByName(remembered), previous=greatest(rank))
+            .add(arrived.distinct().unionByName(remembered), previous=greatest(rank).before())
             .where("is_new AND (previous IS NULL OR last_scraped > previous.last_scraped)")
             .select(*readings.columns, F.col("previous.price").alias("old_price"))
         )

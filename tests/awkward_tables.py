@@ -19,7 +19,7 @@ PRICES = [
     *["80.00", "80", "8E+1", " 96.00 ", "100.005", "64.00", "10.01", "0", "-5.005", "9999.99"] * 2,
     *[None, "", "NaN", "Infinity", "1,250.00", "on request", "1e16", "80\n", "٨٠", ".5", "5."],
 ]
-AMENITIES = ["Wifi", "WIFI", " wifi ", "Wi-Fi", "Internet", "Breakfast", "CCTV", "TV", "", " ", None]
+LABELS = ["Wifi", "WIFI", " wifi ", "Wi-Fi", "Internet", "Breakfast", "CCTV", "TV", "", " ", None]
 POLICIES = ["flexible", "Flexible", "flexible ", "SUPER_LENIENT_60", "moderate", "strict", "", None]
 
 # The feeds' times fall on a coarse grid around a night on which New York's clocks go forward.
@@ -139,7 +139,7 @@ def _dimensions(rng, key) -> dict:
         "minimum_nights": rng.choice(["1", "3", "003", "4", " 9", "9\n", "9 nights", "", None]),
         "maximum_nights": rng.choice(["3", "30", "2", "9" * 40, "-1", None]),
         "cancellation_policy": rng.choice(POLICIES),
-        "amenities": _maybe(rng, rng.choices(AMENITIES, k=rng.randrange(7))),
+        "amenities": _maybe(rng, rng.choices(LABELS, k=rng.randrange(7))),
         "images": _maybe(rng, {"picture_url": rng.choice(["", None, *map(str, _dice(rng))])}),
         "host": _maybe(rng, host),
         "address": _maybe(rng, address),
@@ -243,15 +243,17 @@ def _lines(rng) -> list[dict]:
 
 def _files(rng) -> list[dict]:
     def cell(text: str | None) -> str:
-        return '"' + text.replace('"', '""') + '"' if text and set(text) & set('",\n') else text or ""
+        text = text or ""
+        return '"' + text.replace('"', '""') + '"' if set(text) & set('",\n') else text
 
     def array(documents: list[dict], names: list[str]) -> str:
         cut = [{name: d[name] for name in names if name in d} for d in documents]
         return json.dumps(cut, indent=rng.choice([2, None]))
 
     files = [(0, dataset, body) for dataset in ("dimensions", "facts") for body in DAMAGED_FILES]
-    files += [(1, "facts", " [ ] "), (1, "dimensions", "[]"), (1, "elemental", ""), (2, "other", "")]
+    files += [(1, "facts", " [ ] "), (1, "dimensions", "[]"), (1, "elemental", "")]
     files += [
+        (2, "other", ""),
         (3, "elemental", "id,a,b,c,d,e\n1,2,3,4,5,6\n"),
         (3, "elemental", CSV_HEADER + '#1,"","""",N/A,\\,x\r\n\n,,,,,\n2,,,,,,\n3,,,,,\n4,short'),
         (4, "elemental", CSV_HEADER + "7,,,,,"),

@@ -4,9 +4,9 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from lodgeflow.operators.skew import MIN_ROWS_SETTING
+from lodgeflow.session import local_session
 from tests import awkward_tables
 from tests.support import setting, write_tables
 
@@ -14,16 +14,13 @@ from tests.support import setting, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """The zone is deliberately not UTC and has daylight saving: no result may depend on it."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .getOrCreate()
+    session = local_session(
+        settings={
+            "spark.driver.memory": "6g",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        }
     )
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -77,7 +77,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def tuples(rows: DataFrame | Iterable) -> list[tuple]:
     """Rows as tuples in a fixed order, in which nearly equal doubles do not decide."""
     found = [tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
-    return sorted(found, key=lambda row: ([repr(v) for v in row if type(v) is not float], repr(row)))
+    return sorted(found, key=lambda r: ([repr(v) for v in r if type(v) is not float], repr(r)))
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:

@@ -49,8 +49,8 @@ def test_relisted_groups(spark, data_dir, listings):
     names = {row["_id"]: row["name"] for row in read_table(data_dir, "listing_elemental")}
     sharing = defaultdict(set)
     for key, row in listings.items():
-        clues = [(leaf(row, "images", "picture_url"),), (leaf(row, "host", "host_id"), names.get(key))]
-        for clue in filter(all, clues):
+        picture, host = leaf(row, "images", "picture_url"), leaf(row, "host", "host_id")
+        for clue in filter(all, [(picture,), (host, names.get(key))]):
             sharing[clue].add(key)
     groups = brute_force.merged_sets([*sharing.values(), *({key} for key in listings)])
     expected = [(key, min(group), len(group)) for group in groups for key in group]

@@ -179,9 +179,8 @@ def test_written_split_holds_every_line_once(spark, data_dir, tmp_path):
     good = [document for _, document in usable(data_dir)]
     keys = len({plain.key(document) for document in good})
     others = len(read_table(data_dir, "listing_docs")) - len(good)
-    assert_same_rows(
-        output.counts(), [*((name, len(good), keys) for name in DATASETS), ("quarantine", others, 0)]
-    )
+    counts = [(name, len(good), keys) for name in DATASETS]
+    assert_same_rows(output.counts(), [*counts, ("quarantine", others, 0)])
     assert_same_rows(output.elemental(), [plain.row(d, ELEMENTAL).values() for d in good])
 
     def canonical(document):

@@ -94,7 +94,8 @@ def test_encoding_wraps_values_and_leaves_nulls_out(spark):
 
 scalars = st.none() | st.booleans() | st.integers() | st.text('."\\0 ,e') | st.floats(-1e9, 1e9)
 short_lists = st.lists(scalars, max_size=4)
-json_values = scalars | st.dictionaries(st.text("a.", max_size=3), scalars | short_lists, max_size=3)
+names = st.text("a.", max_size=3)
+json_values = scalars | st.dictionaries(names, scalars | short_lists, max_size=3)
 
 
 @few_examples

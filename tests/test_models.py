@@ -116,7 +116,7 @@ def test_recommendations(spark, data_dir, sample_dir, target):
             visits[row["reviewer_id"]].add(row["listing_id"])
     popularity = Counter(listing for listings in known.values() for listing in listings)
     lists = defaultdict(list)
-    result = recommendations.recommend_and_judge(Tables(spark, data_dir).reviews, cutoff, target)
+    result = recommendations.recommend_and_evaluate(Tables(spark, data_dir).reviews, cutoff, target)
     for row in result.orderBy("row_no").collect():
         lists[row.reviewer_id].append(row)
 
@@ -145,7 +145,10 @@ def test_a_guest_who_knows_nearly_everything_gets_what_is_left(spark):
 
 def test_topics_recover_planted_themes(spark, target):
     rng = np.random.default_rng(0)
-    themes = {"coast": "beach sand surf waves tide shells", "alps": "snow ski lift slope peak chalet"}
+    themes = {
+        "coast": "beach sand surf waves tide shells",
+        "alps": "snow ski lift slope peak chalet",
+    }
     # Made-up reviews: each market's guests use the words of one theme only.
     reviews = [
         (no, market, "The " + " ".join(rng.choice(themes[market].upper().split(), 12)))

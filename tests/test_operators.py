@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lodgeflow.operators import graphs, ranking, windows
+from lodgeflow.operators.itemsets import frequent_itemsets
 from lodgeflow.operators.joins import lookup
 from lodgeflow.operators.overlaps import top_overlaps
 from lodgeflow.operators.shaping import flatten
@@ -46,12 +48,19 @@ def test_only_the_large_keys_are_hot(skewed):
 
 
 @pytest.mark.parametrize(
-    ("method", "end"), [("before", -1), ("through", 0), ("overall", Window.unboundedFollowing)]
+    ("reach", "end"),
+    [
+        (windows.Fold.before, -1),
+        (lambda fold: fold, Window.currentRow),
+        (windows.Fold.overall, Window.unboundedFollowing),
+    ],
 )
-def test_sliced_windows_equal_plain_windows(skewed, method, end):
+def test_sliced_windows_equal_plain_windows(skewed, reach, end):
     value = F.col("value")
-    fold = getattr(windows.GroupWindows(skewed, ["key"], ["id"]), method)
-    sliced = fold(skewed, a=windows.total(value), b=windows.greatest(value), c=windows.least(value))
+    folds = {"a": windows.total(value), "b": windows.greatest(value), "c": windows.least(value)}
+    sliced = windows.GroupWindows(skewed, ["key"], ["id"]).add(
+        skewed, **{name: reach(fold) for name, fold in folds.items()}
+    )
     frame = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, end)
     plain = {
         "a": F.coalesce(F.sum(value).over(frame), F.lit(0)),
@@ -63,7 +72,7 @@ def test_sliced_windows_equal_plain_windows(skewed, method, end):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, skewed, how):
-    table = spark.createDataFrame([("hot", 1), ("hot", 2), ("5", 3), (None, 4)], "key string, n int")
+    table = spark.createDataFrame([("hot", 1), ("hot", 2), ("5", 3), (None, 4)], ["key", "n"])
     assert_equal_frames(lookup(skewed, table, ["key"], how), skewed.join(table, "key", how))
 
 
@@ -74,7 +83,7 @@ def test_no_task_gets_a_whole_hot_key(spark, skewed):
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         setting(spark, "spark.sql.shuffle.partitions", "64"),
     ):
-        numbered = windows.GroupWindows(skewed, ["key"], ["id"]).before(skewed, n=windows.row_count())
+        numbered = windows.GroupWindows(skewed, ["key"], ["id"]).add(skewed, n=windows.row_count())
         assert largest_task_share(numbered) < 0.2
         assert largest_task_share(lookup(skewed, table, ["key"], "left_semi")) < 0.25
         assert largest_task_share(skewed.join(table, "key", "left_semi")) > 0.5
@@ -88,6 +97,17 @@ def test_rows_are_numbered_across_partitions(spark, skewed):
     assert_equal_frames(numbered, expected)
 
 
+@pytest.mark.parametrize("max_sets", [3, 40, 10_000])
+def test_itemsets_are_the_same_whichever_way_they_are_mined(spark, max_sets):
+    rng = random.Random(2)
+    baskets = [sorted(rng.sample("abcdefghi", rng.randrange(10))) for _ in range(60)] + [["rare"]]
+    held = Counter(s for b in baskets for size in range(1, 10) for s in combinations(b, size))
+    frame = spark.createDataFrame([(basket,) for basket in baskets], "items array<string>")
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "3"):
+        found = frequent_itemsets(frame, 5, max_sets).select(F.sort_array("items"), "freq")
+    assert_same_rows(found, [(list(s), n) for s, n in held.items() if 5 * n >= len(baskets)])
+
+
 def test_flatten_refuses_clashing_names(spark):
     with pytest.raises(ValueError, match="name"):
         flatten(spark.sql("SELECT 'a' AS name, named_struct('name', 'b') AS host"))
