@@ -6,7 +6,9 @@ task instead, because there a pass costs far more to schedule than to compute.
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.operators.joins import lookup
@@ -82,7 +84,7 @@ def page_rank(
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str):
+    def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
 
     ends = edges.select(
@@ -104,8 +106,6 @@ def _contract(edges: DataFrame, move: DataFrame) -> DataFrame:
 
 def _components_in_one_task(edges: DataFrame) -> DataFrame:
     def union_find(table):
-        import pyarrow as pa
-
         parent = {}
 
         def root(node):
@@ -127,9 +127,6 @@ def _components_in_one_task(edges: DataFrame) -> DataFrame:
 
 def _page_rank_in_one_task(edges: DataFrame, damping: float, steps: int) -> DataFrame:
     def iterate(table):
-        import numpy as np
-        import pyarrow as pa
-
         ends = pa.concat_arrays(table["source"].chunks + table["target"].chunks).dictionary_encode()
         source, target = np.split(ends.indices.to_numpy(), 2)
         weight = table["weight"].to_numpy().astype(float)

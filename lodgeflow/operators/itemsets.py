@@ -6,8 +6,13 @@ tasks. The number of frequent sets depends on the baskets' contents, not on how
 should it outgrow ``max_sets``, Spark's FP-growth takes over, which is parallel only across items.
 """
 
+import operator
+from functools import reduce
 from itertools import combinations, groupby, islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +38,7 @@ def frequent_itemsets(baskets: DataFrame, one_in: int, max_sets: int = MAX_SETS)
         least = -(-population // one_in)
         found = _count_level_by_level(baskets, least, max_sets)
         if found is not None:
-            rows = [(list(items), freq) for items, freq in found.items()]
+            rows = pa.table({"items": list(found), "freq": list(found.values())})
             return baskets.sparkSession.createDataFrame(rows, "items array<string>, freq long")
         # Half a basket under the least count, so that rounding cannot move the line.
         miner = FPGrowth(minSupport=(least - 0.5) / population)
@@ -74,13 +79,6 @@ def _one_larger(level: list[ItemSet], most: int) -> list[ItemSet]:
 
 def _count(baskets: DataFrame, candidates: list[ItemSet], least: int) -> dict[ItemSet, int]:
     def count_in_task(batches):
-        import operator
-        from functools import reduce
-
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
         names = sorted(set().union(*candidates))
         counts = np.zeros(len(candidates), np.int64)
         for batch in batches:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.amounts import unwrap_amounts
+from lodgeflow.operators.joins import null_safe_join
 from lodgeflow.operators.ranking import first_per_key, last_per_key
 from lodgeflow.operators.shaping import flatten
 from lodgeflow.plans.exports import PLACE, exported_elements, unloadable
@@ -59,28 +60,30 @@ def upsert_facts(stored: DataFrame, scrapes: DataFrame, target: Table) -> None:
     """Write ``stored`` with each listing's latest scrape applied, if it is strictly newer.
 
     An applied scrape sets all of ``SCRAPED_FIELDS``, nulls included, or removes a delisted listing.
+    Updates and inserts are joined apart, because a full outer join would shuffle every stored
+    document even for a handful of scrapes.
     """
-    latest = last_per_key(dated(scrapes), ["listing_id"], SCRAPE_ORDER).select(
-        F.col("listing_id").alias("_id"), F.struct("delisted", *SCRAPED_FIELDS).alias("scrape")
-    )
-    outcome = F.expr("""CASE
-        WHEN was_stored IS NULL THEN 'inserted'
-        WHEN coalesce(scrape.last_scraped > last_scraped, scrape IS NOT NULL) THEN 'updated'
-        ELSE 'kept'
-    END""")
-    target.replace(
-        stored.withColumn("was_stored", F.lit(True))
-        .join(latest, "_id", "full")
-        .withColumn("outcome", outcome)
-        .where("outcome = 'kept' OR NOT scrape.delisted")
+    readings = dated(scrapes).withColumnRenamed("listing_id", "_id").drop("received_at")
+    latest = materialize(last_per_key(readings, ["_id"], SCRAPE_ORDER).drop("scrape_id"))
+    applies = "coalesce(scrape.last_scraped > last_scraped, scrape IS NOT NULL)"
+    known = (
+        stored.join(latest.select("_id", F.struct("*").alias("scrape")), "_id", "left")
+        .where(f"NOT ({applies} AND scrape.delisted)")
+        .withColumn("outcome", F.expr(f"IF({applies}, 'updated', 'kept')"))
         .withColumns({f: F.expr(f"IF(outcome = 'kept', {f}, scrape.{f})") for f in SCRAPED_FIELDS})
         .select(*FACTS.names, "outcome")
     )
+    new = (
+        latest.where("NOT delisted")
+        .join(stored, "_id", "left_anti")
+        .select("_id", *SCRAPED_FIELDS, F.lit("inserted").alias("outcome"))
+    )
+    target.replace(known.unionByName(new, allowMissingColumns=True))
 
 
-def stored_reviews(facts: DataFrame) -> DataFrame:
-    """The reviews embedded in facts, in the layout of the merged review table."""
-    return embedded_reviews(facts).selectExpr(
+def start_review_table(facts: DataFrame, reviews: Table) -> None:
+    """Fill the review table from the facts, with the first of each review embedded in them."""
+    embedded = embedded_reviews(facts).selectExpr(
         "_id AS listing_id",
         "reviewer_id",
         "review_date",
@@ -88,18 +91,20 @@ def stored_reviews(facts: DataFrame) -> DataFrame:
         "false AS from_feed",
         "CAST(review_no AS long) AS source_no",
     )
+    reviews.replace(first_per_key(embedded, REVIEW_IDENTITY, ["source_no"]))
 
 
-def merge_reviews(stored: DataFrame, feed: DataFrame, target: Table) -> None:
-    """Write each review once, preferring the first embedded one, then the lowest ``review_id``.
+def merge_reviews(feed: DataFrame, reviews: Table) -> None:
+    """Append the feed's reviews that the table lacks, each under its lowest ``review_id``.
 
-    ``stored`` comes from :func:`stored_reviews` or from an earlier merge.
+    Of the stored reviews only the identities are read, and none is written again.
     """
     arrived = feed.selectExpr(
         *REVIEW_IDENTITY, "comments", "true AS from_feed", "review_id AS source_no"
     )
-    both = stored.unionByName(arrived)
-    target.replace(first_per_key(both, REVIEW_IDENTITY, ["from_feed", "source_no"]))
+    distinct = first_per_key(arrived, REVIEW_IDENTITY, ["source_no"])
+    stored = reviews.read().select(*REVIEW_IDENTITY)
+    reviews.append(null_safe_join(distinct, stored, REVIEW_IDENTITY, "left_anti"))
 
 
 def refresh_price_report(
@@ -155,7 +160,8 @@ def query_merge_feed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge arriving reviews with the embedded ones, and show what each listing gained."""
     tables = Tables(spark, data_dir)
     merged = Table(spark, scratch_path(spark, "reviews"))
-    merge_reviews(stored_reviews(tables.facts), tables.reviews, merged)
+    start_review_table(tables.facts, merged)
+    merge_reviews(tables.reviews, merged)
     return (
         merged.read()
         .groupBy("listing_id")

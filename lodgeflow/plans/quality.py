@@ -1,6 +1,6 @@
 """Checks on the stored datasets: lost keys, field profiles, and impossible measures."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,39 +36,23 @@ def unmatched_keys(datasets: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def profile_fields(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The rows, nulls, empty values and exact distinct values of each named column, in one scan.
+def profile_field(rows: DataFrame, name: str) -> DataFrame:
+    """One row with a column's rows, nulls, empty values and exact number of distinct values.
 
     For a list, empty means without elements, and its distinct elements are counted.
     """
-
-    def sightings(name: str) -> str:
-        """What one row adds: its state in the column, and the values to tell apart."""
-        if not isinstance(rows.schema[name].dataType, ArrayType):
-            text = f"CAST({name} AS string)"
-            return f"array(struct('{name}', true, {text} = '', {text}))"
-        own = f"array(struct('{name}', true, array_size({name}) = 0, CAST(NULL AS string)))"
-        each = f"transform({name}, x -> struct('{name}', false, false, CAST(x AS string)))"
-        return f"concat({own}, coalesce({each}, array()))"
-
-    seen = F.inline(F.expr(f"concat({', '.join(map(sightings, names))})"))
-    tallies = (
-        rows.select(seen.alias("field_name", "is_row", "is_empty", "value"))
-        .groupBy("field_name", "is_row", "is_empty", "value")
-        .count()
-    )
-    every_field = rows.sparkSession.range(0, 1, 1, 1).select(
-        F.explode(F.lit(list(names))).alias("field_name")
-    )
-    return (
-        tallies.unionByName(every_field, allowMissingColumns=True)
-        .groupBy("field_name")
-        .agg(
-            F.expr("sum(IF(is_row, count, 0)) AS row_count"),
-            F.expr("sum(IF(is_row AND is_empty IS NULL, count, 0)) AS null_count"),
-            F.expr("sum(IF(is_empty, count, 0)) AS empty_count"),
-            F.count("value").alias("distinct_count"),
-        )
+    if isinstance(rows.schema[name].dataType, ArrayType):
+        cells = rows.selectExpr(
+            f"array_size({name}) = 0 AS is_empty", f"posexplode_outer({name}) AS (place, value)"
+        ).withColumn("is_row", F.expr("coalesce(place, 0) = 0"))
+    else:
+        cells = rows.selectExpr(f"string({name}) = '' is_empty", f"{name} value", "true is_row")
+    return cells.agg(
+        F.lit(name).alias("field_name"),
+        F.count_if("is_row").alias("row_count"),
+        F.count_if(F.isnull("is_empty")).alias("null_count"),
+        F.count_if("is_empty").alias("empty_count"),
+        F.count_distinct("value").alias("distinct_count"),
     )
 
 
@@ -101,7 +85,11 @@ def query_profile_report_fields(spark: SparkSession, data_dir: str) -> DataFrame
         "price.`$numberDecimal` AS price", "number_of_reviews", "availability", "review_scores"
     )
     stored = {"elemental": tables.elemental, "facts": facts, "dimensions": tables.dimensions}
-    return stack(profile_fields(flatten(stored[name]), REPORT_FIELDS[name]) for name in stored)
+    return stack(
+        profile_field(flatten(rows), name)
+        for dataset, rows in stored.items()
+        for name in REPORT_FIELDS[dataset]
+    )
 
 
 def query_validate_facts(spark: SparkSession, data_dir: str) -> DataFrame:

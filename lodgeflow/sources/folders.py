@@ -1,5 +1,7 @@
 """The few file-system calls that Spark has no DataFrame API for, on any Hadoop file system."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,8 @@ class Folder:
     """A folder on local disk, HDFS or an object store, reached with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -15,11 +18,15 @@ class Folder:
         """The absolute, escaped form of the path, as ``DataFrame.inputFiles`` gives it."""
         return self._fs.makeQualified(self._path).toUri().toString()
 
-    def names(self) -> list[str]:
-        """The sorted names of what the folder holds; none if it does not exist."""
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names in the folder that match a regular expression."""
         if not self._fs.exists(self._path):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # Printed on the Java side: one call, however long the listing.
+        hadoop = self._jvm.org.apache.hadoop
+        paths = hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(re.findall(rf"/({pattern})[,}}]", listing))
 
     def touch(self, name: str) -> None:
         """Create an empty file in the folder; fails if it is already there."""

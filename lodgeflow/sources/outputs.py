@@ -29,6 +29,9 @@ from lodgeflow.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
+# How many commits may pile up in a table that every batch of a stream reads.
+MAX_COMMITS = 32
+
 
 class Output:
     """A folder of numbered commits. One commit may hold several datasets, in any formats."""
@@ -40,7 +43,7 @@ class Output:
 
     def version(self) -> int:
         """The number of the last commit; 0 before the first."""
-        names = self._markers.names()
+        names = self._commits()
         return int(names[-1].split("-")[0]) if names else 0
 
     def folders(self, dataset: str) -> list[str]:
@@ -53,7 +56,7 @@ class Output:
     def superseded(self) -> list[str]:
         """The folders of commits that a later one has replaced."""
         live = self._live()
-        return [f"{self.path}/{name}" for name in self._markers.names() if name < live[0]]
+        return [f"{self.path}/{name}" for name in self._commits() if name < live[0]]
 
     def feeds(self, rows: DataFrame) -> bool:
         """Whether ``rows`` is computed from files inside this output."""
@@ -73,26 +76,37 @@ class Output:
         self._markers.touch(name)
         log.info("published %s/%s", self.path, name)
 
+    def _commits(self) -> list[str]:
+        return self._markers.names(r"\d{10}-(?:append|replace)-\w{8}")
+
     def _live(self) -> list[str]:
-        names = self._markers.names()
+        names = self._commits()
         return names[max((i for i, name in enumerate(names) if "-replace-" in name), default=0) :]
 
 
 class Table(Output):
-    """An output of Parquet datasets: the table's rows, and any that must change with them."""
+    """An output of Parquet datasets: the table's rows, and any that must change with them.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With ``max_commits``, an append that finds that many piled up folds their rows into one commit,
+    so that reads stay cheap. What was written beside those rows is not carried over.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, max_commits: int | None = None):
         super().__init__(spark, path)
+        self.max_commits = max_commits
         self._schemas: dict[str, StructType] = {}
 
     def read(self) -> DataFrame:
         """The table's current rows. Later commits do not change the DataFrame returned."""
-        return self._read("rows", self.folders("rows"))
+        return self.read_beside("rows")
 
     def read_beside(self, dataset: str, last_only: bool = False) -> DataFrame:
         """A dataset written beside the rows: from all current commits, or from the last alone."""
         folders = self.folders(dataset)
-        return self._read(dataset, folders[-1:] if last_only else folders)
+        reader = self.spark.read
+        if dataset in self._schemas:
+            reader = reader.schema(self._schemas[dataset])
+        return reader.parquet(*(folders[-1:] if last_only else folders))
 
     def replace(self, rows: DataFrame, **beside: DataFrame) -> None:
         """Make ``rows`` the table's whole contents."""
@@ -100,7 +114,13 @@ class Table(Output):
 
     def append(self, rows: DataFrame, version: int | None = None, **beside: DataFrame) -> None:
         """Add ``rows`` to the table."""
-        self._write({"rows": rows, **beside}, append=True, version=version)
+        fold = self.max_commits is not None and len(self._live()) >= self.max_commits
+        if fold:
+            rows = self._fold(self.read_beside("rows").unionByName(rows))
+        self._write({"rows": rows, **beside}, append=not fold, version=version)
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _write(self, datasets: Mapping[str, DataFrame], append: bool, version: int | None) -> None:
         with self.commit(append, version) as folder:
@@ -108,43 +128,31 @@ class Table(Output):
                 rows.write.parquet(f"{folder}/{dataset}")
         self._schemas.update({dataset: rows.schema for dataset, rows in datasets.items()})
 
-    def _read(self, dataset: str, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read
-        if dataset in self._schemas:
-            reader = reader.schema(self._schemas[dataset])
-        return reader.parquet(*folders)
-
 
 class KeyedTable(Table):
-    """A table with one row for each key, where an upsert writes only the rows that changed.
+    """A table with one row for each key. An upsert appends only its rows; a key's newest counts."""
 
-    Reading takes each key's newest row. Once ``max_commits`` have piled up, the next upsert folds
-    them into one, so that reads stay cheap.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_commits: int = 32):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], max_commits: int = MAX_COMMITS
+    ):
+        super().__init__(spark, path, max_commits)
         self.keys = list(keys)
-        self.max_commits = max_commits
 
     def read(self) -> DataFrame:
-        return self._newest(super().read()).drop("_version")
+        return self._fold(super().read()).drop("_version")
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose key is in ``wanted``, which has the table's columns."""
         if not self.version():
             return wanted.limit(0)
-        stored = null_safe_join(super().read(), wanted.select(*self.keys), self.keys, "left_semi")
-        return self._newest(stored).drop("_version")
+        keys = wanted.select(*self.keys).distinct()
+        stored = null_safe_join(super().read(), keys, self.keys, "left_semi")
+        return self._fold(stored).drop("_version")
 
     def upsert(self, rows: DataFrame, version: int | None = None, **beside: DataFrame) -> None:
         """Insert ``rows``, one for each key, or put them in the place of the stored ones."""
         version = self.version() + 1 if version is None else version
-        rows = rows.withColumn("_version", F.lit(version).cast("long"))
-        fold = len(self._live()) >= self.max_commits
-        if fold:
-            rows = self._newest(super().read().unionByName(rows))
-        self._write({"rows": rows, **beside}, append=not fold, version=version)
+        self.append(rows.withColumn("_version", F.lit(version).cast("long")), version, **beside)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _fold(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.keys, ["_version"])

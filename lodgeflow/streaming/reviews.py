@@ -9,7 +9,7 @@ from lodgeflow.operators.joins import lookup
 from lodgeflow.operators.shaping import cached
 from lodgeflow.operators.windows import GroupWindows, greatest
 from lodgeflow.plans.feeds import listing_attributes
-from lodgeflow.sources.outputs import KeyedTable, Table
+from lodgeflow.sources.outputs import MAX_COMMITS, KeyedTable, Table
 from lodgeflow.sources.scratch import scratch_path
 from lodgeflow.sources.tables import Tables
 from lodgeflow.streaming.running import StreamJob, backfill
@@ -91,7 +91,7 @@ class GuestTrips(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, target: str, gap_days: int = 7, late_days: int = 30):
-        self.reviews = Table(spark, f"{target}/reviews")
+        self.reviews = Table(spark, f"{target}/reviews", MAX_COMMITS)
         self.trips = KeyedTable(spark, f"{target}/trips", ["reviewer_id"])
         self.gap_days = gap_days
         self.late_days = late_days
@@ -111,8 +111,9 @@ class GuestTrips(StreamJob):
         history = lookup(stored, guests, ["reviewer_id"], "left_semi", windows.hot).distinct()
         # Trips lie more than a gap apart, so the calendar bounds the length of a guest's list.
         trip = F.struct("trip_start", "trip_end", "review_count", "listing_count")
-        trips = self._trips(history, windows).groupBy("reviewer_id")
-        self.trips.upsert(trips.agg(F.collect_list(trip).alias("trips")), version)
+        with cached(history):
+            trips = self._trips(history, windows).groupBy("reviewer_id")
+            self.trips.upsert(trips.agg(F.collect_list(trip).alias("trips")), version)
 
     def result(self) -> DataFrame:
         return self.trips.read().select("reviewer_id", F.inline("trips"))

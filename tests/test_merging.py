@@ -34,10 +34,11 @@ def test_review_merge_prefers_stored_then_lowest_id_and_is_repeatable(spark, tmp
         tmp_path / "in", listing_facts=[{"_id": "1", "reviews": stored}], review_feed=feed
     )
     tables, merged = Tables(spark, folder), Table(spark, str(tmp_path / "out"))
-    merging.merge_reviews(merging.stored_reviews(tables.facts), tables.reviews, merged)
+    merging.start_review_table(tables.facts, merged)
+    merging.merge_reviews(tables.reviews, merged)
     first = merged.read()
     assert_same_rows(first.select("comments"), [("first",), ("feed 8",)])
-    merging.merge_reviews(first, tables.reviews, merged)
+    merging.merge_reviews(tables.reviews, merged)
     assert_same_rows(merged.read(), first)
 
 
