@@ -25,7 +25,7 @@ _INTEGER_WRAPPERS = ("$numberInt", "$numberLong")
 _KEY_WRAPPERS = ("$oid", "$numberLong", "$numberInt")
 
 _WHOLE_NUMBER = r"^-?\d++\z"
-_ISO_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d++)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
+_ISO_INSTANT = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d++)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 # Milliseconds since 1970 at the start of year 1 and the end of year 9999.
 _FIRST_MILLI, _LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999

@@ -15,12 +15,14 @@ from lodgeflow.operators.joins import lookup
 from lodgeflow.operators.skew import HotKeys
 from lodgeflow.sources.scratch import materialize
 
-SMALL_GRAPH_EDGES = 200_000
+# The most edges that one task finishes in seconds: in a Python loop, and in array operations.
+UNION_FIND_EDGES = 200_000
+ARRAY_EDGES = 3_000_000
 
 _STEPS_PER_CHECK = 5
 
 
-def connected_components(edges: DataFrame, small: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, small: int = UNION_FIND_EDGES) -> DataFrame:
     """Give each ``node`` of the edges ``(a, b)`` a ``component``, which is one of its nodes.
 
     In each pass every node moves to its neighbour, or itself, with the least hash. That removes a
@@ -48,7 +50,7 @@ def page_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-12,
-    small: int = SMALL_GRAPH_EDGES,
+    small: int = ARRAY_EDGES,
 ) -> DataFrame:
     """The ``score`` of each ``node`` of the edges ``(source, target, weight)``; they add up to 1.
 

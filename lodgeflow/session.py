@@ -37,7 +37,10 @@ def get_session() -> SparkSession:
         builder = SparkSession.builder.appName("lodgeflow").config("spark.ui.enabled", "false")
         spark = builder.getOrCreate()
         chosen = spark.sparkContext.getConf()
-        for key, value in RUNTIME_DEFAULTS.items():
+        defaults = dict(RUNTIME_DEFAULTS)
+        if spark.sparkContext.master.startswith("local"):
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        for key, value in defaults.items():
             spark.conf.set(key, chosen.get(key, value))
     return spark
 

@@ -39,6 +39,7 @@ JSON_DATES = [
             "2024-03-10T08:00:00.250+05:30",
             "2024-11-03T01:30-04:00",
             "2024-02-30T00:00:00Z",
+            "0000-01-01T00:00:00Z",
             "2024-03-10T02:30:00",
             "2019",
             "unknown",

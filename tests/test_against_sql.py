@@ -1,10 +1,13 @@
 """Every query that is also stated in SQL gives what DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lodgeflow.catalog import all_queries, sql_statements
 from lodgeflow.errors import LodgeflowError
-from tests.support import assert_matches_sql
+from lodgeflow.operators.skew import DEFAULT_MIN_ROWS, MIN_ROWS_SETTING
+from tests.support import assert_matches_sql, setting
 
 QUERIES = all_queries()
 STATEMENTS = sql_statements()
@@ -19,17 +22,49 @@ NEED_DOCUMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+@pytest.fixture(scope="class")
+def answers(request, spark):
+    """The folder that the class names, and a future result for each query that it tests.
+
+    The queries run side by side, since on small tables one alone leaves most cores idle.
+    """
+    folder = request.getfixturevalue(request.cls.folder)
+    tests = [test for test in request.session.items if test.cls is request.cls]
+    names = [test.callspec.params["name"] for test in tests]
+
+    def run(name):
+        return QUERIES[name](spark, folder).toArrow()
+
+    with setting(spark, MIN_ROWS_SETTING, request.cls.hot_key_rows), ThreadPoolExecutor(4) as pool:
+        yield folder, {name: pool.submit(run, name) for name in names}
+
+
+class TestSampleTables:
+    folder = "sample_dir"
+    hot_key_rows = str(DEFAULT_MIN_ROWS)
+
+    @pytest.mark.parametrize("name", STATEMENTS)
+    def test_query_matches_its_sql(self, answers, name):
+        folder, results = answers
+        assert_matches_sql(results[name].result(), folder, STATEMENTS[name])
+
+
+class TestAwkwardTablesWithBusyKeysSplit(TestSampleTables):
+    folder = "awkward_dir"
+    hot_key_rows = "4"
+
 
+class TestEmptyTables:
+    folder = "empty_dir"
+    hot_key_rows = str(DEFAULT_MIN_ROWS)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    if name in NEED_DOCUMENTS:
-        with pytest.raises(LodgeflowError):
-            QUERIES[name](spark, empty_dir)
-    elif name in STATEMENTS and name != "profile_report_fields":
-        assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, STATEMENTS[name])
-    else:
-        QUERIES[name](spark, empty_dir).collect()
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query_copes(self, answers, name):
+        folder, results = answers
+        if name in NEED_DOCUMENTS:
+            with pytest.raises(LodgeflowError):
+                results[name].result()
+        elif name in STATEMENTS and name != "profile_report_fields":
+            assert_matches_sql(results[name].result(), folder, STATEMENTS[name])
+        else:
+            results[name].result()

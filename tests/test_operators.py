@@ -113,7 +113,7 @@ def test_flatten_refuses_clashing_names(spark):
         flatten(spark.sql("SELECT 'a' AS name, named_struct('name', 'b') AS host"))
 
 
-@pytest.mark.parametrize("small", [0, 100, graphs.SMALL_GRAPH_EDGES])
+@pytest.mark.parametrize("small", [0, 100, graphs.UNION_FIND_EDGES])
 def test_components_of_a_chain_a_star_and_loose_ends(spark, split_hot_keys, small):
     chain = random.Random(1).sample(range(150), 150)
     edges = [*zip(chain, chain[1:]), *((1000, n) for n in range(1001, 1100)), (500, 500), (7, 7)]
@@ -126,7 +126,7 @@ def test_components_of_a_chain_a_star_and_loose_ends(spark, split_hot_keys, smal
     assert sorted(found.values(), key=min) == expected
 
 
-@pytest.mark.parametrize("small", [0, graphs.SMALL_GRAPH_EDGES])
+@pytest.mark.parametrize("small", [0, graphs.ARRAY_EDGES])
 def test_page_rank_with_a_hub_a_cycle_and_dead_ends(spark, split_hot_keys, small):
     moves = {("hub", f"end{n}"): n for n in range(1, 9)} | {("a", "b"): 1, ("b", "a"): 5}
     moves[("end1", "hub")] = 2
