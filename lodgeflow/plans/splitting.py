@@ -15,6 +15,7 @@ from lodgeflow.functions.text import sorted_join
 from lodgeflow.operators.shaping import cached, stack
 from lodgeflow.plans.documents import line_status, mark_repeats, typed_listings
 from lodgeflow.schema import DIMENSIONS, DOCUMENT_LINES, ELEMENTAL, FACTS
+from lodgeflow.session import side_by_side
 from lodgeflow.sources import json_files
 from lodgeflow.sources.csv_files import read_csv, write_csv
 from lodgeflow.sources.outputs import Output
@@ -55,14 +56,21 @@ class SplitOutput(Output):
 
     def write(self, parts: DataFrame, append: bool = False, version: int | None = None) -> None:
         """Write the rows of :meth:`split` as one commit."""
+        good = parts.where("status = 'ok'")
+        others = parts.where("status != 'ok'").select("doc_no", "_id", "status", "doc")
+
+        def write_documents(dataset: str) -> None:
+            json_files.write_json_lines(good.select(dataset).toDF("doc"), f"{folder}/{dataset}")
+
         with cached(parts), self.commit(append, version) as folder:
-            good = parts.where("status = 'ok'")
+            # The first write fills the cache that the others read.
             write_csv(good.select(*self._flat.names), f"{folder}/elemental")
-            for dataset in ("dimensions", "facts"):
-                documents = good.select(F.col(dataset).alias("doc"))
-                json_files.write_json_lines(documents, f"{folder}/{dataset}")
-            others = parts.where("status != 'ok'").select("doc_no", "_id", "status", "doc")
-            others.write.parquet(f"{folder}/quarantine")
+            side_by_side(
+                self.spark,
+                lambda: write_documents("dimensions"),
+                lambda: write_documents("facts"),
+                lambda: others.write.parquet(f"{folder}/quarantine"),
+            )
 
     def elemental(self) -> DataFrame:
         """The stored flat records."""

@@ -1,7 +1,9 @@
-"""Spark sessions with the settings that these jobs run best under."""
+"""Spark sessions with the settings that these jobs run best under, and running steps at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Applied unless the cluster or the caller has chosen a value.
@@ -49,3 +51,13 @@ def local_session(cores: str = "*", settings: Mapping[str, str] | None = None) -
     """A session on this machine alone, for development and tests."""
     chosen = {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": "8", **(settings or {})}
     return SparkSession.builder.master(f"local[{cores}]").config(map=chosen).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps at once, so that each fills the cores that the others leave idle.
+
+    Returns their results in order, or raises the first one's error once all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -8,7 +8,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from lodgeflow.plans import chain, documents, drilldowns, reports, splitting
+from lodgeflow.errors import LodgeflowError
+from lodgeflow.plans import chain, discovery, documents, drilldowns, reports, splitting
 from lodgeflow.schema import DATASETS, DOCUMENT_LINES, ELEMENTAL, LISTING
 from lodgeflow.sources.tables import Tables
 from tests import plain_reading as plain
@@ -128,14 +129,40 @@ def test_schema_discovery_counts_every_path(spark, data_dir):
             docs.update(set(found))
             values.update(found)
     expected = [(*seen, docs[seen], values[seen]) for seen in values]
-    assert_same_rows(documents.query_discover_document_schema(spark, data_dir), expected)
+    assert_same_rows(discovery.query_discover_document_schema(spark, data_dir), expected)
 
 
 def test_schema_discovery_follows_deep_nesting(spark):
-    found = documents.discover_schema(lines_of(spark, '{"a":' * 200 + "1" + "}" * 200))
+    found = discovery.discover_paths(lines_of(spark, '{"a":' * 200 + "1" + "}" * 200))
     assert found.where("kind = 'number'").first().path == ".".join("a" * 200)
 
 
+def test_inferred_types_see_through_wrappers_and_follow_the_majority(spark):
+    lines = lines_of(
+        spark,
+        '{"_id": {"$oid": "a"}, "fee": {"$numberDecimal": "1"}, "n": 1, "x": 1, "tags": []}',
+        '{"_id": "b", "fee": {"$numberDecimal": "2"}, "n": {"$numberInt": "2"}, "x": 2}',
+        '{"_id": 3, "fee": "ask", "x": 2.5, "never": null, "host": {"ok": true}}',
+        '{"visits": [{"at": {"$date": {"$numberLong": "5"}}}, null]}',
+    )
+    assert discovery.infer_schema(lines).simpleString() == (
+        "struct<_id:string,fee:decimal(18,2),host:struct<ok:boolean>,n:bigint,tags:array<string>,"
+        "visits:array<struct<at:timestamp_ntz>>,x:double>"
+    )
+    assert discovery.infer_types(lines).where("path = 'fee'").first().value_count == 3
+    with pytest.raises(LodgeflowError, match="declare a schema"):
+        discovery.infer_schema(lines, max_fields=3)
+
+
+def test_an_inferred_schema_reads_declared_and_undeclared_fields(spark, sample_dir):
+    lines = Tables(spark, sample_dir).lines
+    inferred = documents.typed_listings(lines, discovery.infer_schema(lines))
+    shared = ["_id", "price", "beds", "last_scraped", "amenities", "host.host_name", "reviews.date"]
+    assert_same_rows(inferred.select(shared), documents.typed_listings(lines).select(shared))
+    weekly = [(no, plain.amount(doc.get("weekly_price"))) for no, doc in usable(sample_dir)]
+    assert_same_rows(inferred.select("doc_no", "weekly_price"), weekly)
+
+
 def test_elemental_split(spark, data_dir):
     expected = [(no, *plain.row(document, ELEMENTAL).values()) for no, document in usable(data_dir)]
     assert_same_rows(splitting.query_split_elemental(spark, data_dir), expected)
