@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lodgeflow.functions.amenities import amenity_set
 from lodgeflow.models.training import Learner, clamp
+from lodgeflow.operators.shaping import spread
 from lodgeflow.sources.outputs import Table
 from lodgeflow.sources.scratch import scratch_path
 from lodgeflow.sources.tables import Tables
@@ -71,4 +72,4 @@ def _log_errors(predictions: DataFrame) -> dict:
 def query_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn nightly prices and suggest one for every listing, unpriced ones too."""
     target = Table(spark, scratch_path(spark, "price-model"))
-    return suggest_prices(Tables(spark, data_dir).listings(), target)
+    return suggest_prices(spread(Tables(spark, data_dir).listings(), "_id"), target)

@@ -112,7 +112,7 @@ def query_amenity_family_combinations(spark: SparkSession, data_dir: str) -> Dat
 
 def query_amenity_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how listings with each amenity are priced against their peers."""
-    return price_premiums(Tables(spark, data_dir).listings())
+    return price_premiums(spread(Tables(spark, data_dir).listings(), "_id"))
 
 
 def query_amenity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

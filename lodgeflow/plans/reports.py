@@ -8,7 +8,7 @@ import logging
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,66 +135,75 @@ def amenity_coverage(
     )
 
 
+class SharedLoad:
+    """The reports' fields, read and joined once for any number of reports to share.
+
+    Each part is computed when a report first asks for it. Only the places go through the join;
+    the wider dimension fields are never shuffled.
+    """
+
+    def __init__(self, datasets: Mapping[str, DataFrame]):
+        self._datasets = datasets
+
+    @cached_property
+    def dimensions(self) -> DataFrame:
+        """Every dimension document."""
+        return materialize(self._fields("dimensions"))
+
+    @cached_property
+    def measured(self) -> DataFrame:
+        """The listings that have both dimensions and facts."""
+        places = self.dimensions.select("_id", "country", "market")
+        elemental = self._fields("elemental").withColumn("is_whole", F.lit(True))
+        return materialize(places.join(self._fields("facts"), "_id").join(elemental, "_id", "left"))
+
+    @property
+    def whole(self) -> DataFrame:
+        """The listings that are in all three datasets."""
+        return self.measured.where("is_whole")
+
+    def _fields(self, dataset: str) -> DataFrame:
+        return self._datasets[dataset].select("_id", *REPORT_FIELDS[dataset])
+
+
 @dataclass(frozen=True)
 class Report:
-    """A report, the datasets it joins to the dimensions, and its columns in the common layout."""
+    """A report, the part of a :class:`SharedLoad` it reads, and its columns in one layout."""
 
     build: Callable[[DataFrame], DataFrame]
-    joins: tuple[str, ...]
+    reads: str
     label: str
     item_count: str
     measure: str
 
-    def over(self, loaded: DataFrame) -> DataFrame:
-        """The report over the rows of :func:`load_for_reports`."""
-        for dataset in self.joins:
-            loaded = loaded.where(f"in_{dataset}")
-        return self.build(loaded)
 
+_TYPE_AND_COUNTRY = "property_type || '|' || country"
 
 REPORTS = {
-    1: Report(
-        avg_price_by_type_country,
-        ("elemental", "facts"),
-        "property_type || '|' || country",
-        "listing_count",
-        "avg_price",
-    ),
+    1: Report(avg_price_by_type_country, "whole", _TYPE_AND_COUNTRY, "listing_count", "avg_price"),
     2: Report(
-        avg_availability_by_market, ("facts",), "market", "listing_count", "avg_availability"
+        avg_availability_by_market, "measured", "market", "listing_count", "avg_availability"
     ),
-    3: Report(top_reviewed_listings, ("elemental", "facts"), "name", "review_count", "price"),
-    4: Report(flexible_policy_share, (), "market", "listing_count", "pct_of_total"),
-    5: Report(multi_listing_superhosts, (), "host_name", "declared_listings", "market_count"),
-    6: Report(amenity_coverage, (), "category", "listing_count", "NULL"),
+    3: Report(top_reviewed_listings, "whole", "name", "review_count", "price"),
+    4: Report(flexible_policy_share, "dimensions", "market", "listing_count", "pct_of_total"),
+    5: Report(
+        multi_listing_superhosts, "dimensions", "host_name", "declared_listings", "market_count"
+    ),
+    6: Report(amenity_coverage, "dimensions", "category", "listing_count", "NULL"),
 }
 
 
-def load_for_reports(datasets: Mapping[str, DataFrame], joins: set[str]) -> DataFrame:
-    """Read and join the reports' fields once, for any number of reports to share.
-
-    Every dimension document keeps its row; ``in_elemental`` and ``in_facts`` say what it met.
-    """
-    loaded = datasets["dimensions"].select("_id", *REPORT_FIELDS["dimensions"])
-    for dataset in sorted(joins):
-        found = F.lit(True).alias(f"in_{dataset}")
-        fields = datasets[dataset].select("_id", *REPORT_FIELDS[dataset], found)
-        loaded = loaded.join(fields, "_id", "left")
-    return materialize(loaded)
-
-
 def build_reports(
     datasets: Mapping[str, DataFrame], numbers: Sequence[int] = tuple(REPORTS)
 ) -> dict[int, DataFrame]:
     """The numbered reports over one load of the flat datasets. Unknown numbers are only logged."""
+    load, built = SharedLoad(datasets), {}
     for number in numbers:
-        if number not in REPORTS:
+        if report := REPORTS.get(number):
+            built[number] = report.build(getattr(load, report.reads))
+        else:
             log.warning("there is no report %s", number)
-    chosen = {number: REPORTS[number] for number in numbers if number in REPORTS}
-    if not chosen:
-        return {}
-    loaded = load_for_reports(datasets, {name for r in chosen.values() for name in r.joins})
-    return {number: report.over(loaded) for number, report in chosen.items()}
+    return built
 
 
 def run_all_reports(datasets: Mapping[str, DataFrame]) -> DataFrame:

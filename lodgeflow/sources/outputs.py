@@ -32,6 +32,12 @@ log = logging.getLogger(__name__)
 # How many commits may pile up in a table that every batch of a stream reads.
 MAX_COMMITS = 32
 
+_COMMIT_NAME = r"\d{10}-(?:append|replace)-\w{8}"
+
+
+def _number(commit: str) -> int:
+    return int(commit.split("-")[0])
+
 
 class Output:
     """A folder of numbered commits. One commit may hold several datasets, in any formats."""
@@ -44,7 +50,7 @@ class Output:
     def version(self) -> int:
         """The number of the last commit; 0 before the first."""
         names = self._commits()
-        return int(names[-1].split("-")[0]) if names else 0
+        return _number(names[-1]) if names else 0
 
     def folders(self, dataset: str) -> list[str]:
         """The folders that together hold the current contents of ``dataset``, oldest first."""
@@ -54,9 +60,11 @@ class Output:
         return [f"{self.path}/{name}/{dataset}" for name in live]
 
     def superseded(self) -> list[str]:
-        """The folders of commits that a later one has replaced."""
+        """The folders that no new reader will see: replaced commits, and attempts that failed."""
         live = self._live()
-        return [f"{self.path}/{name}" for name in self._commits() if name < live[0]]
+        stale = set(Folder(self.spark, self.path).names(_COMMIT_NAME)) - set(live)
+        settled = _number(live[-1]) if live else 0
+        return [f"{self.path}/{name}" for name in sorted(stale) if _number(name) <= settled]
 
     def feeds(self, rows: DataFrame) -> bool:
         """Whether ``rows`` is computed from files inside this output."""
@@ -77,7 +85,7 @@ class Output:
         log.info("published %s/%s", self.path, name)
 
     def _commits(self) -> list[str]:
-        return self._markers.names(r"\d{10}-(?:append|replace)-\w{8}")
+        return self._markers.names(_COMMIT_NAME)
 
     def _live(self) -> list[str]:
         names = self._commits()

@@ -61,7 +61,9 @@ def test_a_short_write_is_not_published(spark, loaded, monkeypatch):
     monkeypatch.setattr(collection, "check_keys", lambda _: 2)
     with pytest.raises(errors.CountMismatch):
         collection.replace_collection(documents(spark, "1"), loaded)
-    assert loaded.version() == 1
+    assert loaded.version() == 1 and loaded.superseded() == []
+    loaded.append(documents(spark, "2"))
+    assert len(loaded.superseded()) == 1
 
 
 def test_a_replacement_hides_the_old_rows_but_deletes_nothing(spark, loaded):
