@@ -1,6 +1,7 @@
 """Split, load, merge and analyse rental-listing documents on Spark."""
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -62,7 +63,10 @@ def _query(args: argparse.Namespace) -> None:
     query = all_queries().get(args.name)
     if query is None:
         raise LodgeflowError(f"there is no query {args.name}; 'list' shows them all")
-    _deliver(query(get_session(), args.data), args)
+    if "target" in inspect.signature(query).parameters:
+        _show(query(get_session(), args.data, target=args.target), args)
+    else:
+        _deliver(query(get_session(), args.data), args)
 
 
 def _sql(args: argparse.Namespace) -> None:
@@ -97,7 +101,7 @@ def _load_facts(args: argparse.Namespace) -> None:
     """Append the exported fact files that are not loaded yet."""
     spark = get_session()
     load = loading.FactLoad(Table(spark, args.target))
-    load.run(spark.read.schema(schema.EXPORT_FILES).parquet(args.source), args.files_per_commit)
+    load.run(spark.read.schema(schema.EXPORT_FILES).parquet(args.source), args.chunks)
     _show(load.ledger().groupBy("status").count(), args)
 
 
@@ -181,19 +185,18 @@ def _parser() -> argparse.ArgumentParser:
 
     tables = "the folder of input tables"
     bucketed = "read the three datasets from their bucketed copies in this database"
-    stored = "store the result here instead of printing it"
     command("list", _list)
 
     sub = command("query", _query)
     sub.add_argument("name")
     sub.add_argument("--data", required=True, help=tables)
-    sub.add_argument("--target", help=stored)
+    sub.add_argument("--target", help="keep what the job writes here, or else store its result")
 
     sub = command("sql", _sql)
     sub.add_argument("text")
     sub.add_argument("--data", required=True, help=tables)
     sub.add_argument("--database", help=bucketed)
-    sub.add_argument("--target", help=stored)
+    sub.add_argument("--target", help="store the result here instead of printing it")
 
     sub = command("bucket", _bucket)
     sub.add_argument("--data", required=True, help=tables)
@@ -210,7 +213,7 @@ def _parser() -> argparse.ArgumentParser:
         "load-dimensions", _load_dimensions, exports, "'files' reads JSON array files instead"
     ).add_argument("--quarantine", required=True, help="the folder that lists what is rejected")
     command("load-facts", _load_facts, exports).add_argument(
-        "--files-per-commit", type=int, default=loading.FILES_PER_COMMIT
+        "--chunks", type=int, default=loading.CHUNKS, help="in how many commits to load them"
     )
 
     sub = command("reports", _reports)

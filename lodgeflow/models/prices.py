@@ -69,7 +69,7 @@ def _log_errors(predictions: DataFrame) -> dict:
     return errors.first().asDict()
 
 
-def query_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_price_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Learn nightly prices and suggest one for every listing, unpriced ones too."""
-    target = Table(spark, scratch_path(spark, "price-model"))
-    return suggest_prices(spread(Tables(spark, data_dir).listings(), "_id"), target)
+    output = Table(spark, target or scratch_path(spark, "price-model"))
+    return suggest_prices(spread(Tables(spark, data_dir).listings(), "_id"), output)

@@ -62,7 +62,10 @@ def _agreement(predictions: DataFrame) -> dict:
     return figures.first().asDict()
 
 
-def query_rating_from_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_rating_from_comments(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Learn ratings from review texts, to estimate one where none is given."""
     facts = spread(Tables(spark, data_dir).flat("facts"), "_id")
-    return estimate_ratings(facts, Table(spark, scratch_path(spark, "rating-model")))
+    output = Table(spark, target or scratch_path(spark, "rating-model"))
+    return estimate_ratings(facts, output)

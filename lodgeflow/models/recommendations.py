@@ -90,8 +90,8 @@ def _popular(visits: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
 
 
 def query_recommend_listings(
-    spark: SparkSession, data_dir: str, cutoff: str = "2024-11-01"
+    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: str = "2024-11-01"
 ) -> DataFrame:
     """Recommend ten listings to each guest, from the reviews written before a date."""
-    target = Table(spark, scratch_path(spark, "recommendations"))
-    return recommend_and_evaluate(Tables(spark, data_dir).reviews, cutoff, target)
+    output = Table(spark, target or scratch_path(spark, "recommendations"))
+    return recommend_and_evaluate(Tables(spark, data_dir).reviews, cutoff, output)

@@ -60,7 +60,9 @@ def _cluster(sets: DataFrame, k: int, seed: int) -> tuple[DataFrame, DataFrame]:
     return rows, shares
 
 
-def query_listing_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_listing_segments(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Segment the listings into five groups with similar amenities."""
     listings = spread(Tables(spark, data_dir).dimensions, "_id")
-    return segment_listings(listings, Table(spark, scratch_path(spark, "segments")))
+    return segment_listings(listings, Table(spark, target or scratch_path(spark, "segments")))

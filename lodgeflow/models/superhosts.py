@@ -67,7 +67,9 @@ def _area_under_roc(predictions: DataFrame) -> dict:
     return {"held_out": held_out.count(), "area_under_roc": area}
 
 
-def query_superhost_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_superhost_classifier(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Learn which hosts look like superhosts."""
     listings = Tables(spark, data_dir).listings("dimensions", "facts")
-    return classify_hosts(listings, Table(spark, scratch_path(spark, "superhost-model")))
+    return classify_hosts(listings, Table(spark, target or scratch_path(spark, "superhost-model")))

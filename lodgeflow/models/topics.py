@@ -82,8 +82,8 @@ def _shares(vectors: DataFrame, vocabulary: list[str], listings: DataFrame, k: i
     )
 
 
-def query_review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_review_topics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Discover the themes of reviews, and how much each market talks about each."""
     tables = Tables(spark, data_dir)
-    target = Table(spark, scratch_path(spark, "topics"))
-    return market_topics(tables.reviews, tables.flat("dimensions"), target)
+    output = Table(spark, target or scratch_path(spark, "topics"))
+    return market_topics(tables.reviews, tables.flat("dimensions"), output)

@@ -1,7 +1,7 @@
 """Choosing and numbering rows by an order. Orders must be total for results to be repeatable."""
 
 from collections.abc import Callable, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,6 +50,19 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     return placed.select(row_no.alias("row_no"), *rows.columns)
 
 
+def even_ranges(rows: DataFrame, column: str, parts: int) -> list[Column]:
+    """Filters that cut a whole-number column into up to ``parts`` ascending ranges of like size.
+
+    They reach the scan, so taking each in turn reads little twice. No rows give no ranges.
+    """
+    cuts = F.percentile_approx(column, [part / parts for part in range(parts)])
+    first, last, starts = rows.agg(F.min(column), F.max(column), cuts).first()
+    if first is None:
+        return []
+    bounds = sorted({first, last + 1, *(start for start in starts[1:] if first < start <= last)})
+    return [F.col(column).between(start, end - 1) for start, end in pairwise(bounds)]
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Each key's row with the least ``order``, reduced within each task before the shuffle."""
     return _pick_per_key(rows, keys, order, F.min_by)

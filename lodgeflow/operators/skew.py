@@ -45,6 +45,7 @@ class HotKeys:
             .sample(rate, SEED)
             .rollup("key")
             .count()
+            .where(F.col("count") > rate * min_rows)
             .orderBy(F.desc("count"), "key")
             .take(most + 1)
         )

@@ -2,6 +2,6 @@
 
 Each module holds functions from DataFrames to DataFrames, and jobs that take their output
 locations as arguments. A ``query_*`` function runs one of them over a folder of input tables,
-writing to the run's scratch folder. The ``sql`` folder states many results a second time, in
-DuckDB's SQL, for the tests to compare with.
+writing to its ``target`` or else to the run's scratch folder. The ``sql`` folder states many
+results a second time, in DuckDB's SQL, for the tests to compare with.
 """

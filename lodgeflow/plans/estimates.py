@@ -19,6 +19,9 @@ QUANTILE_ACCURACY = 2_000
 # A sketch has at most 2^14 registers: 16 KB, with a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
+SKETCH_MERGERS = 64
+
 # The kinds of key that can draw reviews, and the column that holds each.
 KEY_COLUMNS = {"listing": "listing_id", "host": "host_id", "market": "market"}
 
@@ -79,12 +82,21 @@ def heavy_hitters(reviews: DataFrame, listings: DataFrame, one_in: int = 1_000)
     """
     owners = listings.selectExpr("_id AS listing_id", "host_id", "market")
     rows = lookup(reviews.select("listing_id"), owners, ["listing_id"], "left")
-    sketches = ", ".join(
-        f"'{kind}', approx_top_k(coalesce({column}, ''), {2 * one_in + 1}, {16 * one_in})"
+    tracked = 16 * one_in
+    partial = [
+        F.expr(f"approx_top_k_accumulate(coalesce({column}, ''), {tracked}) AS {kind}")
         for kind, column in KEY_COLUMNS.items()
+    ]
+    merged = ", ".join(
+        f"'{kind}', approx_top_k_estimate(approx_top_k_combine({kind}, {tracked}), {2 * one_in})"
+        for kind in KEY_COLUMNS
     )
     return (
-        rows.selectExpr("count(*) AS feed_rows", f"map({sketches}) AS sketches")
+        rows.withColumn("merger", F.pmod(F.spark_partition_id(), SKETCH_MERGERS))
+        .groupBy("merger")
+        .agg(F.count("*").alias("rows"), *partial)
+        .groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("feed_rows"), F.expr(f"map({merged}) AS sketches"))
         .selectExpr("feed_rows", "explode(sketches) AS (key_kind, frequent)")
         .selectExpr("feed_rows", "key_kind", "inline(frequent) AS (key_value, row_estimate)")
         .where(filled("key_value") & F.expr(f"{4 * one_in} * row_estimate >= 3 * feed_rows"))
@@ -110,10 +122,12 @@ def query_approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     return price_quantiles(tables.scrapes, tables.flat("dimensions"))
 
 
-def query_approx_distinct_guests(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_approx_distinct_guests(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store a sketch of each market's guests, and estimate every level from the sketches."""
     tables = Tables(spark, data_dir)
-    sketches = Table(spark, scratch_path(spark, "guest-sketches"))
+    sketches = Table(spark, target or scratch_path(spark, "guest-sketches"))
     sketches.replace(guest_sketches(tables.reviews, tables.flat("dimensions")))
     return distinct_guests(sketches.read())
 

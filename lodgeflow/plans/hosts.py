@@ -122,9 +122,9 @@ def _ties(listings: DataFrame) -> DataFrame:
     )
 
 
-def query_extract_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_extract_hosts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store one row for each host embedded in the listings."""
-    hosts = Table(spark, scratch_path(spark, "hosts"))
+    hosts = Table(spark, target or scratch_path(spark, "hosts"))
     hosts.replace(host_table(Tables(spark, data_dir).flat("dimensions")))
     return hosts.read()
 

@@ -14,7 +14,7 @@ from lodgeflow.functions.amounts import unwrap_amounts
 from lodgeflow.operators.joins import null_safe_join
 from lodgeflow.operators.ranking import first_per_key, last_per_key
 from lodgeflow.operators.shaping import flatten
-from lodgeflow.plans.exports import PLACE, exported_elements, unloadable
+from lodgeflow.plans.exports import FAULT, PLACE, exported_elements, unloadable
 from lodgeflow.plans.feeds import SCRAPE_ORDER, asking_prices, dated, listing_attributes
 from lodgeflow.plans.reviews import embedded_reviews
 from lodgeflow.schema import DIMENSIONS, FACTS
@@ -38,9 +38,8 @@ def upsert_dimensions(stored: DataFrame, files: DataFrame, target: Table) -> Non
 
     Malformed files and keyless documents are listed beside the rows, in ``quarantine``.
     """
-    elements = materialize(
-        typed(exported_elements(files, "dimensions"), DIMENSIONS, *PLACE, "malformed")
-    )
+    parsed = exported_elements(files, "dimensions")
+    elements = materialize(typed(parsed, DIMENSIONS, *PLACE, *FAULT))
     keyed = elements.where("_id IS NOT NULL")
     columns = [*DIMENSIONS.names, "outcome"]
     exported = (
@@ -132,11 +131,14 @@ def refresh_price_report(
     return report.report("avg_price", min_count)
 
 
-def query_upsert_dimension_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_upsert_dimension_export(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Merge the exported dimension documents into the stored collection by key."""
     tables = Tables(spark, data_dir)
-    merged = Table(spark, scratch_path(spark, "dimensions"))
-    upsert_dimensions(tables.dimensions, tables.exports, merged)
+    merged = Table(spark, target or scratch_path(spark, "dimensions"))
+    stored = merged.read() if merged.version() else tables.dimensions
+    upsert_dimensions(stored, tables.exports, merged)
     return merged.read().selectExpr(
         "_id",
         "outcome",
@@ -147,20 +149,25 @@ def query_upsert_dimension_export(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
-def query_upsert_fact_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_upsert_fact_scrapes(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Bring the stored facts up to date from later scrapes, ignoring stale ones."""
     tables = Tables(spark, data_dir)
-    merged = Table(spark, scratch_path(spark, "facts"))
-    upsert_facts(tables.facts, tables.scrapes, merged)
+    merged = Table(spark, target or scratch_path(spark, "facts"))
+    upsert_facts(merged.read() if merged.version() else tables.facts, tables.scrapes, merged)
     shown = merged.read().select("_id", "outcome", *SCRAPED_FIELDS)
     return flatten(unwrap_amounts(shown)).withColumnRenamed("review_scores_rating", "rating")
 
 
-def query_merge_feed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_merge_feed_reviews(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Merge arriving reviews with the embedded ones, and show what each listing gained."""
     tables = Tables(spark, data_dir)
-    merged = Table(spark, scratch_path(spark, "reviews"))
-    start_review_table(tables.facts, merged)
+    merged = Table(spark, target or scratch_path(spark, "reviews"))
+    if not merged.version():
+        start_review_table(tables.facts, merged)
     merge_reviews(tables.reviews, merged)
     return (
         merged.read()
@@ -175,10 +182,10 @@ def query_merge_feed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def query_refresh_price_report(
-    spark: SparkSession, data_dir: str, cutoff: str = "2024-07-01"
+    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: str = "2024-07-01"
 ) -> DataFrame:
     """Update stored mean prices with the scrapes received before a date, then with the rest."""
     tables = Tables(spark, data_dir)
     early = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
     deliveries = [tables.scrapes.where(early), tables.scrapes.where(~early)]
-    return refresh_price_report(tables, deliveries, scratch_path(spark, "prices"))
+    return refresh_price_report(tables, deliveries, target or scratch_path(spark, "prices"))

@@ -201,9 +201,9 @@ def query_cheapest_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return cheapest_stays(Tables(spark, data_dir).listings("dimensions", "facts"))
 
 
-def query_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_price_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the periods during which each listing's price held."""
-    history = Table(spark, scratch_path(spark, "price-history"))
+    history = Table(spark, target or scratch_path(spark, "price-history"))
     history.replace(price_history(Tables(spark, data_dir).scrapes))
     return history.read()
 

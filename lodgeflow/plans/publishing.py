@@ -61,16 +61,18 @@ def _folder_name(country: Column) -> Column:
     return F.concat(readable, F.lit("-"), F.hex(F.crc32(known)))
 
 
-def query_sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_sink_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the flat dataset as CSV, and read it back."""
-    target = Output(spark, scratch_path(spark, "elemental"))
-    return export_csv(Tables(spark, data_dir).elemental, target)
+    output = Output(spark, target or scratch_path(spark, "elemental"))
+    return export_csv(Tables(spark, data_dir).elemental, output)
 
 
-def query_sink_extended_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_sink_extended_json(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Write the facts as Extended JSON arrays, and show what the files hold."""
     facts = unwrap_amounts(spread(Tables(spark, data_dir).facts, "_id"))
-    documents = export_extended_json(facts, Output(spark, scratch_path(spark, "facts")))
+    documents = export_extended_json(facts, Output(spark, target or scratch_path(spark, "facts")))
     shown = with_wrapped_amounts(pick(FACTS, "price", "last_scraped", "reviews"))
     return typed(documents, shown).selectExpr(
         "_id",
@@ -82,12 +84,14 @@ def query_sink_extended_json(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def query_publish_listing_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_publish_listing_table(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Reassemble the three datasets into one table stored by country, and read it back."""
     tables = Tables(spark, data_dir)
-    target = Output(spark, scratch_path(spark, "listings"))
-    publish_listings(tables.elemental, tables.dimensions, tables.facts, target)
-    return flatten(read_listings(target)).selectExpr(
+    output = Output(spark, target or scratch_path(spark, "listings"))
+    publish_listings(tables.elemental, tables.dimensions, tables.facts, output)
+    return flatten(read_listings(output)).selectExpr(
         "_id",
         "name",
         "property_type",

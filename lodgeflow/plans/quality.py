@@ -92,6 +92,9 @@ def query_profile_report_fields(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def query_validate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_validate_facts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Separate clean fact documents from impossible ones, naming each broken rule."""
-    return validate_facts(Tables(spark, data_dir).facts, Table(spark, scratch_path(spark, "facts")))
+    output = Table(spark, target or scratch_path(spark, "facts"))
+    return validate_facts(Tables(spark, data_dir).facts, output)

@@ -143,9 +143,11 @@ def closest_competitors(reviews: DataFrame, k: int = 5, min_shared: int = 2) ->
     )
 
 
-def query_extract_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def query_extract_reviews(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Store the reviews embedded in fact documents as a flat table."""
-    reviews = Table(spark, scratch_path(spark, "reviews"))
+    reviews = Table(spark, target or scratch_path(spark, "reviews"))
     reviews.replace(embedded_reviews(Tables(spark, data_dir).facts))
     return reviews.read()
 

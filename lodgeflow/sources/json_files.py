@@ -38,24 +38,27 @@ def array_elements(files: DataFrame, strict: bool = False) -> DataFrame:
     Adds ``element_no`` (from 1), ``document``, ``_id`` and ``malformed``. Every file gives a row:
     one that has no documents gives element 0. It is ``malformed`` unless the file is exactly one
     well-formed array of objects, so a file that was cut off cannot pass for a short one. With
-    ``strict``, a malformed file fails the job.
+    ``strict``, a malformed file fails the job. ``unusable_text`` quotes a malformed file or a
+    document without a key.
     """
     carried = [name for name in files.columns if name != "body"]
     documents = F.when(extended_json.is_array_of_objects("file"), extended_json.elements("file"))
     if strict:
         message = F.format_string("file %d is not one JSON array of objects", "file_id")
         documents = documents.otherwise(F.raise_error(message))
-    else:
-        documents = documents.otherwise(F.array(F.lit(None)))
     return (
-        files.select(*carried, once(extended_json.parse_exactly("body")).alias("file"))
-        .select(*carried, F.posexplode_outer(documents).alias("place", "document"))
-        .select(
+        files.withColumn("file", once(extended_json.parse_exactly("body")))
+        .withColumn("documents", documents)
+        .selectExpr(*carried, "documents", "IF(documents IS NULL, body, NULL) AS damaged")
+        .selectExpr(*carried, "damaged", "posexplode_outer(documents) AS (place, document)")
+        .withColumn("_id", extended_json.document_key("document"))
+        .selectExpr(
             *carried,
-            F.expr("IF(document IS NULL, 0, place + 1)").alias("element_no"),
+            "coalesce(place + 1, 0) AS element_no",
             "document",
-            extended_json.document_key("document").alias("_id"),
-            F.expr("document IS NULL AND place IS NOT NULL").alias("malformed"),
+            "_id",
+            "damaged IS NOT NULL AS malformed",
+            "IF(_id IS NULL, coalesce(damaged, to_json(document)), NULL) AS unusable_text",
         )
     )
 

@@ -1,13 +1,13 @@
 """What all streaming jobs share: how they start, resume, and catch up on a stored feed."""
 
 from abc import ABC, abstractmethod
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lodgeflow.operators.ranking import even_ranges
 from lodgeflow.sources.outputs import Output
 from lodgeflow.sources.scratch import scratch_path
 
@@ -73,9 +73,7 @@ def backfill(job: StreamJob, feed: DataFrame, arrival: str, steps: int = 3) -> D
     """
     spark = feed.sparkSession
     landing = scratch_path(spark, "landing")
-    first, last = (end or 0 for end in feed.agg(F.min(arrival), F.max(arrival)).first())
-    bounds = sorted({first + (last + 1 - first) * step // steps for step in range(steps + 1)})
-    for start, end in pairwise(bounds):
-        feed.where(F.col(arrival).between(start, end - 1)).write.mode("append").parquet(landing)
+    for in_range in even_ranges(feed, arrival, steps) or [F.lit(True)]:
+        feed.where(in_range).write.mode("append").parquet(landing)
         job.start(watch_folder(spark, landing, feed.schema)).awaitTermination()
     return job.result()

@@ -102,6 +102,11 @@ def test_dimension_load_stores_first_documents_whole(spark, data_dir, files, tmp
         assert_same_rows(counts, [expected])
     assert {row["_id"]: plain.parse(row.doc) for row in collection.read().collect()} == kept
     assert quarantine.read().count() == arrays.count(None) + read - len(kept)
+    damaged = [f for f in of_dataset(files, "dimensions") if plain.array_file(f["body"]) is None]
+    assert_same_rows(
+        quarantine.read().where("reason = 'malformed_file'").select("file_id", "unusable_text"),
+        [(file["file_id"], file["body"]) for file in damaged],
+    )
 
 
 def test_a_load_with_nothing_usable_leaves_the_collection(spark, tmp_path):
@@ -143,8 +148,8 @@ def test_a_fact_load_that_dies_before_a_commit_doubles_nothing(
     load.run(delivered.where("file_id BETWEEN 10 AND 20"))
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(Folder, "touch", die)
-        load.run(delivered, files_per_commit=4)
-    load.run(delivered, files_per_commit=4)
+        load.run(delivered, chunks=3)
+    load.run(delivered, chunks=3)
     finished = load.table.version()
     load.run(delivered)
     assert load.table.version() == finished

@@ -108,6 +108,14 @@ def test_itemsets_are_the_same_whichever_way_they_are_mined(spark, max_sets):
     assert_same_rows(found, [(list(s), n) for s, n in held.items() if 5 * n >= len(baskets)])
 
 
+def test_ranges_cover_every_row_once_whatever_the_ids(spark):
+    ids = [-(2**63), *range(97), 2**63 - 2, 2**63 - 1]
+    rows = spark.createDataFrame([(value,) for value in ids], "id long")
+    sizes = [rows.where(in_range).count() for in_range in ranking.even_ranges(rows, "id", 4)]
+    assert sum(sizes) == 100 and sizes == pytest.approx([25] * 4, abs=1)
+    assert ranking.even_ranges(rows.limit(0), "id", 4) == []
+
+
 def test_flatten_refuses_clashing_names(spark):
     with pytest.raises(ValueError, match="name"):
         flatten(spark.sql("SELECT 'a' AS name, named_struct('name', 'b') AS host"))
