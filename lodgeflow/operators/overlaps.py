@@ -7,7 +7,8 @@ found in two ways:
 * For a pair that some light member links, their common heavy members are counted by a join.
 * Any other pair shares heavy members only. Items with the same heavy members are then
   interchangeable, and ties go to the smallest item, so the few smallest can stand in for them
-  all. The same question is asked again of those stand-ins, among whom heavy members are light.
+  all. Most stand-ins have few heavy members, and meet through the subsets of those. If too many
+  do not, the same question is asked again of the stand-ins, with a higher bar for heavy.
 """
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,9 @@ from lodgeflow.sources.scratch import materialize
 
 LIGHT_ITEMS = 128
 
+# An item with at most this many heavy members is narrow: all their subsets can be listed.
+NARROW_MEMBERS = 8
+
 
 def top_overlaps(links: DataFrame, k: int, min_shared: int, light: int = LIGHT_ITEMS) -> DataFrame:
     """Rows of ``item``, ``other``, ``shared`` and ``row_no``: the best ``k`` others of each item.
@@ -48,15 +52,19 @@ def _candidates(links: DataFrame, keep: int, min_shared: int, light: int) -> Dat
     profiles = materialize(_profiles(heavy))
 
     direct = _add_heavy_counts(pairs, heavy, profiles).where(F.col("shared") >= min_shared)
-    eligible = profiles.where(F.col("size") >= min_shared).select("item", "profile")
+    eligible = profiles.where(F.col("size") >= min_shared)
     stand_ins = materialize(top_k_per_group(eligible, ["profile"], ["item"], keep))
-    reduced = materialize(lookup(heavy, stand_ins.select("item"), ["item"], "left_semi"))
+    reduced = materialize(lookup(heavy, stand_ins.select("item", "size"), ["item"]))
+    if _rows_for_each_link(reduced) <= light:
+        among = _meet_through_subsets(reduced, keep, min_shared)
+    else:
+        among = _candidates(reduced.drop("size"), keep, min_shared, 4 * light)
     by_profile = (
-        _best(_candidates(reduced, keep, min_shared, 4 * light), keep)
+        _best(among, keep)
         .join(stand_ins.where("row_no = 1").drop("row_no"), "item")
         .select("profile", "other", "shared")
     )
-    inherited = lookup(eligible, by_profile, ["profile"]).drop("profile")
+    inherited = lookup(eligible, by_profile, ["profile"]).drop("profile", "size")
     return (
         _both_ways(direct)
         .unionByName(inherited)
@@ -77,6 +85,49 @@ def _count_pairs(light_links: DataFrame) -> DataFrame:
     )
 
 
+def _rows_for_each_link(links: DataFrame) -> float:
+    """What :func:`_meet_through_subsets` would cost, in the unit of ``light``."""
+    members = links.groupBy("member").agg(
+        F.count("*").cast("double").alias("items"),
+        F.expr(f"count_if(size > {NARROW_MEMBERS}) AS wide"),
+        F.expr(f"sum(IF(size > {NARROW_MEMBERS}, 0, power(2, size) / size)) AS subsets"),
+    )
+    return members.selectExpr("sum(subsets + wide * items) / sum(items)").first()[0] or 0.0
+
+
+def _meet_through_subsets(links: DataFrame, keep: int, min_shared: int) -> DataFrame:
+    """Candidates for links that carry their item's ``size``, without pairing narrow items.
+
+    A narrow item that loses to ``keep`` smaller ones with the same subset of members cannot be
+    anyone's best through that subset. Only the other, wide items meet all the items of a member.
+    """
+    every_subset = """aggregate(
+        members, array(slice(members, 1, 0)),
+        (found, member) -> concat(found, transform(found, set -> array_append(set, member))))"""
+    subsets = materialize(
+        links.where(F.col("size") <= NARROW_MEMBERS)
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list("member")).alias("members"))
+        .selectExpr("item", f"explode({every_subset}) AS subset")
+        .where(F.size("subset") >= min_shared)
+    )
+    smallest = top_k_per_group(subsets.toDF("other", "subset"), ["subset"], ["other"], keep)
+    narrow_pairs = (
+        lookup(subsets, smallest, ["subset"])
+        .groupBy("item", "other")
+        .agg(F.max(F.size("subset")).cast("long").alias("shared"))
+    )
+    wide = links.where(F.col("size") > NARROW_MEMBERS).selectExpr("member", "item AS other")
+    wide_pairs = (
+        lookup(links, wide, ["member"])
+        .where(f"size <= {NARROW_MEMBERS} OR item <= other")
+        .groupBy("item", "other")
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") >= min_shared)
+    )
+    return narrow_pairs.unionByName(_both_ways(wide_pairs))
+
+
 def _both_ways(pairs: DataFrame) -> DataFrame:
     turned = F.expr("explode(IF(item = other, array(false), array(false, true)))")
     return pairs.withColumn("turned", turned).selectExpr(

@@ -8,10 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from lodgeflow.operators import graphs, ranking, windows
+from lodgeflow.operators import graphs, overlaps, ranking, windows
 from lodgeflow.operators.itemsets import frequent_itemsets
 from lodgeflow.operators.joins import lookup
-from lodgeflow.operators.overlaps import top_overlaps
 from lodgeflow.operators.shaping import flatten
 from lodgeflow.operators.skew import HotKeys
 from lodgeflow.sources.scratch import materialize
@@ -144,10 +143,9 @@ def test_page_rank_with_a_hub_a_cycle_and_dead_ends(spark, split_hot_keys, small
     assert dict(scores.collect()) == pytest.approx(brute_force.walk_shares(moves, 0.5), abs=1e-8)
 
 
-@pytest.mark.parametrize(("light", "min_shared"), [(2, 2), (6, 1), (6, 2), (1000, 2)])
-def test_overlaps_are_exact_however_heavy_the_members(spark, split_hot_keys, light, min_shared):
+def check_overlaps(spark, large_sizes, light, min_shared):
     rng = random.Random(light)
-    sizes = [60, 55, 30, 20, 12, 9, 7, *(rng.randrange(1, 7) for _ in range(40))]
+    sizes = [*large_sizes, *(rng.randrange(1, 7) for _ in range(40))]
     baskets = [rng.sample(range(60), size) for size in sizes]
     shared = Counter((a, b) for basket in baskets for a in basket for b in basket if a != b)
     expected = []
@@ -156,12 +154,25 @@ def test_overlaps_are_exact_however_heavy_the_members(spark, split_hot_keys, lig
         expected += [(item, b, -n, no) for no, (n, b) in enumerate(others[:3], start=1)]
     links = [(item, member) for member, basket in enumerate(baskets) for item in basket]
     frame = materialize(spark.createDataFrame(links, "item long, member long"))
-    assert_same_rows(top_overlaps(frame, 3, min_shared, light), expected)
+    assert_same_rows(overlaps.top_overlaps(frame, 3, min_shared, light), expected)
+
+
+@pytest.mark.parametrize(("light", "min_shared"), [(2, 2), (6, 1), (6, 2), (1000, 2)])
+def test_overlaps_are_exact_however_heavy_the_members(spark, split_hot_keys, light, min_shared):
+    check_overlaps(spark, [60, 55, 30, 20, 12, 9, 7], light, min_shared)
+
+
+@pytest.mark.parametrize("cost_of_subsets", [0, float("inf")])
+def test_overlaps_are_exact_either_way_for_narrow_and_wide_items(
+    spark, monkeypatch, cost_of_subsets
+):
+    monkeypatch.setattr(overlaps, "_rows_for_each_link", lambda _: cost_of_subsets)
+    check_overlaps(spark, [60, *[30] * 14], light=3, min_shared=2)
 
 
 def test_members_linked_to_everything_are_never_paired_out(spark):
     links = spark.range(100_000).selectExpr("id AS item", "explode(array(1, 2, 3)) AS member")
-    found = top_overlaps(materialize(links), k=2, min_shared=2)
+    found = overlaps.top_overlaps(materialize(links), k=2, min_shared=2)
     assert_same_rows(
         found.groupBy("other", "shared").count(), [(0, 3, 99_999), (1, 3, 99_999), (2, 3, 2)]
     )
