@@ -15,14 +15,13 @@ from lodgeflow.operators.joins import lookup
 from lodgeflow.operators.skew import HotKeys
 from lodgeflow.sources.scratch import materialize
 
-# The most edges that one task finishes in seconds: in a Python loop, and in array operations.
-UNION_FIND_EDGES = 200_000
+# The most edges that one task finishes in seconds.
 ARRAY_EDGES = 3_000_000
 
 _STEPS_PER_CHECK = 5
 
 
-def connected_components(edges: DataFrame, small: int = UNION_FIND_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the edges ``(a, b)`` a ``component``, which is one of its nodes.
 
     In each pass every node moves to its neighbour, or itself, with the least hash. That removes a
@@ -31,11 +30,11 @@ def connected_components(edges: DataFrame, small: int = UNION_FIND_EDGES) -> Dat
     """
     moves = []
     edges = materialize(edges.select("a", "b"))
-    while edges.count() > small:
+    while not moves or not edges.isEmpty():
         moves.append(materialize(_least_neighbours(edges, seed=len(moves))))
         edges = materialize(_contract(edges, moves[-1]))
 
-    components = materialize(_components_in_one_task(edges))
+    components = moves.pop().toDF("node", "component")
     for move in reversed(moves):
         later = components.select(F.col("node").alias("to"), "component")
         components = materialize(
@@ -106,27 +105,6 @@ def _contract(edges: DataFrame, move: DataFrame) -> DataFrame:
     )
 
 
-def _components_in_one_task(edges: DataFrame) -> DataFrame:
-    def union_find(table):
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for a, b in zip(table["a"].to_pylist(), table["b"].to_pylist()):
-            low, high = sorted((root(a), root(b)))
-            parent[high] = low
-        nodes = list(parent)
-        columns = {"node": nodes, "component": [root(node) for node in nodes]}
-        return pa.table({name: pa.array(v, table["a"].type) for name, v in columns.items()})
-
-    kind = edges.schema["a"].dataType.simpleString()
-    return edges.groupBy().applyInArrow(union_find, f"node {kind}, component {kind}")
-
-
 def _page_rank_in_one_task(edges: DataFrame, damping: float, steps: int) -> DataFrame:
     def iterate(table):
         ends = pa.concat_arrays(table["source"].chunks + table["target"].chunks).dictionary_encode()
