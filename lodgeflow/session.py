@@ -1,7 +1,8 @@
 """Spark sessions with the settings that these jobs run best under, and running steps at once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -53,6 +54,20 @@ def local_session(cores: str = "*", settings: Mapping[str, str] | None = None) -
     return SparkSession.builder.master(f"local[{cores}]").config(map=chosen).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:
     """Run independent steps at once, so that each fills the cores that the others leave idle.
 

@@ -32,6 +32,14 @@ class Folder:
         """Create an empty file in the folder; fails if it is already there."""
         self._fs.create(self._path.suffix(f"/{name}"), False).close()
 
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file in the folder; fails if it is already there."""
+        stream = self._fs.create(self._path.suffix(f"/{name}"), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def create_for_this_run(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self._fs.exists(self._path):
