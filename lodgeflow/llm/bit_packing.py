@@ -31,9 +31,9 @@ def pack(ids: np.ndarray, width: int) -> bytes:
     """The lowest ``width`` bits of each id, one after the other; a larger id is an error."""
     if len(ids) and int(ids.max()) >> width:
         raise ValueError(f"the id {ids.max()} does not fit in {width} bits")
+    if width in (8, 16, 32):
+        return ids.astype(f"<u{width // 8}").tobytes()
     octets = np.ascontiguousarray(ids, "<u4").view(np.uint8).reshape(-1, 4)
-    if width % 8 == 0:
-        return octets[:, : width // 8].tobytes()
     bits = np.unpackbits(octets, axis=1, count=width, bitorder="little")
     return np.packbits(bits, bitorder="little").tobytes()
 

@@ -2,9 +2,9 @@
 
 import hashlib
 import os
+import re
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,8 +24,17 @@ PORTION_BYTES = 4 << 20
 _MEMO_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
 
+_LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
 # Has every kind of ASCII white space, next to words, digits, punctuation and combining marks.
-_PROBE = " It's 1 000,\tor\n\n2. \r\n\vNew York\f e ́ Σ - - 's the end "
+_PROBE = (
+    " It's 1 000,\tor\n\n2. \r\n\vNew York\f e \N{COMBINING ACUTE ACCENT} - - 's the end, "
+    "U.S.A., etc... I. "
+)
+
+# A word that texts hardly ever have. Put after each of many words, its id shows where theirs end.
+_END_OF_WORD = b" \x01 "
 
 
 def default_tokenizer() -> str:
@@ -63,8 +72,8 @@ class SharedTokenizer:
 class _Encoder:
     """Encodes each distinct word once, if the tokenizer treats words on their own.
 
-    Most of a corpus is words that were seen before, so that is about ten times as fast. A
-    tokenizer that keeps white space, or has tokens that span it, is given the whole texts.
+    Most of a corpus is words that were seen before, so that is several times as fast. A
+    tokenizer that would notice being given ``_plain_words`` is given the whole texts instead.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -73,18 +82,18 @@ class _Encoder:
         self._tokenizer = tokenizer
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._end_of_word = self._encode_text(_END_OF_WORD)
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._word_by_word = all(len(token.split()) == 1 for token in added) and (
-            tokenizer.encode(_PROBE, add_special_tokens=False).ids
-            == self._encode_words(_PROBE.encode().split()).flatten().to_pylist()
+        probe = list(_plain_words(Texts.of(pa.array([_PROBE])))[0])
+        self._word_by_word = not any(re.search(r"^[A-Za-z]|[\s.,]", token) for token in added) and (
+            np.array_equal(self._encode_text(_PROBE.encode()), self._encode_words(probe).flatten())
         )
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         if not self._word_by_word:
-            strings = [text.decode(errors="replace") for text in texts]
-            ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in strings]
-            return np.fromiter(chain(*ids), np.uint32), offsets_of([len(some) for some in ids])
-        words, firsts = texts.words(NON_BLANK)
+            ids = [self._encode_text(text) for text in texts]
+            return np.concatenate(ids), offsets_of([len(some) for some in ids])
+        words, firsts = _plain_words(texts)
         encoded = words.to_arrow().dictionary_encode()
         ids = self._recall(encoded.dictionary).take(encoded.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[firsts].astype(np.int64)
@@ -96,7 +105,7 @@ class _Encoder:
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         unknown = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unknown))
-        ids = pa.concat_arrays([self._ids, self._encode_words(unknown.to_pylist())])
+        ids = pa.concat_arrays([self._ids, self._encode_words(list(Texts.of(unknown)))])
         if self._words.nbytes + unknown.nbytes + ids.nbytes <= _MEMO_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, unknown]), ids
         return ids.take(places)
@@ -104,13 +113,39 @@ class _Encoder:
     def _encode_words(self, words: list[bytes]) -> pa.ListArray:
         ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = [w.decode(errors="replace") for w in words[start : start + _WORDS_PER_CALL]]
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, np.uint32))
-            lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
+            some = words[start : start + _WORDS_PER_CALL]
+            joined = self._encode_text(_END_OF_WORD.join([*some, b""]))
+            is_end = np.isin(joined, self._end_of_word, kind="sort")
+            if len(self._end_of_word) == 1 and is_end.sum() == len(some):
+                ids.append(joined[~is_end])
+                lengths.append(np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
+            else:
+                ids += [self._encode_text(word) for word in some]
+                lengths.append([len(own) for own in ids[-len(some) :]])
         return pa.ListArray.from_arrays(offsets_of(np.concatenate(lengths)), np.concatenate(ids))
 
+    def _encode_text(self, text: bytes) -> np.ndarray:
+        alone = [text.decode(errors="replace")]
+        found = self._tokenizer.encode_batch_fast(alone, add_special_tokens=False)
+        return np.array(found[0].ids, np.uint32)
+
+
+def _plain_words(texts: Texts) -> tuple[Texts, np.ndarray]:
+    """Words with a small first letter, and parted from a full stop or comma after a letter."""
+    words, firsts = texts.words(NON_BLANK)
+    data, starts = words.data.copy(), words.offsets[:-1]
+    # A letter may combine with a following mark in another way than its capital does.
+    starts = starts[data.take(starts + 1, mode="clip") < 0x80]
+    data[starts] = _LOWER_CASE[data[starts]]
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    begins = np.zeros(len(data) + 1, bool)
+    begins[words.offsets] = begins[marks[_IS_LETTER[data[marks - 1]]]] = True
+    offsets = np.flatnonzero(begins)
+    return Texts(data, offsets), np.searchsorted(offsets, words.offsets[firsts])
+
 
 @lru_cache(maxsize=1)
 def _encoder(shared: SharedTokenizer) -> _Encoder:
+    # A task has one core, so the library should not start threads for all of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _Encoder(Tokenizer.from_buffer(shared.definition.value))
