@@ -23,7 +23,7 @@ MIN_STEM = 5
 MAX_STEM = 16
 
 # A stem is telling if it is this many times as frequent in toxic text, and not by chance.
-MIN_RATIO = 8
+MIN_RATIO = 5
 
 # The most that the trainer may select for a dictionary.
 DICTIONARY_BYTES = 32 << 10

@@ -2,9 +2,9 @@
 
 Every text is cut into overlapping windows, and each window is compressed once with a dictionary of
 toxic text and once with one of ordinary text. The bytes that the toxic dictionary saves are the
-window's *gain*. A text's score follows from how many of its windows pass each threshold of gain,
-calibrated on labelled texts that the dictionaries had not seen. Training takes a bounded sample;
-scoring is one scan of whole texts without a shuffle.
+window's *gain*. A text's score follows from how many more of its windows pass each threshold of
+gain than chance explains, calibrated on labelled texts that the dictionaries had not seen. Training
+takes a bounded sample; scoring is one scan of whole texts without a shuffle.
 """
 
 from dataclasses import dataclass
@@ -45,9 +45,13 @@ _WINDOWS_AT_ONCE = 1 << 14
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Two dictionaries of a few kilobytes, and the calibration of the gains between them."""
+    """Two dictionaries of a few kilobytes, and the calibration of the gains between them.
+
+    ``chance`` is the share of ordinary windows that pass each threshold of gain.
+    """
 
     dictionaries: tuple[bytes, bytes]
+    chance: np.ndarray
     calibration: Logistic
 
     def score(self, text: Column) -> Column:
@@ -55,7 +59,7 @@ class ToxicityModel:
         return per_text(self._probabilities, text, "double")
 
     def _probabilities(self, texts: Texts) -> pa.Array:
-        evidence = _evidence(texts, self.dictionaries)
+        evidence = _evidence(_count_windows(texts, self.dictionaries), self.chance)
         return pa.array(softmax(self.calibration.logits(evidence))[:, 1])
 
 
@@ -80,15 +84,18 @@ def train_toxicity(
     if toxic.all():
         texts, toxic = pa.array([b""]), np.array([False])
     words = LabelledWords(Texts.of(texts), toxic)
-    evidence = np.zeros((len(texts), len(GAIN_THRESHOLDS) + 2))
+    counts = np.zeros((len(texts), len(GAIN_THRESHOLDS) + 1))
     folds = np.arange(len(texts)) % CALIBRATION_FOLDS
     for fold in np.unique(folds):
         unseen = Texts.of(texts.filter(folds == fold))
-        evidence[folds == fold] = _evidence(unseen, words.train_dictionaries(folds != fold))
+        counts[folds == fold] = _count_windows(unseen, words.train_dictionaries(folds != fold))
+    ordinary = 1 + counts[~toxic].sum(0)
+    chance = ordinary[1:] / ordinary[0]
     # Platt's targets: a little short of certainty, the more so the fewer examples there are.
     shares = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-    calibration = Logistic.fit(evidence, np.stack((1 - shares, shares), axis=1), penalty=1.0)
-    return ToxicityModel(words.train_dictionaries(np.ones(len(texts), bool)), calibration)
+    targets = np.stack((1 - shares, shares), axis=1)
+    calibration = Logistic.fit(_evidence(counts, chance), targets, penalty=1.0)
+    return ToxicityModel(words.train_dictionaries(np.ones(len(texts), bool)), chance, calibration)
 
 
 def score_toxicity(
@@ -151,11 +158,18 @@ def _training_sample(
     return taken["text"], taken["toxic"].to_numpy() == 1
 
 
-def _evidence(texts: Texts, dictionaries: tuple[bytes, bytes]) -> np.ndarray:
-    """For each text, how many windows pass each threshold, and out of how many, in logarithms.
+def _evidence(counts: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """For each text and threshold, how surprising its count would be in an ordinary text.
 
-    Length counts only beside a gain, which is more often chance in a long text.
+    That is the Poisson likelihood ratio, so length alone never makes a text toxic.
     """
+    expected = counts[:, :1] * chance
+    passing = np.maximum(counts[:, 1:], expected)
+    return np.log1p(passing * np.log(passing / expected) - (passing - expected))
+
+
+def _count_windows(texts: Texts, dictionaries: tuple[bytes, bytes]) -> np.ndarray:
+    """For each text, the number of its windows, and of those that pass each threshold."""
     words, firsts = framed_words(texts)
     texts = Texts(words.data, words.offsets[firsts])
     counts = 1 + -(-np.maximum(texts.lengths - WINDOW_BYTES, 0) // WINDOW_STRIDE)
@@ -173,8 +187,7 @@ def _evidence(texts: Texts, dictionaries: tuple[bytes, bytes]) -> np.ndarray:
         windows = filled.view(f"S{_FILLED_BYTES}").ravel().tolist()
         gains[some] = _compressed_lengths(ordinary, windows) - _compressed_lengths(toxic, windows)
     passing = [np.bincount(owners[gains >= t], minlength=len(texts)) for t in GAIN_THRESHOLDS]
-    any_gain = passing[0] > 0
-    return np.log1p(np.stack((*passing, any_gain, any_gain * counts), axis=1))
+    return np.stack((counts, *passing), axis=1)
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
