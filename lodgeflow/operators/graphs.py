@@ -1,13 +1,6 @@
-"""Connected components and PageRank.
-
-Both repeat joins over the edges. A graph that has been counted and found small is finished in one
-task instead, because there a pass costs far more to schedule than to compute.
-"""
-
-import math
+"""Connected components and PageRank, both as repeated joins over the edges."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +8,8 @@ from lodgeflow.operators.joins import lookup
 from lodgeflow.operators.skew import HotKeys
 from lodgeflow.sources.scratch import materialize
 
-# The most edges that one task finishes in seconds.
-ARRAY_EDGES = 3_000_000
-
-_STEPS_PER_CHECK = 5
+# PageRank stores its state, and takes stock, after this many steps.
+_STEPS_PER_ROUND = 7
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -45,43 +36,61 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    small: int = ARRAY_EDGES,
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The ``score`` of each ``node`` of the edges ``(source, target, weight)``; they add up to 1.
 
     A walk follows an outgoing edge, chosen by weight, with probability ``damping``. Otherwise, and
     at dead ends, it jumps to any node. All jumps land evenly, so they only scale the result: it
     is enough to solve ``mass = 1 + damping * inflow`` and divide by the total at the end.
-    ``edges`` is read several times and should be stored.
-    """
-    steps = math.ceil(math.log(tolerance * (1 - damping)) / math.log(damping))
-    if edges.count() <= small:
-        return _page_rank_in_one_task(edges, damping, steps)
 
+    Each round passes what is still missing from that equation along the edges a few times, and
+    adds the best blend of those flows to the masses, as GMRES does. That takes a fraction of the
+    steps of plain iteration. ``edges`` is read several times and should be stored.
+    """
     hot = HotKeys.find(edges, ["source"])
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
+    # A loop without a share carries a node's own columns through the join.
     links = materialize(
-        lookup(edges, outflow, ["source"], hot=hot).select(
-            "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
-        )
+        lookup(edges, outflow, ["source"], hot=hot)
+        .select("source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share"))
+        .unionByName(nodes.withColumn("target", F.col("source")), allowMissingColumns=True)
     )
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
-    mass = jumps = materialize(nodes.withColumn("mass", F.lit(1.0)))
-    total = 0.0
-    for _ in range(0, steps, _STEPS_PER_CHECK):
-        for _ in range(_STEPS_PER_CHECK):
-            inflow = lookup(links, mass, ["source"], hot=hot).selectExpr("target", "share * mass")
-            mass = jumps.union(inflow).groupBy("source").agg(F.sum("mass").alias("mass"))
-        mass = materialize(mass)
-        # Every mass only grows, so the growth of their total is the whole change.
-        previous, total = total, mass.agg(F.sum("mass")).first()[0]
-        if total - previous <= tolerance * total:
-            break
-    return mass.select(F.col("source").alias("node"), (F.col("mass") / total).alias("score"))
+    flows = [f"flow_{step}" for step in range(_STEPS_PER_ROUND + 1)]
+    state = links.where("share IS NULL").selectExpr("source", "0d AS mass", f"1d AS {flows[0]}")
+    while True:
+        for last, following in zip(flows, flows[1:]):
+            own = [F.expr(f"max(IF(share IS NULL, {c}, NULL)) AS {c}") for c in state.columns[1:]]
+            inflow = F.expr(f"nvl(sum(share * {last}), 0) AS {following}")
+            joined = lookup(links, state, ["source"], hot=hot)
+            state = joined.groupBy(F.col("target").alias("source")).agg(*own, inflow)
+        state, total, missing = _best_blend(materialize(state), flows)
+        if missing <= tolerance * (1 - damping) * total:
+            score = F.try_divide("mass", F.lit(total))
+            return state.select(F.col("source").alias("node"), score.alias("score"))
+
+
+def _best_blend(state: DataFrame, flows: list[str]) -> tuple[DataFrame, float, float]:
+    """The next state, its total mass and the size of what it still misses.
+
+    Adding a flow to the masses settles that flow and leaves the next one missing. Least squares
+    picks how much to add of each. Adding all of each, which always converges, is the fallback.
+    """
+    settled = [F.col(flow) - F.col(following) for flow, following in zip(flows, flows[1:])]
+    products = (F.sum(a * b) for a in settled for b in [*settled, F.col(flows[0])])
+    sums = np.nan_to_num(np.array(state.agg(*products).first(), float)).reshape(len(settled), -1)
+    scale = np.sqrt(np.diag(sums)) + np.finfo(float).tiny ** 0.25
+    fitted = np.linalg.lstsq(sums[:, :-1] / np.outer(scale, scale), sums[:, -1] / scale)[0] / scale
+
+    def blended(weights: list[float]) -> tuple[Column, Column]:
+        mass = sum((w * F.col(flow) for w, flow in zip(weights, flows)), F.col("mass"))
+        missing = sum((-w * part for w, part in zip(weights, settled)), F.col(flows[0]))
+        return mass.alias("mass"), missing.alias(flows[0])
+
+    blends = [blended(fitted.tolist()), blended([1.0] * len(settled))]
+    sizes = state.agg(*(F.struct(F.sum(F.abs(rest)), F.sum(mass)) for mass, rest in blends)).first()
+    (missing, total), blend = min(zip(sizes, blends), key=lambda option: option[0][0] or 0.0)
+    return state.select("source", *blend), total or 0.0, missing or 0.0
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -103,18 +112,3 @@ def _contract(edges: DataFrame, move: DataFrame) -> DataFrame:
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )
-
-
-def _page_rank_in_one_task(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    def iterate(table):
-        ends = pa.concat_arrays(table["source"].chunks + table["target"].chunks).dictionary_encode()
-        source, target = np.split(ends.indices.to_numpy(), 2)
-        weight = table["weight"].to_numpy().astype(float)
-        share = damping * weight / np.bincount(source, weight)[source]
-        mass = np.ones(len(ends.dictionary))
-        for _ in range(steps):
-            mass = 1 + np.bincount(target, share * mass[source], len(mass))
-        return pa.table({"node": ends.dictionary, "score": mass / mass.sum()})
-
-    kind = edges.schema["source"].dataType.simpleString()
-    return edges.groupBy().applyInArrow(iterate, f"node {kind}, score double")

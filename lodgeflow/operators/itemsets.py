@@ -1,100 +1,55 @@
 """Exact counts of all the sets of items that many baskets hold.
 
-Each pass sends a list of candidate sets to every task, which counts them in its own baskets with
-one bit for each basket and item. Only counts are shuffled, so the work spreads over any number of
-tasks. The number of frequent sets depends on the baskets' contents, not on how many there are;
-should it outgrow ``max_sets``, Spark's FP-growth takes over, which is parallel only across items.
+Baskets are taken in blocks of 64, and a row says in one long which baskets of a block hold a set.
+Two frequent sets that differ only in their last item make the next larger one by a bitwise AND.
+All of it is joins and sums over such rows, so the work spreads over blocks as well as over sets,
+and neither candidates nor results pass through the driver.
 """
 
-import operator
-from functools import reduce
-from itertools import combinations, groupby, islice
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgeflow.operators.shaping import cached
+from lodgeflow.operators.shaping import stack
 from lodgeflow.sources.scratch import materialize
 
-MAX_SETS = 200_000
-
-# A pass also counts larger sets that may turn out to be needed, while it has no more than this.
-SETS_PER_PASS = 10_000
-
-ItemSet = tuple[str, ...]
 
-
-def frequent_itemsets(baskets: DataFrame, one_in: int, max_sets: int = MAX_SETS) -> DataFrame:
-    """The ``items`` and ``freq`` of every set held by at least one in ``one_in`` baskets.
+def frequent_itemsets(baskets: DataFrame, one_in: int) -> DataFrame:
+    """The sorted ``items`` and ``freq`` of every set held by at least one in ``one_in`` baskets.
 
     ``baskets`` has ``items``, an array of distinct texts.
     """
-    with cached(baskets):
-        population = max(baskets.count(), 1)
-        least = -(-population // one_in)
-        found = _count_level_by_level(baskets, least, max_sets)
-        if found is not None:
-            rows = pa.table({"items": list(found), "freq": list(found.values())})
-            return baskets.sparkSession.createDataFrame(rows, "items array<string>, freq long")
-        # Half a basket under the least count, so that rounding cannot move the line.
-        miner = FPGrowth(minSupport=(least - 0.5) / population)
-        return materialize(miner.fit(baskets).freqItemsets)
-
-
-def _count_level_by_level(baskets: DataFrame, least: int, most: int) -> dict[ItemSet, int] | None:
-    """All frequent sets, or None as soon as they and their candidates number more than ``most``."""
-    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
-    found = {(item,): n for item, n in singles.where(F.col("count") >= least).take(most + 1)}
-    level = sorted(found)
-    while len(found) <= most:
-        candidates = level = _one_larger(level, most)
-        if not candidates:
-            return found
-        if len(candidates) > most:
-            break
-        while ahead := _one_larger(level, SETS_PER_PASS):
-            if len(candidates) + len(ahead) > SETS_PER_PASS:
-                break
-            candidates, level = candidates + ahead, ahead
-        found |= _count(baskets, candidates, least)
-        level = [items for items in level if items in found]
-    return None
-
-
-def _one_larger(level: list[ItemSet], most: int) -> list[ItemSet]:
-    """The sets whose next smaller subsets are all in the sorted ``level``, up to ``most + 1``."""
-    known = set(level)
-    joined = (
-        first + second[-1:]
-        for _, alike in groupby(level, key=lambda items: items[:-1])
-        for first, second in combinations(alike, 2)
+    least = max(1, -(-baskets.count() // one_in))
+    level = materialize(
+        baskets.select("items", F.monotonically_increasing_id().alias("basket"))
+        .select("basket", F.explode("items").alias("item"))
+        .groupBy(F.shiftright("basket", 6).alias("block"), "item")
+        .agg(F.expr("bit_or(shiftleft(1L, int(basket % 64))) AS held"))
+        .withColumn("prefix", F.array().cast("array<string>"))
     )
-    possible = (items for items in joined if known.issuperset(combinations(items, len(items) - 1)))
-    return list(islice(possible, most + 1))
-
-
-def _count(baskets: DataFrame, candidates: list[ItemSet], least: int) -> dict[ItemSet, int]:
-    def count_in_task(batches):
-        names = sorted(set().union(*candidates))
-        counts = np.zeros(len(candidates), np.int64)
-        for batch in batches:
-            lists = batch.column(0)
-            item = pc.index_in(lists.flatten(), pa.array(names)).fill_null(len(names))
-            basket = np.repeat(np.arange(len(lists)), lists.value_lengths())
-            held = np.zeros((len(names) + 1, len(lists)), bool)
-            held[item.to_numpy(), basket] = True
-            bits = dict(zip(names, (int.from_bytes(row) for row in np.packbits(held, axis=1))))
-            counts += [reduce(operator.and_, map(bits.get, c)).bit_count() for c in candidates]
-        yield pa.record_batch([np.arange(len(candidates)), counts], ["no", "freq"])
-
-    totals = (
-        baskets.select("items")
-        .mapInArrow(count_in_task, "no long, freq long")
-        .groupBy("no")
-        .agg(F.sum("freq").alias("freq"))
+    found = []
+    while True:
+        counts = level.groupBy("prefix", "item").agg(F.sum(F.bit_count("held")).alias("freq"))
+        frequent = materialize(counts.where(F.col("freq") >= least))
+        found.append(frequent.selectExpr("array_append(prefix, item) AS items", "freq"))
+        if frequent.isEmpty():
+            return stack(found)
+        level = _one_larger(level.join(frequent, ["prefix", "item"], "left_semi"))
+
+
+def _one_larger(sets: DataFrame) -> DataFrame:
+    """A family has only frequent items, of which there are at most ``one_in`` baskets' worth."""
+    families = sets.groupBy("block", "prefix").agg(
+        F.sort_array(F.collect_list(F.struct("item", "held"))).alias("family")
+    )
+    return (
+        materialize(families.where("size(family) > 1"))
+        .selectExpr("*", "posexplode(family) AS (place, first)")
+        .selectExpr(
+            "block",
+            "array_append(prefix, first.item) AS prefix",
+            "first.held",
+            "explode(slice(family, place + 2, size(family))) AS second",
+        )
+        .selectExpr("block", "prefix", "second.item", "held & second.held AS held")
+        .where("held != 0")
     )
-    return {candidates[no]: freq for no, freq in totals.where(F.col("freq") >= least).collect()}

@@ -7,16 +7,23 @@ found in two ways:
 * For a pair that some light member links, their common heavy members are counted by a join.
 * Any other pair shares heavy members only. Items with the same heavy members are then
   interchangeable, and ties go to the smallest item, so the few smallest can stand in for them
-  all. Most stand-ins have few heavy members, and meet through the subsets of those. If too many
-  do not, the same question is asked again of the stand-ins, with a higher bar for heavy.
+  all. Most stand-ins have few heavy members, and meet through the subsets of those. The others
+  are compared as bit masks, block against block, and a task passes on only each item's best. If
+  that costs more than pairing would, the question is asked again with a higher bar for heavy.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgeflow.operators.joins import lookup
 from lodgeflow.operators.ranking import top_k_per_group
 from lodgeflow.operators.skew import HotKeys
+from lodgeflow.shipping import ship_library
 from lodgeflow.sources.scratch import materialize
 
 LIGHT_ITEMS = 128
@@ -24,6 +31,10 @@ LIGHT_ITEMS = 128
 # An item with at most this many heavy members is narrow: all their subsets can be listed.
 NARROW_MEMBERS = 8
 
+# About so many items make a block, and so many of their counts are held at a time.
+BLOCK_ITEMS = 4096
+_COUNTS_AT_ONCE = 1 << 18
+
 
 def top_overlaps(links: DataFrame, k: int, min_shared: int, light: int = LIGHT_ITEMS) -> DataFrame:
     """Rows of ``item``, ``other``, ``shared`` and ``row_no``: the best ``k`` others of each item.
@@ -87,19 +98,23 @@ def _count_pairs(light_links: DataFrame) -> DataFrame:
 
 def _rows_for_each_link(links: DataFrame) -> float:
     """What :func:`_meet_through_subsets` would cost, in the unit of ``light``."""
-    members = links.groupBy("member").agg(
-        F.count("*").cast("double").alias("items"),
-        F.expr(f"count_if(size > {NARROW_MEMBERS}) AS wide"),
-        F.expr(f"sum(IF(size > {NARROW_MEMBERS}, 0, power(2, size) / size)) AS subsets"),
+    is_wide = f"size > {NARROW_MEMBERS}"
+    found = links.selectExpr(
+        "count(*) AS links",
+        f"count_if({is_wide}) AS wide_links",
+        f"ceil(sum(1 / size) / {BLOCK_ITEMS}) AS blocks",
+        f"ceil(sum(IF({is_wide}, 1 / size, 0)) / {BLOCK_ITEMS}) AS wide_blocks",
+        f"sum(IF({is_wide}, 0, power(2, size) / size)) AS subsets",
     )
-    return members.selectExpr("sum(subsets + wide * items) / sum(items)").first()[0] or 0.0
+    rows = "subsets + double(wide_links) * blocks + double(links) * wide_blocks"
+    return found.selectExpr(f"try_divide({rows}, links)").first()[0] or 0.0
 
 
 def _meet_through_subsets(links: DataFrame, keep: int, min_shared: int) -> DataFrame:
     """Candidates for links that carry their item's ``size``, without pairing narrow items.
 
     A narrow item that loses to ``keep`` smaller ones with the same subset of members cannot be
-    anyone's best through that subset. Only the other, wide items meet all the items of a member.
+    anyone's best through that subset. Only the other, wide items are compared with all items.
     """
     every_subset = """aggregate(
         members, array(slice(members, 1, 0)),
@@ -117,15 +132,60 @@ def _meet_through_subsets(links: DataFrame, keep: int, min_shared: int) -> DataF
         .groupBy("item", "other")
         .agg(F.max(F.size("subset")).cast("long").alias("shared"))
     )
-    wide = links.where(F.col("size") > NARROW_MEMBERS).selectExpr("member", "item AS other")
-    wide_pairs = (
-        lookup(links, wide, ["member"])
-        .where(f"size <= {NARROW_MEMBERS} OR item <= other")
-        .groupBy("item", "other")
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= min_shared)
+    wide = links.where(F.col("size") > NARROW_MEMBERS)
+    narrow = links.where(F.col("size") <= NARROW_MEMBERS)
+    wide_pairs = _compare_masks(wide, links, keep).union(_compare_masks(narrow, wide, keep))
+    return narrow_pairs.unionByName(wide_pairs.where(F.col("shared") >= min_shared))
+
+
+def _compare_masks(links: DataFrame, other_links: DataFrame, keep: int) -> DataFrame:
+    """For each item of ``links``, its best ``keep`` in each block of the items of the others."""
+    ship_library(links.sparkSession)
+    sides = (links, other_links)
+    blocks = [math.ceil(side.select("item").distinct().count() / BLOCK_ITEMS) for side in sides]
+
+    def dealt(own: int) -> DataFrame:
+        wanted = sides[own].where(F.lit(all(blocks)))
+        return wanted.select(
+            *(F.col(name).alias(name) for name in ("item", "member")),
+            F.pmod(F.hash("item"), max(1, blocks[own])).alias(f"block_{own}"),
+            F.explode(F.sequence(F.lit(0), F.lit(blocks[1 - own] - 1))).alias(f"block_{1 - own}"),
+        )
+
+    kind = links.schema["item"].dataType.simpleString()
+    left, right = (dealt(own).groupBy("block_0", "block_1") for own in (0, 1))
+    return left.cogroup(right).applyInArrow(
+        lambda some, others: _best_in_block(some, others, keep),
+        f"item {kind}, other {kind}, shared long",
     )
-    return narrow_pairs.unionByName(_both_ways(wide_pairs))
+
+
+def _best_in_block(links: pa.Table, other_links: pa.Table, keep: int) -> pa.Table:
+    members = links["member"].filter(pc.is_in(links["member"], other_links["member"])).unique()
+    (items, masks), (others, other_masks) = _masks(links, members), _masks(other_links, members)
+    keep, width = min(keep, len(others)), max(1, len(others))
+    best = np.zeros((len(items), keep), np.int64)
+    step = max(1, _COUNTS_AT_ONCE // width)
+    for first in range(0, len(items), step):
+        # One number orders a pair: more shared members first, then the smaller other item.
+        ranks = np.arange(width)
+        for word, other_word in zip(masks[:, first : first + step], other_masks):
+            ranks = ranks - np.int64(width) * np.bitwise_count(word[:, None] & other_word)
+        best[first : first + step] = np.partition(ranks, keep - 1)[:, :keep]
+    lack, other = np.divmod(best.ravel(), width)
+    item = np.repeat(np.arange(len(items)), keep)
+    return pa.table({"item": items.take(item), "other": others.take(other), "shared": -lack})
+
+
+def _masks(links: pa.Table, members: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The sorted items that have any of the members, and for each 64 members a word for each."""
+    links = links.filter(pc.is_in(links["member"], members))
+    items = links["item"].unique().sort()
+    word, bit = np.divmod(pc.index_in(links["member"], members).to_numpy(), 64)
+    masks = np.zeros((math.ceil(len(members) / 64), len(items)), np.uint64)
+    owner = pc.index_in(links["item"], items).to_numpy()
+    np.bitwise_or.at(masks, (word, owner), np.uint64(1) << bit.astype(np.uint64))
+    return items, masks
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

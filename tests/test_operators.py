@@ -4,6 +4,8 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -13,9 +15,10 @@ from lodgeflow.operators.itemsets import frequent_itemsets
 from lodgeflow.operators.joins import lookup
 from lodgeflow.operators.shaping import flatten
 from lodgeflow.operators.skew import HotKeys
+from lodgeflow.session import setting
 from lodgeflow.sources.scratch import materialize
 from tests import brute_force
-from tests.support import assert_same_rows, setting
+from tests.support import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -96,14 +99,12 @@ def test_rows_are_numbered_across_partitions(spark, skewed):
     assert_equal_frames(numbered, expected)
 
 
-@pytest.mark.parametrize("max_sets", [3, 40, 10_000])
-def test_itemsets_are_the_same_whichever_way_they_are_mined(spark, max_sets):
+def test_itemsets_of_every_size_are_counted_exactly(spark):
     rng = random.Random(2)
-    baskets = [sorted(rng.sample("abcdefghi", rng.randrange(10))) for _ in range(60)] + [["rare"]]
+    baskets = [sorted(rng.sample("abcdefghi", rng.randrange(10))) for _ in range(600)] + [["rare"]]
     held = Counter(s for b in baskets for size in range(1, 10) for s in combinations(b, size))
     frame = spark.createDataFrame([(basket,) for basket in baskets], "items array<string>")
-    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "3"):
-        found = frequent_itemsets(frame, 5, max_sets).select(F.sort_array("items"), "freq")
+    found = frequent_itemsets(frame, 5)
     assert_same_rows(found, [(list(s), n) for s, n in held.items() if 5 * n >= len(baskets)])
 
 
@@ -120,29 +121,35 @@ def test_flatten_refuses_clashing_names(spark):
         flatten(spark.sql("SELECT 'a' AS name, named_struct('name', 'b') AS host"))
 
 
-@pytest.mark.parametrize("small", [0, 100, graphs.UNION_FIND_EDGES])
-def test_components_of_a_chain_a_star_and_loose_ends(spark, split_hot_keys, small):
+def test_components_of_a_chain_a_star_and_loose_ends(spark, split_hot_keys):
     chain = random.Random(1).sample(range(150), 150)
     edges = [*zip(chain, chain[1:]), *((1000, n) for n in range(1001, 1100)), (500, 500), (7, 7)]
     frame = spark.createDataFrame(edges + [(600, 601), (601, 600)], "a long, b long")
     found = defaultdict(set)
-    for node, component in graphs.connected_components(frame, small).collect():
+    for node, component in graphs.connected_components(frame).collect():
         found[component].add(node)
     assert all(component in nodes for component, nodes in found.items())
     expected = [set(chain), {500}, {600, 601}, set(range(1000, 1100))]
     assert sorted(found.values(), key=min) == expected
 
 
-@pytest.mark.parametrize("small", [0, graphs.ARRAY_EDGES])
-def test_page_rank_with_a_hub_a_cycle_and_dead_ends(spark, split_hot_keys, small):
+def test_page_rank_with_a_hub_a_cycle_and_dead_ends(spark, split_hot_keys):
     moves = {("hub", f"end{n}"): n for n in range(1, 9)} | {("a", "b"): 1, ("b", "a"): 5}
     moves[("end1", "hub")] = 2
     edges = [(*ends, weight) for ends, weight in moves.items()]
     frame = materialize(spark.createDataFrame(edges, "source string, target string, weight long"))
-    scores = graphs.page_rank(frame, damping=0.5, tolerance=1e-8, small=small)
+    scores = graphs.page_rank(frame, damping=0.5, tolerance=1e-8)
     assert dict(scores.collect()) == pytest.approx(brute_force.walk_shares(moves, 0.5), abs=1e-8)
 
 
+def test_page_rank_along_a_long_chain(spark):
+    moves = {(n, n + 1): 1 for n in range(40)}
+    edges = [(*ends, weight) for ends, weight in moves.items()]
+    frame = materialize(spark.createDataFrame(edges, "source long, target long, weight long"))
+    scores = graphs.page_rank(frame, damping=0.6, tolerance=1e-7)
+    assert dict(scores.collect()) == pytest.approx(brute_force.walk_shares(moves, 0.6), abs=1e-7)
+
+
 def check_overlaps(spark, large_sizes, light, min_shared):
     rng = random.Random(light)
     sizes = [*large_sizes, *(rng.randrange(1, 7) for _ in range(40))]
@@ -167,6 +174,7 @@ def test_overlaps_are_exact_either_way_for_narrow_and_wide_items(
     spark, monkeypatch, cost_of_subsets
 ):
     monkeypatch.setattr(overlaps, "_rows_for_each_link", lambda _: cost_of_subsets)
+    monkeypatch.setattr(overlaps, "BLOCK_ITEMS", 16)
     check_overlaps(spark, [60, *[30] * 14], light=3, min_shared=2)
 
 
@@ -176,3 +184,17 @@ def test_members_linked_to_everything_are_never_paired_out(spark):
     assert_same_rows(
         found.groupBy("other", "shared").count(), [(0, 3, 99_999), (1, 3, 99_999), (2, 3, 2)]
     )
+
+
+@pytest.mark.parametrize(("items", "members"), [(4000, 24), (300, 150)])
+def test_members_who_each_have_half_the_items(spark, items, members):
+    held = np.random.default_rng(0).random((items, members)) < 0.5
+    shared = held.astype(np.float32) @ held.T.astype(np.float32)
+    np.fill_diagonal(shared, -1)
+    expected = [
+        (item, int(other), int(shared[item, other]), no)
+        for item in range(items)
+        for no, other in enumerate(np.argsort(-shared[item], kind="stable")[:5], start=1)
+    ]
+    links = spark.createDataFrame(pa.table(list(np.nonzero(held)), ["item", "member"]))
+    assert_same_rows(overlaps.top_overlaps(materialize(links), 5, 2), expected)
