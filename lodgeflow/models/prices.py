@@ -1,14 +1,12 @@
 """Suggesting a nightly price from a listing's place, kind, size and amenities."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.amenities import amenity_set
-from lodgeflow.models.training import Learner, clamp
-from lodgeflow.operators.shaping import spread
+from lodgeflow.models.training import HASHED_FEATURES, Learner, clamp, ridge
 from lodgeflow.sources.outputs import Table
 from lodgeflow.sources.scratch import scratch_path
 from lodgeflow.sources.tables import Tables
@@ -26,22 +24,18 @@ def traits() -> Column:
     return F.concat(F.array_compact(own), F.coalesce(amenity_set(), F.array()))
 
 
-def suggest_prices(listings: DataFrame, target: Table, max_traits: int = 1_000) -> DataFrame:
+def suggest_prices(
+    listings: DataFrame, target: Table, features: int = HASHED_FEATURES
+) -> DataFrame:
     """A ``predicted_price`` for every listing, learned from those with a positive price.
 
-    A ridge regression on the price's logarithm lets each trait multiply the price. The model has a
-    weight for the ``max_traits`` commonest traits, so a village is priced by its country, and it
-    is solved from sums gathered in one pass.
+    A ridge regression on the price's logarithm lets each trait multiply the price. Every trait has
+    a weight, and the penalty pulls a village with few listings towards its country.
     """
-    pipeline = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="traits", outputCol="features", vocabSize=max_traits),
-            LinearRegression(solver="normal", regParam=1e-3, standardization=False),
-        ]
-    )
+    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=features)
     learner = Learner(
         name="price model",
-        pipeline=pipeline,
+        pipeline=lambda training: Pipeline(stages=[encoder, ridge(training, prior_rows=5)]),
         output="predicted_price",
         prediction=F.exp(clamp(F.col("prediction"), -5.0, 37.0)),
         prior=1.0,
@@ -72,4 +66,4 @@ def _log_errors(predictions: DataFrame) -> dict:
 def query_price_model(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Learn nightly prices and suggest one for every listing, unpriced ones too."""
     output = Table(spark, target or scratch_path(spark, "price-model"))
-    return suggest_prices(spread(Tables(spark, data_dir).listings(), "_id"), output)
+    return suggest_prices(Tables(spark, data_dir).listings(), output)

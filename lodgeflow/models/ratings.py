@@ -1,35 +1,31 @@
 """Estimating a listing's rating from the words of its reviews."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, Normalizer
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.text import words
-from lodgeflow.models.training import Learner, clamp
+from lodgeflow.models.training import HASHED_FEATURES, Learner, clamp, ridge
 from lodgeflow.operators.shaping import spread
 from lodgeflow.sources.outputs import Table
 from lodgeflow.sources.scratch import scratch_path
 from lodgeflow.sources.tables import Tables
 
 
-def estimate_ratings(facts: DataFrame, target: Table, max_words: int = 1_000) -> DataFrame:
+def estimate_ratings(facts: DataFrame, target: Table, features: int = HASHED_FEATURES) -> DataFrame:
     """A ``predicted_rating`` for every flat fact row with a comment.
 
-    A ridge regression weighs how often the ``max_words`` commonest words occur in all of the
-    listing's comments. A rating outside 0 to 100 is taken as missing.
+    A ridge regression weighs how often each word, however rare, occurs in all of the listing's
+    comments. A rating outside 0 to 100 is taken as missing.
     """
-    pipeline = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="words", outputCol="counts", vocabSize=max_words),
-            Normalizer(inputCol="counts", outputCol="features"),
-            LinearRegression(solver="normal", regParam=0.01, standardization=False),
-        ]
-    )
+    encoding = [
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=features),
+        Normalizer(inputCol="counts", outputCol="features"),
+    ]
     learner = Learner(
         name="rating model",
-        pipeline=pipeline,
+        pipeline=lambda training: Pipeline(stages=[*encoding, ridge(training, prior_rows=2)]),
         output="predicted_rating",
         prediction=clamp(F.col("prediction"), 0.0, 100.0),
         prior=50.0,

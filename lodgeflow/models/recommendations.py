@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.operators.joins import lookup
-from lodgeflow.operators.overlaps import top_overlaps
 from lodgeflow.operators.ranking import number_rows, top_k_per_group
 from lodgeflow.operators.shaping import stack
 from lodgeflow.operators.windows import GroupWindows, row_count
@@ -21,13 +20,16 @@ from lodgeflow.sources.tables import Tables
 # Added to a listing's number of guests, so that a few of them say little about its neighbours.
 SHRINKAGE = 20
 
+# A guest's listings are hashed into buckets of about this size, and meet only within one.
+BUCKET_LISTINGS = 16
+
 
 def recommend(visits: DataFrame, k: int = 10) -> DataFrame:
     """Each guest's best ``k`` listings among those in ``visits`` that the guest has not reviewed.
 
-    A neighbour scores the share of a known listing's guests who also reviewed it, summed over the
-    guest's listings. A popular listing scores its share of all reviews. ``visits`` holds distinct
-    pairs, is read several times and should be stored.
+    A neighbour scores the share of a known listing's guests who have it in the same bucket, summed
+    over the guest's listings. A popular listing scores its share of all reviews. ``visits`` holds
+    distinct pairs, is read several times and should be stored.
     """
     guest_counts = visits.groupBy("listing_id").agg(F.count("*").alias("guests"))
     popularity = number_rows(guest_counts, [F.desc("guests"), "listing_id"])
@@ -64,10 +66,21 @@ def recommend_and_evaluate(
 
 
 def _neighbours(visits: DataFrame, popularity: DataFrame, k: int) -> DataFrame:
-    links = visits.selectExpr("listing_id AS item", "reviewer_id AS member")
+    """Every review takes part, with a bounded number of partners however active its guest."""
+    buckets = visits.groupBy("reviewer_id").agg(F.ceil(F.count("*") / BUCKET_LISTINGS).alias("n"))
+    together = (
+        lookup(visits, buckets, ["reviewer_id"])
+        .groupBy("reviewer_id", F.pmod(F.xxhash64("reviewer_id", "listing_id"), F.col("n")))
+        .agg(F.collect_list("listing_id").alias("bucket"))
+        .select("bucket", F.explode("bucket").alias("listing_id"))
+        .select("listing_id", F.explode("bucket").alias("other"))
+        .where("listing_id != other")
+        .groupBy("listing_id", "other")
+        .agg(F.count("*").alias("shared"))
+    )
     similar = (
-        top_overlaps(links, k, min_shared=1)
-        .selectExpr("item AS listing_id", "other", "shared")
+        top_k_per_group(together, ["listing_id"], [F.desc("shared"), "other"], k)
+        .drop("row_no")
         .join(popularity, "listing_id")
         .selectExpr("listing_id", "other", f"shared / (guests + {SHRINKAGE}) AS score")
     )

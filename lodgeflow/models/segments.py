@@ -34,7 +34,8 @@ def segment_listings(listings: DataFrame, target: Table, k: int = 5, seed: int =
 
 
 def _cluster(sets: DataFrame, k: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    encoder = CountVectorizer(inputCol="set", outputCol="features").fit(sets)
+    amenities = sets.select(F.explode("set")).distinct().count()
+    encoder = CountVectorizer(inputCol="set", outputCol="features", vocabSize=amenities).fit(sets)
     points = encoder.transform(sets)
     model = KMeans(k=k, seed=seed, tol=0.01, predictionCol="segment_no").fit(points)
     centres = [centre.tolist() for centre in model.clusterCenters()]

@@ -41,7 +41,7 @@ def classify_hosts(listings: DataFrame, target: Table) -> DataFrame:
     )
     learner = Learner(
         name="superhost model",
-        pipeline=pipeline,
+        pipeline=lambda _: pipeline,
         output="probability",
         prediction=vector_to_array(F.col("chances"))[1],
         prior=0.5,

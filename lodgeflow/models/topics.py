@@ -1,7 +1,7 @@
 """The themes that guests write about, discovered from their reviews."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,20 +13,29 @@ from lodgeflow.sources.outputs import Table
 from lodgeflow.sources.scratch import scratch_path
 from lodgeflow.sources.tables import Tables
 
-# Online LDA learns from a stream of small random batches of texts.
-TRAINING_STEPS = 20
-TEXTS_PER_CORE_AND_STEP = 500
+# Every pass of the training reads every review.
+TRAINING_PASSES = 12
 
-_SHARES = "market string, topic_no int, top_words string, review_count long, share double"
+# Words are hashed to this many features. None is left out, though some may share a feature.
+WORD_FEATURES = 1 << 16
+
+# A topic's prior is worth this many words in all, however many features stay unused.
+PRIOR_WORDS = 100
+
+TOP_WORDS = 6
 
 
 def market_topics(
-    reviews: DataFrame, listings: DataFrame, target: Table, k: int = 8, max_words: int = 10_000
+    reviews: DataFrame,
+    listings: DataFrame,
+    target: Table,
+    k: int = 8,
+    word_features: int = WORD_FEATURES,
 ) -> DataFrame:
     """Store and return ``k`` themes, named by their top words, and their ``share`` in each market.
 
-    Every review is read whole as a mix of themes, and a market's shares are the mean mix of its
-    ``review_count`` reviews. Reviews with none of the ``max_words`` commonest words say nothing.
+    Every review with text is read whole as a mix of themes, and a market's shares are the mean mix
+    of its ``review_count`` reviews. A review of nothing but stop words is an even mix.
     """
     texts = (
         reviews.where(filled("comments"))
@@ -35,39 +44,43 @@ def market_topics(
         .select("listing_id", words(F.col("comments")).alias("all_words"))
     )
     remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
-    with cached(remover.transform(texts).drop("all_words")) as worded:
-        encoder = CountVectorizer(inputCol="words", outputCol="features", vocabSize=max_words)
-        encoder = encoder.fit(worded)
-        if encoder.vocabulary:
-            counted = encoder.transform(worded).drop("words")
-            known = F.size(F.unwrap_udt("features")["values"]) > 0
-            with cached(counted.where(known)) as vectors:
-                target.replace(_shares(vectors, encoder.vocabulary, listings, k))
-        else:
-            target.replace(reviews.sparkSession.createDataFrame([], _SHARES))
+    encoder = HashingTF(inputCol="words", outputCol="features", numFeatures=word_features)
+    mix, names = F.array_repeat(F.lit(1 / k), k), [""] * k
+    with cached(encoder.transform(remover.transform(texts)).drop("all_words")) as mixed:
+        worded = mixed.where("size(words) > 0")
+        if not worded.isEmpty():
+            # With all texts in each step and no memory of the step before, this is batch LDA.
+            training = {"maxIter": TRAINING_PASSES, "subsamplingRate": 1.0, "learningDecay": 1e-9}
+            prior = PRIOR_WORDS / word_features
+            model = LDA(k=k, seed=1, topicConcentration=prior, **training).fit(worded)
+            names, mixed = _topic_names(model, encoder, worded), model.transform(mixed)
+            inferred = vector_to_array(F.col("topicDistribution"))
+            mix = F.when(F.size("words") > 0, inferred).otherwise(mix)
+        target.replace(_shares(mixed.select("listing_id", mix.alias("mix")), names, listings))
     return target.read()
 
 
-def _shares(vectors: DataFrame, vocabulary: list[str], listings: DataFrame, k: int) -> DataFrame:
-    per_step = TEXTS_PER_CORE_AND_STEP * vectors.sparkSession.sparkContext.defaultParallelism
-    model = LDA(
-        k=k,
-        seed=1,
-        maxIter=TRAINING_STEPS,
-        learningOffset=2.0,
-        subsamplingRate=min(1.0, per_step / vectors.count()),
-    ).fit(vectors)
-    names = [
-        ", ".join(vocabulary[i] for i in topic.termIndices)
-        for topic in sorted(model.describeTopics(6).collect())
-    ]
+def _topic_names(model: LDAModel, encoder: HashingTF, worded: DataFrame) -> list[str]:
+    """Each topic's heaviest features, each spelled as the commonest word that hashes to it."""
+    heaviest = [topic.termIndices for topic in sorted(model.describeTopics(TOP_WORDS).collect())]
+    counts = worded.select(F.explode("words").alias("word")).groupBy("word").count()
+    spelled = dict(
+        encoder.transform(counts.withColumn("words", F.array("word")))
+        .withColumn("feature", F.unwrap_udt("features")["indices"][0])
+        .where(F.col("feature").isin([feature for topic in heaviest for feature in topic]))
+        .groupBy("feature")
+        .agg(F.max_by("word", F.struct("count", "word")))
+        .collect()
+    )
+    return [", ".join(spelled[f] for f in topic if f in spelled) for topic in heaviest]
+
+
+def _shares(mixes: DataFrame, names: list[str], listings: DataFrame) -> DataFrame:
     # Summing by listing before the join leaves one row of a listing with very many reviews.
-    sums = ["review_count", *(f"topic_{no}" for no in range(k))]
+    sums = ["review_count", *(f"topic_{no}" for no in range(len(names)))]
     by_market = (
-        model.transform(vectors)
-        .select("listing_id", vector_to_array(F.col("topicDistribution")).alias("mix"))
-        .groupBy("listing_id")
-        .agg(F.count("*"), *(F.sum(F.col("mix")[no]) for no in range(k)))
+        mixes.groupBy("listing_id")
+        .agg(F.count("*"), *(F.sum(F.col("mix")[no]) for no in range(len(names))))
         .toDF("listing_id", *sums)
         .join(listing_attributes(listings, "market"), "listing_id")
         .groupBy("market")

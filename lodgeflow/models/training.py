@@ -5,6 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,17 +17,21 @@ log = logging.getLogger(__name__)
 
 HOLD_OUT_ONE_IN = 5
 
+# Words and traits are hashed to this many features. None is left out, though some may share one.
+HASHED_FEATURES = 1 << 18
+
 
 @dataclass(frozen=True)
 class Learner:
     """A supervised model: its pipeline, how to read its answer, and how to evaluate it.
 
-    ``prediction`` turns the pipeline's output into the column ``output``. ``prior`` is the answer
-    when there is nothing to learn from. ``evaluate`` gives named figures for the held-out rows.
+    ``pipeline`` sets the stages up for the training rows, and ``prediction`` turns their output
+    into the column ``output``. ``prior`` is the answer when there is nothing to learn from.
+    ``evaluate`` gives named figures for the held-out rows.
     """
 
     name: str
-    pipeline: Pipeline
+    pipeline: Callable[[DataFrame], Pipeline]
     output: str
     prediction: Column
     prior: float
@@ -57,11 +62,24 @@ class Learner:
         if training.isEmpty():
             log.warning("%s: no labelled rows to learn from; predicting %s", self.name, self.prior)
             return examples.withColumn(self.output, F.lit(self.prior))
-        self.pipeline.fit(training).save(model_path)
+        self.pipeline(training).fit(training).save(model_path)
         scored = PipelineModel.load(model_path).transform(examples)
         return scored.withColumn(self.output, self.prediction)
 
 
+def ridge(training: DataFrame, prior_rows: float) -> LinearRegression:
+    """A ridge regression that is solved by passes over the rows, for any number of features.
+
+    The penalty is worth ``prior_rows`` rows in which a feature has no effect, so a rare feature
+    is trusted as far in a huge table as in a small one. Spark scales it by the label's spread.
+    """
+    rows, spread = training.agg(F.count("*"), F.stddev_pop("label")).first()
+    penalty = prior_rows * spread / rows
+    return LinearRegression(
+        solver="l-bfgs", regParam=penalty, standardization=False, maxIter=60, tol=1e-4
+    )
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """``value`` held between two bounds."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

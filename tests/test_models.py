@@ -165,3 +165,39 @@ def test_topics_recover_planted_themes(spark, target):
 def test_topic_shares_add_up_in_every_market(spark, data_dir):
     shares = topics.query_review_topics(spark, data_dir).toPandas().groupby("market").share
     assert len(shares) > 1 and (shares.size() == 8).all() and np.allclose(shares.sum(), 1)
+
+
+def test_every_review_with_text_counts_towards_the_topics(spark, target):
+    # Made-up reviews: of stop words only, without any word, and of a word used once.
+    comments = ["sunny beach"] * 20 + ["it was the", "!!!", "quokka", "", None]
+    reviews = [(no, "a", text) for no, text in enumerate(comments)]
+    feed = spark.createDataFrame(reviews, "review_id long, listing_id string, comments string")
+    shares = topics.market_topics(feed, spark.sql("SELECT 'a' _id, 'coast' market"), target, k=2)
+    assert {row.review_count for row in shares.collect()} == {23}
+
+
+def test_a_rare_market_among_thousands_moves_the_price(spark, target):
+    constants = [f"'same' AS {name}" for name in ("country", "property_type", "room_type")]
+    listings = spark.range(12_004).selectExpr(
+        "string(id) AS _id",
+        "IF(id < 12000, string(id % 2000), 'village') AS market",
+        "IF(id < 12000, 100 + id % 7, 1000) AS price",
+        "array('Wifi') AS amenities",
+        *constants,
+        *(f"1 AS {name}" for name in prices.SIZES),
+    )
+    predicted = prices.suggest_prices(listings, target).toPandas()
+    in_village = predicted.predicted_price[predicted.price == 1000]
+    assert in_village.min() > 1.5 * predicted.predicted_price[predicted.price < 1000].max()
+
+
+def test_a_rare_word_among_thousands_moves_the_rating(spark, target):
+    word = "translate(string(id % 2000), '0123456789', 'abcdefghij')"
+    facts = spark.range(12_004).selectExpr(
+        "string(id) AS _id",
+        f"array(named_struct('comments', IF(id < 12000, {word}, 'bedbugs'))) AS reviews",
+        "IF(id < 12000, 90 + id % 3, 20) AS review_scores_rating",
+    )
+    predicted = ratings.estimate_ratings(facts, target).toPandas()
+    warned = predicted.predicted_rating[predicted.rating == 20]
+    assert warned.max() < predicted.predicted_rating[predicted.rating > 20].min() - 10
