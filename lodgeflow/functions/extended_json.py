@@ -30,38 +30,67 @@ _ISO_INSTANT = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d++)?)?(Z|[+-]\d\d(
 # Milliseconds since 1970 at the start of year 1 and the end of year 9999.
 _FIRST_MILLI, _LAST_MILLI = -62_135_596_800_000, 253_402_300_799_999
 
-# A number such as 12.0, and the text up to the end of the next one outside strings. Numbers of
-# more than 15 digits are passed over, since a double could not hold them.
-_ZERO_FRACTION = r"\.0++[\s,}\]]"
-_THROUGH_ZERO_FRACTION = (
-    r'\G(?:[^".]++|"(?:[^"\\]++|\\.)*+"|\.(?!0++[^\deE])|(?<=\d{16})\.)*+\.0++'
+# A variant would alter some numbers: it rounds those with an exponent or very many digits to a
+# double, and writes 12.0 back as the integer 12. They are parsed as strings between two of these
+# marks, which Unicode reserves for a program's own use, and get their spelling back on the way out.
+NUMBER_MARK = "\ufdd0\ufdef\ufdd1"
+
+_MAY_NEED_MARKS = r"\d(?:(?:[eE][+-]?\d++|\.0++)[\s,}\]]|[\d.]{36})"
+_FRAGILE_NUMBER = (
+    r"(?=[\d.-]*+[eE]|[\d-]*+\.0++(?!\d)|[\d.-]{38})"
+    r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}\]])"
 )
+_THROUGH_FRAGILE_NUMBER = (
+    rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!{_FRAGILE_NUMBER})[\d.eE+-]++)*+)({_FRAGILE_NUMBER})'
+)
+
+# Up to this size, a well-formed document always fits in a variant.
+SAFE_DOCUMENT_BYTES = 16 << 20
+
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def parse_exactly(text: str) -> Column:
     """The one JSON value in column ``text`` as a variant; null if it holds anything else.
 
     Spark's parser stops after the first value and ignores what follows. Parsing
-    ``[text, hash of text]`` instead, and looking for the hash in second place, catches that.
+    ``[text, hash of text]`` instead, and looking for the hash in second place, catches that. A
+    well-formed object that is too large for a variant fails the job.
     """
     seal = f"xxhash64({text})"
-    sealed = f"try_parse_json(concat('[', {_keep_fractions(text)}, ',', {seal}, ']'))"
+    sealed = f"try_parse_json(concat('[', {_mark_numbers(text)}, ',', {seal}, ']'))"
     intact = f"try_variant_get(pair, '$[1]', 'bigint') = {seal}"
+    failed = _null_unless_too_large(f"concat('[', {text}, ']')")
     return F.expr(
-        f"transform(array({sealed}), pair -> IF({intact}, variant_get(pair, '$[0]'), NULL))[0]"
+        f"transform(array({sealed}), pair -> IF({intact}, variant_get(pair, '$[0]'), {failed}))[0]"
     )
 
 
+def parse_documents(text: str) -> Column:
+    """The objects of the one JSON array in column ``text``; null if it holds anything else.
+
+    Each element becomes a variant of its own, so the size limit of a variant applies to a document
+    and not to the array. A document beyond it fails the job.
+    """
+    parsed = _sealed_array(_mark_numbers(text), text, "variant")
+    intact = (
+        f"try_variant_get(get(get(pair, 1), 0), '$.seal', 'bigint') <=> xxhash64({text})"
+        f" AND forall(pair[0], item -> {_is_object('item')})"
+    )
+    failed = f"IF(pair IS NULL, {_null_unless_too_large(text)}, NULL)"
+    return F.expr(f"transform(array({parsed}), pair -> IF({intact}, pair[0], {failed}))[0]")
+
+
+def parse_trusted(text: str) -> Column:
+    """JSON text that this library wrote, as a variant; damage fails the job."""
+    return F.expr(f"parse_json({_mark_numbers(text)})")
+
+
 def is_object(value: str) -> Column:
     """Whether the variant is a JSON object."""
     return F.expr(_is_object(value))
 
 
-def is_array_of_objects(value: str) -> Column:
-    """Whether the variant is a JSON array that holds objects only; never null."""
-    return F.expr(f"forall({_elements(value)}, item -> {_is_object('item')}) IS TRUE")
-
-
 def members(value: str, *path: str) -> Column:
     """The object at ``path`` as a map of variants; null if there is no object."""
     return F.expr(f"try_cast({_at(value, *path)} AS map<string,variant>)")
@@ -76,9 +105,8 @@ def document_key(document: str) -> Column:
     """``_id`` as text: a non-empty string, a whole number, or either in a wrapper; else null."""
     forms = [_at(document, "_id", wrapper) for wrapper in _KEY_WRAPPERS] + [_at(document, "_id")]
     key = f"coalesce({', '.join(forms)})"
-    return F.expr(
-        f"IF({_is_kind(key, 'STRING')}, nullif({_text(key)}, ''), {_whole_number(_text(key))})"
-    )
+    is_text = f"{_is_kind(key, 'STRING')} AND NOT startswith({_text(key)}, '{NUMBER_MARK}')"
+    return F.expr(f"IF({is_text}, nullif({_text(key)}, ''), {_whole_number(_first_text([key]))})")
 
 
 def present_members(document: str, names: Iterable[str]) -> list[Column]:
@@ -113,8 +141,9 @@ def encode(schema: T.StructType) -> Column:
 
 
 def to_document(fields: Column) -> Column:
-    """A struct as JSON text, without its SQL nulls."""
-    return F.to_json(fields, {"ignoreNullFields": "true"})
+    """A struct or a variant as JSON text, without SQL nulls and with every number's own digits."""
+    text = F.to_json(fields, {"ignoreNullFields": "true"})
+    return F.replace(F.replace(text, F.lit(f'"{NUMBER_MARK}')), F.lit(f'{NUMBER_MARK}"'))
 
 
 def _decode(value: str, kind: T.DataType, path: str, strict: bool) -> str:
@@ -132,13 +161,13 @@ def _decode(value: str, kind: T.DataType, path: str, strict: bool) -> str:
     if not strict:
         return typed
     message = sql_literal(f"unreadable value at {path}: ")
-    failure = f"raise_error(concat({message}, to_json({value})))"
+    failure = f"raise_error(concat({message}, {_unmarked(f'to_json({value})')}))"
     return f"IF({value} IS NULL OR is_variant_null({value}), NULL, coalesce({typed}, {failure}))"
 
 
 def _decode_scalar(value: str, kind: T.DataType) -> str:
     if isinstance(kind, T.StringType):
-        return _text(value)
+        return _unmarked(_text(value))
     if isinstance(kind, T.BooleanType):
         return f"IF({_is_kind(value, 'BOOLEAN')}, try_cast({value} AS boolean), NULL)"
     if isinstance(kind, T.IntegralType):
@@ -146,27 +175,32 @@ def _decode_scalar(value: str, kind: T.DataType) -> str:
         digits = f"IF({_is_kind(value, 'BIGINT')}, {_text(value)}, {wrapped})"
         return f"try_cast({digits} AS {kind.simpleString()})"
     if isinstance(kind, T.TimestampNTZType):
-        return _decode_date(value)
+        return _after_epoch(_date_micros(value))
+    if isinstance(kind, T.TimestampType):
+        return f"timestamp_micros({_date_micros(value)})"
     number = _first_text([*(_at(value, name) for name in _AMOUNT_WRAPPERS), value])
     if kind == AMOUNT:
         return amount_sql(number)
     if isinstance(kind, T.FractionalType):
         return f"try_cast({number} AS {kind.simpleString()})"
+    if isinstance(kind, T.DateType):
+        return f"try_cast({_text(value)} AS date)"
+    if isinstance(kind, T.BinaryType):
+        return f"try_to_binary({_text(value)}, 'base64')"
     raise TypeError(f"cannot read Extended JSON as {kind.simpleString()}")
 
 
-def _decode_date(value: str) -> str:
+def _date_micros(value: str) -> str:
     """Digits are always milliseconds: a cast would take ``2019`` for a year."""
     date = _at(value, "$date")
     digits = _whole_number(_first_text([_at(date, "$numberLong"), date]))
     millis = f"try_cast({digits} AS bigint)"
     with_seconds = rf"regexp_replace({_text(date)}, r'^.{{16}}(?!:)', '$0:00')"
-    micros = f"""CASE
+    return f"""CASE
         WHEN {_text(date)} RLIKE r'{_ISO_INSTANT}'
             THEN unix_micros(try_cast({with_seconds} AS timestamp_ltz))
         WHEN {millis} >= {_FIRST_MILLI} AND {millis} <= {_LAST_MILLI} THEN {millis} * 1000
     END"""
-    return _after_epoch(micros)
 
 
 def _encode(value: str, kind: T.DataType) -> str:
@@ -192,10 +226,30 @@ def _iso_instant(time: str) -> str:
     return f"concat({seconds}, '.', rpad(split_part({text}, '.', 2), 3, '0'), 'Z')"
 
 
-def _keep_fractions(text: str) -> str:
-    """Spell 12.0 as 12.0e0; a variant would write it back as 12, turning it into an integer."""
-    respelled = f"regexp_replace({text}, r'{_THROUGH_ZERO_FRACTION}', '$0e0')"
-    return f"IF({text} RLIKE r'{_ZERO_FRACTION}', {respelled}, {text})"
+def _mark_numbers(text: str) -> str:
+    replacement = f'$1"{NUMBER_MARK}$2{NUMBER_MARK}"'
+    marked = f"regexp_replace({text}, r'{_THROUGH_FRAGILE_NUMBER}', '{replacement}')"
+    return f"IF({text} RLIKE r'{_MAY_NEED_MARKS}', {marked}, {text})"
+
+
+def _unmarked(text: str) -> str:
+    for mark in (f'"{NUMBER_MARK}', f'{NUMBER_MARK}"', NUMBER_MARK):
+        text = f"replace({text}, '{mark}')"
+    return text
+
+
+def _sealed_array(text: str, source: str, element_type: str) -> str:
+    sealed = f"""concat('[', {text}, ',[{{"seal":', xxhash64({source}), '}}]]')"""
+    return f"from_json({sealed}, 'array<array<{element_type}>>', {_STRICT_JSON})"
+
+
+def _null_unless_too_large(array: str) -> str:
+    """For an array that gave no variants: null if it is malformed, and else an error."""
+    skimmed = _sealed_array(array, array, "struct<seal: bigint>")
+    return f"""IF(
+        octet_length({array}) > {SAFE_DOCUMENT_BYTES}
+            AND get(get({skimmed}, 1), 0).seal = xxhash64({array}),
+        raise_error('a well-formed document is too large to read, or repeats a name'), NULL)"""
 
 
 def _after_epoch(micros: str) -> str:
@@ -212,7 +266,7 @@ def _text(value: str) -> str:
 
 
 def _first_text(values: Iterable[str]) -> str:
-    return f"coalesce({', '.join(map(_text, values))})"
+    return f"replace(coalesce({', '.join(map(_text, values))}), '{NUMBER_MARK}')"
 
 
 def _whole_number(text: str) -> str:

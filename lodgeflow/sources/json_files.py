@@ -2,15 +2,18 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lodgeflow.functions import extended_json
 from lodgeflow.operators.shaping import once
 
+ARRAY_FILE_BYTES = 16 << 20
+
+# Files are cut from runs of at most this many consecutive documents.
+_RUN_DOCUMENTS = 1 << 17
+
 
 def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Add ``document`` and ``_id`` to rows with a line of JSON in ``doc``.
@@ -42,27 +45,37 @@ def array_elements(files: DataFrame, strict: bool = False) -> DataFrame:
     document without a key.
     """
     carried = [name for name in files.columns if name != "body"]
-    documents = F.when(extended_json.is_array_of_objects("file"), extended_json.elements("file"))
+    documents = extended_json.parse_documents("body")
     if strict:
         message = F.format_string("file %d is not one JSON array of objects", "file_id")
-        documents = documents.otherwise(F.raise_error(message))
+        documents = F.coalesce(documents, F.raise_error(message))
     return (
-        files.withColumn("file", once(extended_json.parse_exactly("body")))
-        .withColumn("documents", documents)
-        .selectExpr(*carried, "documents", "IF(documents IS NULL, body, NULL) AS damaged")
+        files.withColumn("documents", once(documents))
+        .selectExpr(*carried, "documents", "IF(documents IS NULL, nvl(body, ''), NULL) AS damaged")
         .selectExpr(*carried, "damaged", "posexplode_outer(documents) AS (place, document)")
         .withColumn("_id", extended_json.document_key("document"))
+        .withColumn("text", extended_json.to_document(F.col("document")))
         .selectExpr(
             *carried,
             "coalesce(place + 1, 0) AS element_no",
             "document",
             "_id",
             "damaged IS NOT NULL AS malformed",
-            "IF(_id IS NULL, coalesce(damaged, to_json(document)), NULL) AS unusable_text",
+            "IF(_id IS NULL, coalesce(damaged, text), NULL) AS unusable_text",
         )
     )
 
 
+def line_elements(lines: DataFrame) -> DataFrame:
+    """Numbered lines of JSON in ``doc``, in the shape of :func:`array_elements`.
+
+    Lines stand alone, so a damaged one is a document without a key and does not spoil its file.
+    """
+    unusable = F.when(F.isnull("_id"), F.col("doc"))
+    faults = {"malformed": F.lit(False), "unusable_text": unusable}
+    return parse_lines(lines).withColumns(faults).drop("doc")
+
+
 def typed(
     documents: DataFrame, schema: StructType, *carried: str, strict: bool = False
 ) -> DataFrame:
@@ -73,7 +86,7 @@ def typed(
 
 def reopen(stored: DataFrame) -> DataFrame:
     """Add ``document`` and ``_id`` to JSON text that this library wrote; damage is an error."""
-    parsed = stored.withColumn("document", once(F.parse_json("doc")))
+    parsed = stored.withColumn("document", once(extended_json.parse_trusted("doc")))
     return parsed.withColumn("_id", F.variant_get("document", "$._id", "string"))
 
 
@@ -87,29 +100,24 @@ def read_json_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return reopen(spark.read.text(list(paths)).toDF("doc"))
 
 
-def write_json_arrays(documents: DataFrame, path: str) -> None:
+def write_json_arrays(documents: DataFrame, path: str, file_bytes: int = ARRAY_FILE_BYTES) -> None:
     """Write the JSON text in ``doc`` as files that each hold one array, a document on each line.
 
-    Each task puts brackets around its own rows as they pass, so nothing is shuffled and no file
-    is ever held in memory.
+    Most tools read an array whole, so a file exceeds ``file_bytes`` by at most one document.
     """
-
-    def bracket(batches):
-        def lines(texts):
-            return pa.record_batch([texts], ["line"])
-
-        yield lines(pa.array(["["]))
-        started = False
-        for batch in batches:
-            texts = batch.column(0).cast(pa.string())
-            if len(texts) and not started:
-                yield lines(texts[:1])
-                texts, started = texts[1:], True
-            yield lines(pc.binary_join_element_wise(",", texts, ""))
-        yield lines(pa.array(["]"]))
-
-    framed = documents.select("doc").mapInArrow(bracket, "line string")
-    framed.write.option("maxRecordsPerFile", 0).text(path)
+    size = F.octet_length("doc") + len(",\n")
+    bytes_before = F.sum(size).over(Window.partitionBy("run").orderBy("place")) - size
+    arrays = (
+        documents.select("doc", F.monotonically_increasing_id().alias("place"))
+        .withColumn("run", F.expr(f"place DIV {_RUN_DOCUMENTS}"))
+        .withColumn("file", F.floor(bytes_before / file_bytes))
+        .groupBy("run", "file")
+        .agg(F.collect_list("doc").alias("docs"))
+        .select(F.concat(F.lit("[\n"), F.array_join("docs", "\n,"), F.lit("\n]")))
+    )
+    # Spark's first task writes a file even without rows, and that must be an array too.
+    first = documents.sparkSession.range(0, 1, 1, 1).select(F.lit("[\n]"))
+    first.union(arrays).write.option("maxRecordsPerFile", 1).text(path)
 
 
 def read_json_arrays(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from lodgeflow.functions import extended_json
 from lodgeflow.functions.amounts import amount_sql, rounded_ratio
 from lodgeflow.schema import FACTS, pick
+from lodgeflow.session import setting
 from lodgeflow.sources.json_files import parse_lines, reopen, typed
 from tests import plain_reading as plain
-from tests.support import assert_same_rows, setting
+from tests.support import assert_same_rows
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
@@ -106,5 +107,6 @@ def test_parsing_keeps_values_and_kinds_of_number(spark, values):
     def read(text):
         return json.loads(text, parse_float=lambda digits: ("fraction", float(digits)))
 
-    for before, after in parse_lines(lines).select("doc", F.to_json("document")).collect():
+    written = extended_json.to_document(F.col("document"))
+    for before, after in parse_lines(lines).select("doc", written).collect():
         assert read(after) == read(before)
