@@ -7,16 +7,17 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Applied unless the cluster or the caller has chosen a value.
-RUNTIME_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Streaming state has an entry for every listing or review, more than a heap should hold.
+# Streaming state has an entry for every listing or review, more than a heap should hold.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Applied unless the cluster or the caller has chosen a value.
+RUNTIME_DEFAULTS = {"spark.sql.session.timeZone": "UTC", **STATE_ON_DISK}
+
 # For one machine: no web page, and none of the fixed costs that only pay off on a shared cluster.
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",

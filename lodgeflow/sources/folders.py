@@ -1,6 +1,8 @@
 """The few file-system calls that Spark has no DataFrame API for, on any Hadoop file system."""
 
+import os
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -22,27 +24,54 @@ class Folder:
         """The sorted names in the folder that match a regular expression."""
         if not self._fs.exists(self._path):
             return []
-        # Printed on the Java side: one call, however long the listing.
-        hadoop = self._jvm.org.apache.hadoop
-        paths = hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
-        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-        return sorted(re.findall(rf"/({pattern})[,}}]", listing))
+        return self._matches(self._fs.listStatus(self._path), pattern)
+
+    def find(self, glob: str, pattern: str) -> list[str]:
+        """The sorted ends that match a regular expression, of the paths below that match a glob."""
+        return self._matches(self._fs.globStatus(self._child(glob)), pattern)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file in the folder; fails if it is already there."""
-        self._fs.create(self._path.suffix(f"/{name}"), False).close()
+    def read(self, name: str) -> bytes:
+        """The content of a small file in the folder."""
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(self._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
+        finally:
+            stream.close()
 
-    def write(self, name: str, content: bytes) -> None:
-        """Create a small file in the folder; fails if it is already there."""
-        stream = self._fs.create(self._path.suffix(f"/{name}"), False)
+    def write(self, name: str, content: bytes, overwrite: bool = False) -> None:
+        """Create a small file in the folder."""
+        stream = self._fs.create(self._child(name), overwrite)
         try:
             stream.write(content)
         finally:
             stream.close()
 
+    def publish(self, name: str, content: bytes) -> None:
+        """Make a small file appear whole. Of several writers, all but one get FileExistsError."""
+        draft = f".{name}-{uuid.uuid4().hex}"
+        self.write(draft, content)
+        try:
+            if self._fs.getUri().getScheme() == "file":
+                # A local rename would replace the other writer's file; a link does not.
+                folder = self._fs.makeQualified(self._path).toUri().getPath()
+                os.link(f"{folder}/{draft}", f"{folder}/{name}")
+            elif not self._fs.rename(self._child(draft), self._child(name)):
+                raise FileExistsError(f"{self.uri}/{name}")
+        finally:
+            self._fs.delete(self._child(draft), False)
+
     def create_for_this_run(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self._fs.exists(self._path):
             raise FileExistsError(self.uri)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def _child(self, name: str):
+        return self._path.suffix(f"/{name}")
+
+    def _matches(self, statuses, pattern: str) -> list[str]:
+        # Printed on the Java side: one call, however long the listing.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(re.findall(rf"/({pattern})[,}}]", listing))

@@ -21,7 +21,7 @@ class MaintainedMean:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table = KeyedTable(spark, path, ["listing_id"])
+        self.table = KeyedTable(spark, path, ["listing_id"], restates=["report"])
 
     def apply(self, readings: DataFrame, groups: DataFrame, version: int | None = None) -> None:
         """Take in readings. Any that is not newer than the stored one changes nothing.
@@ -31,7 +31,7 @@ class MaintainedMean:
         listings that count at all.
         """
         newest = last_per_key(readings, ["listing_id"], ["recency"]).join(groups, "listing_id")
-        with cached(self._changes(newest)) as changes:
+        with cached(newest), cached(self._changes(newest)) as changes:
             parts = [self._signed(changes, 1), self._signed(changes.select("old.*"), -1)]
             if self.table.version():
                 parts.append(self._stored().drop("mean"))
@@ -50,7 +50,7 @@ class MaintainedMean:
         return large.select(*self.keys, "listing_count", F.col("mean").alias(name))
 
     def _stored(self) -> DataFrame:
-        return self.table.read_beside("report", last_only=True)
+        return self.table.read_beside("report")
 
     def _changes(self, newest: DataFrame) -> DataFrame:
         stored = self.table.matching(newest).select("listing_id", F.struct("*").alias("old"))

@@ -1,24 +1,24 @@
 """Outputs that change all at once or not at all.
 
 Spark's ``overwrite`` deletes the old files before it writes the new ones, and ``append`` doubles
-rows when a job is retried. Here every write goes to a new folder, and an empty marker file makes
-it visible afterwards::
+rows when a job is retried. Here every write goes to a new folder, and a marker makes it visible::
 
-    target/_commits/0000000002-replace-5f1c09aa    the marker
-    target/0000000002-replace-5f1c09aa/            ordinary Parquet, CSV or JSON files
+    target/0000000002-5f1c09aa/    ordinary Parquet, CSV or JSON files
+    target/_commits/0000000002     the marker: the folders that make up this version
+    target/_manifest.txt           for exports, the current data files, one on each line
 
-Readers see the last ``replace`` and the appends that follow it. Nothing under a target is ever
-deleted; :meth:`Output.superseded` lists what a retention job may remove. An output has one writer
-at a time.
+A marker is named by its version alone, so of two writers only one can publish it. Nothing under a
+target is ever deleted; :meth:`Output.superseded` lists what a retention job may remove.
 """
 
+import json
 import logging
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,14 +29,15 @@ from lodgeflow.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
-# How many commits may pile up in a table that every batch of a stream reads.
-MAX_COMMITS = 32
+MANIFEST = "_manifest.txt"
 
-_COMMIT_NAME = r"\d{10}-(?:append|replace)-\w{8}"
+# So many commits of one size are folded into one, in a table that every batch of a stream reads.
+FOLD_EVERY = 8
 
+# A clustered table sorts its rows by a hash of the key with this many values.
+SLOTS = 1 << 16
 
-def _number(commit: str) -> int:
-    return int(commit.split("-")[0])
+_COMMIT_NAME = r"\d{10}-\w{8}"
 
 
 class Output:
@@ -46,25 +47,37 @@ class Output:
         self.spark = spark
         self.path = path.rstrip("/")
         self._markers = Folder(spark, f"{self.path}/_commits")
+        self._last_read = (0, {})
 
     def version(self) -> int:
         """The number of the last commit; 0 before the first."""
-        names = self._commits()
-        return _number(names[-1]) if names else 0
+        return max(map(int, self._markers.names(r"\d{10}")), default=0)
+
+    def commits(self) -> list[str]:
+        """The folders that together hold the current contents, oldest first."""
+        return [f"{self.path}/{name}" for name in self._live(self.version())]
 
     def folders(self, dataset: str) -> list[str]:
         """The folders that together hold the current contents of ``dataset``, oldest first."""
-        live = self._live()
-        if not live:
+        if not (commits := self.commits()):
             raise EmptyCollection(f"nothing has been written to {self.path}")
-        return [f"{self.path}/{name}/{dataset}" for name in live]
+        return [f"{commit}/{dataset}" for commit in commits]
 
     def superseded(self) -> list[str]:
         """The folders that no new reader will see: replaced commits, and attempts that failed."""
-        live = self._live()
-        stale = set(Folder(self.spark, self.path).names(_COMMIT_NAME)) - set(live)
-        settled = _number(live[-1]) if live else 0
-        return [f"{self.path}/{name}" for name in sorted(stale) if _number(name) <= settled]
+        version = self.version()
+        stale = set(Folder(self.spark, self.path).names(_COMMIT_NAME)) - set(self._live(version))
+        return [f"{self.path}/{name}" for name in sorted(stale) if int(name[:10]) <= version]
+
+    def write_manifest(self) -> None:
+        """List the current data files under a fixed name, for tools that do not read markers."""
+        top = Folder(self.spark, self.path)
+        files = [
+            f"{file}\n"
+            for name in self._live(self.version())
+            for file in top.find(f"{name}/{{*,*/*}}/part-*", rf"{name}/[^,}}]+")
+        ]
+        top.write(MANIFEST, "".join(files).encode(), overwrite=True)
 
     def feeds(self, rows: DataFrame) -> bool:
         """Whether ``rows`` is computed from files inside this output."""
@@ -73,94 +86,170 @@ class Output:
         return any(f.netloc == own.netloc and f.path.startswith(f"{own.path}/") for f in sources)
 
     @contextmanager
-    def commit(self, append: bool = False, version: int | None = None) -> Iterator[str]:
-        """Yield a new folder to write to, and publish it if the block ends without an error."""
+    def commit(
+        self, append: bool = False, version: int | None = None, absorbed: Sequence[str] = ()
+    ) -> Iterator[str]:
+        """Yield a new folder to write to, and publish it if the block ends without an error.
+
+        An append keeps the earlier commits, except those whose contents it has ``absorbed``.
+        """
         seen = self.version()
         number = seen + 1 if version is None else version
-        name = f"{number:010d}-{'append' if append else 'replace'}-{uuid.uuid4().hex[:8]}"
+        name = f"{number:010d}-{uuid.uuid4().hex[:8]}"
+        live = self._live(seen) if append else {}
+        live[name] = 1 + sum(live.pop(old) for old in absorbed)
         yield f"{self.path}/{name}"
+        refusal = ConcurrentWrite(f"{self.path} has moved on; version {number} is not published")
         if number <= seen or self.version() != seen:
-            raise ConcurrentWrite(f"{self.path} has moved on; version {number} is not published")
-        self._markers.touch(name)
+            raise refusal
+        try:
+            self._markers.publish(f"{number:010d}", json.dumps(live).encode())
+        except FileExistsError:
+            raise refusal from None
+        self._last_read = (number, live)
         log.info("published %s/%s", self.path, name)
 
-    def _commits(self) -> list[str]:
-        return self._markers.names(_COMMIT_NAME)
-
-    def _live(self) -> list[str]:
-        names = self._commits()
-        return names[max((i for i, name in enumerate(names) if "-replace-" in name), default=0) :]
+    def _live(self, version: int) -> dict[str, int]:
+        """The commits of a version, oldest first, with the number of writes that each holds."""
+        known = self._last_read
+        if known[0] != version:
+            known = self._last_read = (version, json.loads(self._markers.read(f"{version:010d}")))
+        return dict(known[1])
 
 
 class Table(Output):
     """An output of Parquet datasets: the table's rows, and any that must change with them.
 
-    With ``max_commits``, an append that finds that many piled up folds their rows into one commit,
-    so that reads stay cheap. What was written beside those rows is not carried over.
+    With ``fold_every``, that many commits of one size are folded into one, like the digits of a
+    counter. Reads then meet logarithmically many folders, and a row is rewritten as seldom. The
+    datasets beside the rows are folded too, except those that every commit ``restates`` in full.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_commits: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        fold_every: int | None = None,
+        restates: Sequence[str] = (),
+    ):
         super().__init__(spark, path)
-        self.max_commits = max_commits
+        if fold_every is not None and fold_every < 2:
+            raise ValueError("a fold takes at least two commits")
+        self.fold_every = fold_every
+        self.restates = restates
         self._schemas: dict[str, StructType] = {}
 
     def read(self) -> DataFrame:
         """The table's current rows. Later commits do not change the DataFrame returned."""
         return self.read_beside("rows")
 
-    def read_beside(self, dataset: str, last_only: bool = False) -> DataFrame:
-        """A dataset written beside the rows: from all current commits, or from the last alone."""
+    def read_beside(self, dataset: str) -> DataFrame:
+        """The current contents of a dataset written beside the rows."""
         folders = self.folders(dataset)
-        reader = self.spark.read
-        if dataset in self._schemas:
-            reader = reader.schema(self._schemas[dataset])
-        return reader.parquet(*(folders[-1:] if last_only else folders))
+        return self._scan(dataset, folders[-1:] if dataset in self.restates else folders)
 
     def replace(self, rows: DataFrame, **beside: DataFrame) -> None:
         """Make ``rows`` the table's whole contents."""
-        self._write({"rows": rows, **beside}, append=False, version=None)
+        with self.commit() as folder:
+            self._write({"rows": self._arrange(rows), **beside}, folder)
 
     def append(self, rows: DataFrame, version: int | None = None, **beside: DataFrame) -> None:
         """Add ``rows`` to the table."""
-        fold = self.max_commits is not None and len(self._live()) >= self.max_commits
-        if fold:
-            rows = self._fold(self.read_beside("rows").unionByName(rows))
-        self._write({"rows": rows, **beside}, append=not fold, version=version)
+        datasets, absorbed = {"rows": self._arrange(rows), **beside}, self._due_for_folding()
+        with self.commit(True, version, absorbed) as folder:
+            self._write(self._folded(datasets, absorbed) if absorbed else datasets, folder)
 
-    def _fold(self, rows: DataFrame) -> DataFrame:
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        """New rows as they are stored."""
         return rows
 
-    def _write(self, datasets: Mapping[str, DataFrame], append: bool, version: int | None) -> None:
-        with self.commit(append, version) as folder:
-            for dataset, rows in datasets.items():
-                rows.write.parquet(f"{folder}/{dataset}")
+    def _merge(self, stored: DataFrame) -> DataFrame:
+        """The stored rows of several commits as those of one."""
+        return stored.hint("rebalance")
+
+    def _due_for_folding(self) -> list[str]:
+        if not self.fold_every:
+            return []
+        live, due, size = self._live(self.version()), [], 1
+        while len(peers := [name for name in live if live[name] == size]) >= self.fold_every - 1:
+            due, size = due + peers, size * (len(peers) + 1)
+        return due
+
+    def _folded(self, new: Mapping[str, DataFrame], commits: list[str]) -> dict[str, DataFrame]:
+        datasets = dict(new)
+        for commit in commits:
+            for name in Folder(self.spark, f"{self.path}/{commit}").names(r"\w+"):
+                if name not in self.restates:
+                    old = self._scan(name, [f"{self.path}/{commit}/{name}"])
+                    datasets[name] = datasets[name].unionByName(old) if name in datasets else old
+        return {**datasets, "rows": self._merge(datasets["rows"])}
+
+    def _scan(self, dataset: str, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read
+        if dataset in self._schemas:
+            reader = reader.schema(self._schemas[dataset])
+        return reader.parquet(*folders)
+
+    def _write(self, datasets: Mapping[str, DataFrame], folder: str) -> None:
+        for dataset, rows in datasets.items():
+            rows.write.parquet(f"{folder}/{dataset}")
         self._schemas.update({dataset: rows.schema for dataset, rows in datasets.items()})
 
 
-class KeyedTable(Table):
-    """A table with one row for each key. An upsert appends only its rows; a key's newest counts."""
+class ClusteredTable(Table):
+    """A growing table in which the rows of some keys are found without reading the others.
+
+    Files are sorted by a hash of the key, its slot. A lookup names the slots that it wants, and
+    Parquet's statistics skip every row group and page that has none of them.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], max_commits: int = MAX_COMMITS
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        fold_every: int = FOLD_EVERY,
+        restates: Sequence[str] = (),
     ):
-        super().__init__(spark, path, max_commits)
+        super().__init__(spark, path, fold_every, restates)
         self.keys = list(keys)
 
     def read(self) -> DataFrame:
-        return self._fold(super().read()).drop("_version")
+        return self._current(super().read()).drop("_slot", "_version")
 
     def matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose key is in ``wanted``, which has the table's columns."""
         if not self.version():
             return wanted.limit(0)
+        slots = wanted.agg(F.array_join(F.collect_set(self._slot()).cast("array<string>"), ","))
+        nearby = super().read().where(f"_slot IN ({slots.first()[0] or 'NULL'})")
         keys = wanted.select(*self.keys).distinct()
-        stored = null_safe_join(super().read(), keys, self.keys, "left_semi")
-        return self._fold(stored).drop("_version")
+        stored = null_safe_join(nearby, keys, self.keys, "left_semi")
+        return self._current(stored).drop("_slot", "_version")
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that still count."""
+        return stored
+
+    def _slot(self) -> Column:
+        return F.pmod(F.hash(*self.keys), SLOTS)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_slot", self._slot()).sortWithinPartitions("_slot")
+
+    def _merge(self, stored: DataFrame) -> DataFrame:
+        # The second column lets a very common key spread over several files.
+        ranged = self._current(stored).repartitionByRange("_slot", F.hash(*stored.columns))
+        return ranged.sortWithinPartitions("_slot").select(*stored.columns)
+
+
+class KeyedTable(ClusteredTable):
+    """A table with one row for each key. An upsert appends only its rows; a key's newest counts."""
 
     def upsert(self, rows: DataFrame, version: int | None = None, **beside: DataFrame) -> None:
         """Insert ``rows``, one for each key, or put them in the place of the stored ones."""
         version = self.version() + 1 if version is None else version
         self.append(rows.withColumn("_version", F.lit(version).cast("long")), version, **beside)
 
-    def _fold(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, self.keys, ["_version"])
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return last_per_key(stored, self.keys, ["_version"])

@@ -5,29 +5,29 @@ from pyspark.sql import functions as F
 
 from lodgeflow.functions.text import filled
 from lodgeflow.functions.times import more_than_days_after
-from lodgeflow.operators.joins import lookup
 from lodgeflow.operators.shaping import cached
 from lodgeflow.operators.windows import GroupWindows, greatest
 from lodgeflow.plans.feeds import listing_attributes
-from lodgeflow.sources.outputs import MAX_COMMITS, KeyedTable, Table
+from lodgeflow.session import STATE_ON_DISK
+from lodgeflow.sources.outputs import ClusteredTable, KeyedTable, Table
 from lodgeflow.sources.scratch import scratch_path
 from lodgeflow.sources.tables import Tables
 from lodgeflow.streaming.running import StreamJob, backfill
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """For update mode: each distinct row once, in the batch that first brings it.
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """For update mode: one row of each key, in the batch that first brings it.
 
     Streaming ``dropDuplicates`` shuffles every copy of a row to one task, while an aggregate
-    merges copies before the shuffle. A row is new if all its sightings bear one batch's time.
-    The state keeps an entry for each distinct row, since a copy may come at any distance.
+    merges copies before the shuffle. A key is new if all its sightings bear one batch's time.
+    The state keeps an entry for each key, since a copy may come at any distance.
     """
     return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-        .where("_is_new")
-        .drop("_is_new")
+        stream.select(key, F.struct("*").alias("row"), F.current_timestamp().alias("batch_time"))
+        .groupBy(key)
+        .agg(F.first("row").alias("row"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .select("row.*")
     )
 
 
@@ -39,6 +39,7 @@ class DailyReviews(StreamJob):
     """
 
     output_mode = "update"
+    defaults = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, target: str, listings: DataFrame, late_days: int = 7):
         self.late = Table(spark, f"{target}/late")
@@ -49,14 +50,13 @@ class DailyReviews(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_late = more_than_days_after("received_at", "review_date", self.late_days)
-        return first_arrivals(
-            stream.where("review_date IS NOT NULL").select(
-                "review_id",
-                "listing_id",
-                F.col("review_date").cast("date").alias("review_day"),
-                F.when(is_late, F.struct(*stream.columns)).alias("late"),
-            )
+        dated = stream.where("review_date IS NOT NULL").select(
+            "review_id",
+            "listing_id",
+            F.col("review_date").cast("date").alias("review_day"),
+            F.when(is_late, F.struct(*stream.columns)).alias("late"),
         )
+        return first_arrivals(dated, "review_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
         with cached(batch):
@@ -91,7 +91,7 @@ class GuestTrips(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, target: str, gap_days: int = 7, late_days: int = 30):
-        self.reviews = Table(spark, f"{target}/reviews", MAX_COMMITS)
+        self.reviews = ClusteredTable(spark, f"{target}/reviews", ["reviewer_id"])
         self.trips = KeyedTable(spark, f"{target}/trips", ["reviewer_id"])
         self.gap_days = gap_days
         self.late_days = late_days
@@ -105,13 +105,10 @@ class GuestTrips(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         if self.reviews.version() < version:
             self.reviews.append(batch, version)
-        stored = self.reviews.read()
-        windows = GroupWindows(stored, ["reviewer_id"], ["review_date", "review_id"])
-        guests = batch.select("reviewer_id").distinct()
-        history = lookup(stored, guests, ["reviewer_id"], "left_semi", windows.hot).distinct()
         # Trips lie more than a gap apart, so the calendar bounds the length of a guest's list.
         trip = F.struct("trip_start", "trip_end", "review_count", "listing_count")
-        with cached(history):
+        with cached(self.reviews.matching(batch).distinct()) as history:
+            windows = GroupWindows(history, ["reviewer_id"], ["review_date", "review_id"])
             trips = self._trips(history, windows).groupBy("reviewer_id")
             self.trips.upsert(trips.agg(F.collect_list(trip).alias("trips")), version)
 

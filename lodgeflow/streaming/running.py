@@ -1,6 +1,8 @@
 """What all streaming jobs share: how they start, resume, and catch up on a stored feed."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lodgeflow.operators.ranking import even_ranges
+from lodgeflow.session import setting
 from lodgeflow.sources.outputs import Output
 from lodgeflow.sources.scratch import scratch_path
 
@@ -21,6 +24,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # Session settings that the stream starts with, unless the session has its own.
+    defaults: Mapping[str, str] = {}
+
     def __init__(self, target: str, last_written: Output):
         self.target = target
         self._last_written = last_written
@@ -40,14 +46,18 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as ``5 minutes``, or else catch up and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.target}/_progress")
             .foreachBatch(self._apply_once)
             .trigger(**trigger)
-            .start()
         )
+        spark = stream.sparkSession
+        with ExitStack() as settings:
+            for key, value in self.defaults.items():
+                settings.enter_context(setting(spark, key, spark.conf.get(key, value)))
+            return writer.start()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         if self._last_written.version() <= batch_id:
