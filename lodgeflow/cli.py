@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgeflow import schema
 from lodgeflow.catalog import all_queries
 from lodgeflow.errors import LodgeflowError
-from lodgeflow.plans import chain, loading, reports, splitting, views
+from lodgeflow.plans import chain, discovery, documents, loading, reports, splitting, views
 from lodgeflow.session import get_session
 from lodgeflow.sources import deliveries
 from lodgeflow.sources.bucketed import BucketedTables, store_bucketed
 from lodgeflow.sources.collection import require_documents
 from lodgeflow.sources.connector import Endpoint
-from lodgeflow.sources.outputs import Table
+from lodgeflow.sources.csv_files import read_delivered_csv
+from lodgeflow.sources.outputs import Output, Table
 from lodgeflow.sources.scratch import scratch_path
 from lodgeflow.sources.tables import Tables
 from lodgeflow.streaming.documents import DocumentSplitter
@@ -71,7 +72,11 @@ def _query(args: argparse.Namespace) -> None:
 
 def _sql(args: argparse.Namespace) -> None:
     """Run SQL over listing_elemental, listing_dimensions, listing_facts and listings."""
-    _deliver(views.run_sql(_tables(args), args.text), args)
+    tables = _tables(args)
+    if args.infer:
+        inferred = documents.typed_listings(tables.lines, discovery.infer_schema(tables.lines))
+        inferred.createOrReplaceTempView("listing_documents")
+    _deliver(views.run_sql(tables, args.text), args)
 
 
 def _bucket(args: argparse.Namespace) -> None:
@@ -88,31 +93,42 @@ def _split(args: argparse.Namespace) -> None:
 def _load_dimensions(args: argparse.Namespace) -> None:
     """Replace a collection with exported dimension documents, recount it and show one."""
     spark = get_session()
-    if args.format == "table":
-        files = spark.read.schema(schema.EXPORT_FILES).parquet(args.source)
-    else:
-        files = deliveries.read_export_files(spark, {"dimensions": args.source})
-    collection = Table(spark, args.target)
-    _show(loading.load_dimensions(files, collection, Table(spark, args.quarantine)), args)
-    _show(loading.inspect_collection(loading.read_dimensions(collection)), args)
+    files, collection = _exports(spark, args, "dimensions"), _collection(spark, args.target)
+    counts = loading.load_dimensions(files, collection, Table(spark, args.quarantine))
+    _show(counts, args)
+    if not counts.first().docs_written:
+        raise LodgeflowError(f"no document could be loaded; the reasons are in {args.quarantine}")
+    _show(loading.inspect_collection(loading.read_dimensions(spark, collection)), args)
 
 
 def _load_facts(args: argparse.Namespace) -> None:
     """Append the exported fact files that are not loaded yet."""
     spark = get_session()
     load = loading.FactLoad(Table(spark, args.target))
-    load.run(spark.read.schema(schema.EXPORT_FILES).parquet(args.source), args.chunks)
+    files = _exports(spark, args, "facts")
+    if "path" in files.columns:
+        files = deliveries.identified_by_path(files)
+    load.run(files, args.chunks)
     _show(load.ledger().groupBy("status").count(), args)
 
 
 def _reports(args: argparse.Namespace) -> None:
     """Show the standing reports, all six or those given by number."""
     spark = get_session()
+    if args.collection and not args.split:
+        raise LodgeflowError("--collection goes with --split")
     if args.data:
         datasets = _tables(args).datasets()
+    elif args.split:
+        collection = _collection(spark, args.collection) if args.collection else None
+        datasets = chain.stored_datasets(splitting.SplitOutput(spark, args.split), collection)
     else:
-        files = deliveries.read_export_files(spark, dict(zip(schema.DATASETS, args.files)))
-        datasets = loading.load_hybrid(files, Table(spark, scratch_path(spark, "dimensions")))
+        flat, dimensions, facts = args.files
+        datasets = loading.load_hybrid(
+            deliveries.read_export_files(spark, {"dimensions": dimensions, "facts": facts}),
+            Table(spark, scratch_path(spark, "dimensions")),
+            read_delivered_csv(spark, flat, schema.ELEMENTAL),
+        )
     require_documents(datasets["dimensions"], "dimension")
     built = reports.build_reports(datasets, args.numbers or list(reports.REPORTS))
     for number, rows in built.items():
@@ -146,17 +162,40 @@ def _stream(args: argparse.Namespace) -> None:
     _show(job.result(), args)
 
 
+def _outputs(args: argparse.Namespace) -> None:
+    """List the live folders of a target, and the superseded ones that may be removed."""
+    output = Output(get_session(), args.target)
+    for state, folders in (("live", output.commits()), ("superseded", output.superseded())):
+        for folder in folders:
+            print(f"{state}\t{folder}")
+
+
 def _tables(args: argparse.Namespace) -> Tables:
     tables = Tables(get_session(), args.data)
     return BucketedTables(tables, args.database) if args.database else tables
 
 
 def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.source.startswith("@"):
+        return _collection(spark, args.source).lines(spark, args.order)
     if args.format == "table":
         return spark.read.schema(schema.DOCUMENT_LINES).parquet(args.source)
     return deliveries.read_document_lines(spark, args.source)
 
 
+def _exports(spark: SparkSession, args: argparse.Namespace, dataset: str) -> DataFrame:
+    if args.format == "table" and not Output(spark, args.source).version():
+        return spark.read.schema(schema.EXPORT_FILES).parquet(args.source)
+    return deliveries.read_delivered_documents(spark, args.source, dataset)
+
+
+def _collection(spark: SparkSession, location: str) -> loading.Collection:
+    """A folder or, after an ``@``, a JSON file with a connector's format and options."""
+    if location.startswith("@"):
+        return Endpoint(**json.loads(Path(location[1:]).read_text("utf-8")))
+    return Table(spark, location)
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.target:
         Table(rows.sparkSession, args.target).replace(rows)
@@ -197,30 +236,44 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--data", required=True, help=tables)
     sub.add_argument("--database", help=bucketed)
     sub.add_argument("--target", help="store the result here instead of printing it")
+    sub.add_argument(
+        "--infer",
+        action="store_true",
+        help="add listing_documents: the source documents with all fields, undeclared ones too",
+    )
 
     sub = command("bucket", _bucket)
     sub.add_argument("--data", required=True, help=tables)
     sub.add_argument("--database", required=True)
     sub.add_argument("--buckets", required=True, type=int)
 
-    documents = ("a Parquet table of doc_no and doc", "'files' reads JSON Lines instead")
-    exports = "a Parquet table of exported files"
-    command("run", _run, *documents)
-    command("split", _split, *documents).add_argument(
+    lines = ("a Parquet table of doc_no and doc, or @CONNECTOR.json", "'files' reads JSON Lines")
+    exports = (
+        "the target of a split, or a Parquet table of exported files",
+        "'files' reads JSON arrays, or JSON Lines if the names end in .jsonl, .ndjson or .txt",
+    )
+    order = {"nargs": "+", "default": (), "help": "the connector's columns that say which is first"}
+    command("run", _run, *lines).add_argument("--order", **order)
+    sub = command("split", _split, *lines)
+    sub.add_argument("--order", **order)
+    sub.add_argument(
         "--unique-keys", action="store_true", help="quarantine all but the first line of each key"
     )
-    command(
-        "load-dimensions", _load_dimensions, exports, "'files' reads JSON array files instead"
-    ).add_argument("--quarantine", required=True, help="the folder that lists what is rejected")
-    command("load-facts", _load_facts, exports).add_argument(
+    command("load-dimensions", _load_dimensions, *exports).add_argument(
+        "--quarantine", required=True, help="the folder that lists what is rejected"
+    )
+    command("load-facts", _load_facts, *exports).add_argument(
         "--chunks", type=int, default=loading.CHUNKS, help="in how many commits to load them"
     )
+    command("outputs", _outputs).add_argument("target")
 
     sub = command("reports", _reports)
     sub.add_argument("numbers", type=int, nargs="*")
     stores = sub.add_mutually_exclusive_group(required=True)
     stores.add_argument("--data", help=tables)
     stores.add_argument("--files", nargs=3, metavar=("CSV", "DIMENSIONS_JSON", "FACTS_JSON"))
+    stores.add_argument("--split", help="the target of a split")
+    sub.add_argument("--collection", help="the loaded dimensions: a folder, or @CONNECTOR.json")
     sub.add_argument("--database", help=bucketed)
 
     command("sync", _sync).add_argument(

@@ -40,13 +40,14 @@ def once(value: Column) -> Column:
     return F.explode_outer(F.array(value))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share out an input of few files between all cores, ahead of costly work on each row.
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share out a scan that would leave cores idle, ahead of costly work on each row.
 
-    An input with a file for every core is left as it is, so large inputs are not shuffled.
+    Spark cuts any input of more than a few megabytes for each core into enough splits, however few
+    files it has. Such a scan is left as it is, so only a tiny input is ever shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, key)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
 
 
 @contextmanager

@@ -112,7 +112,7 @@ def query_amenity_family_combinations(spark: SparkSession, data_dir: str) -> Dat
 
 def query_amenity_price_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how listings with each amenity are priced against their peers."""
-    return price_premiums(spread(Tables(spark, data_dir).listings(), "_id"))
+    return price_premiums(Tables(spark, data_dir).listings())
 
 
 def query_amenity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def query_amenity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_frequent_amenity_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every bundle of amenities that at least a tenth of the listings offer."""
-    return frequent_sets(spread(Tables(spark, data_dir).dimensions, "_id"))
+    return frequent_sets(Tables(spark, data_dir).dimensions)
 
 
 def query_undeclared_amenities(spark: SparkSession, data_dir: str) -> DataFrame:

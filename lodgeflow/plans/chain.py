@@ -3,22 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.operators.shaping import flatten
-from lodgeflow.plans.loading import read_dimensions
+from lodgeflow.plans.loading import Collection, read_dimensions
 from lodgeflow.plans.reports import run_all_reports
 from lodgeflow.plans.splitting import SplitOutput, split_and_write
-from lodgeflow.schema import FACTS
+from lodgeflow.schema import DIMENSIONS, FACTS
 from lodgeflow.sources.collection import replace_collection
 from lodgeflow.sources.json_files import typed
 from lodgeflow.sources.outputs import Table
-from lodgeflow.sources.scratch import scratch_path
+from lodgeflow.sources.scratch import materialize, scratch_path
 from lodgeflow.sources.tables import Tables
 
 
-def stored_datasets(split: SplitOutput, collection: Table) -> dict[str, DataFrame]:
-    """The three flat datasets, from the split's CSV and fact files and from the collection."""
+def stored_datasets(split: SplitOutput, collection: Collection | None) -> dict[str, DataFrame]:
+    """The three flat datasets of a split, with the dimensions from ``collection`` if given."""
+    if collection is None:
+        dimensions = typed(split.documents("dimensions"), DIMENSIONS)
+    else:
+        dimensions = read_dimensions(split.spark, collection)
     return {
         "elemental": split.elemental(),
-        "dimensions": flatten(read_dimensions(collection)),
+        "dimensions": flatten(dimensions),
         "facts": flatten(typed(split.documents("facts"), FACTS)),
     }
 
@@ -33,7 +37,7 @@ def documents_to_reports(lines: DataFrame, target: str) -> DataFrame:
     spark = lines.sparkSession
     split = split_and_write(lines, f"{target}/split", unique_keys=True)
     collection = Table(spark, f"{target}/dimensions")
-    replace_collection(split.documents("dimensions").select("_id", "doc"), collection)
+    replace_collection(materialize(split.documents("dimensions").select("_id", "doc")), collection)
     reports = Table(spark, f"{target}/reports")
     reports.replace(run_all_reports(stored_datasets(split, collection)))
     return reports.read()

@@ -14,7 +14,7 @@ from lodgeflow.functions.amounts import unwrap_amounts
 from lodgeflow.operators.joins import null_safe_join
 from lodgeflow.operators.ranking import first_per_key, last_per_key
 from lodgeflow.operators.shaping import flatten
-from lodgeflow.plans.exports import FAULT, PLACE, exported_elements, unloadable
+from lodgeflow.plans.exports import FAULT, PLACE, exported_elements, unloadable, whereabouts
 from lodgeflow.plans.feeds import SCRAPE_ORDER, asking_prices, dated, listing_attributes
 from lodgeflow.plans.reviews import embedded_reviews
 from lodgeflow.schema import DIMENSIONS, FACTS
@@ -39,7 +39,7 @@ def upsert_dimensions(stored: DataFrame, files: DataFrame, target: Table) -> Non
     Malformed files and keyless documents are listed beside the rows, in ``quarantine``.
     """
     parsed = exported_elements(files, "dimensions")
-    elements = materialize(typed(parsed, DIMENSIONS, *PLACE, *FAULT))
+    elements = materialize(typed(parsed, DIMENSIONS, *whereabouts(parsed), *FAULT))
     keyed = elements.where("_id IS NOT NULL")
     columns = [*DIMENSIONS.names, "outcome"]
     exported = (

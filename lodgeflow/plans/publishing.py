@@ -1,4 +1,7 @@
-"""Writing the stored datasets out for other tools. Each run replaces the one before."""
+"""Writing the stored datasets out for other tools.
+
+Each run replaces the one before, and the target's manifest names the files that count.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +13,12 @@ from lodgeflow.operators.joins import reassemble
 from lodgeflow.operators.shaping import flatten, spread
 from lodgeflow.schema import FACTS, LISTING, TEXT, pick, with_wrapped_amounts
 from lodgeflow.sources.csv_files import read_csv, write_csv
-from lodgeflow.sources.json_files import read_json_arrays, typed, write_json_arrays
+from lodgeflow.sources.json_files import (
+    ARRAY_FILE_BYTES,
+    read_json_arrays,
+    typed,
+    write_json_arrays,
+)
 from lodgeflow.sources.outputs import Output
 from lodgeflow.sources.scratch import scratch_path
 from lodgeflow.sources.tables import Tables
@@ -20,14 +28,18 @@ def export_csv(rows: DataFrame, target: Output) -> DataFrame:
     """Write flat rows as CSV files with a header, and return what those files hold."""
     with target.commit() as folder:
         write_csv(rows, f"{folder}/csv")
+    target.write_manifest()
     return read_csv(target.spark, target.folders("csv"), rows.schema)
 
 
-def export_extended_json(rows: DataFrame, target: Output) -> DataFrame:
+def export_extended_json(
+    rows: DataFrame, target: Output, file_bytes: int = ARRAY_FILE_BYTES
+) -> DataFrame:
     """Write typed rows as Extended JSON arrays, and return the documents that the files hold."""
     documents = rows.select(extended_json.encode(rows.schema).alias("doc"))
     with target.commit() as folder:
-        write_json_arrays(documents, f"{folder}/json")
+        write_json_arrays(documents, f"{folder}/json", file_bytes)
+    target.write_manifest()
     return read_json_arrays(target.spark, target.folders("json"))
 
 
@@ -36,12 +48,14 @@ def publish_listings(
 ) -> None:
     """Store whole, typed listings in a folder for each country.
 
-    Rows are written from the tasks of the join, so a large country is as parallel as any other.
+    A rebalance gives a small country one file and splits a large one between many tasks.
     """
     listings = reassemble([elemental, dimensions, unwrap_amounts(facts)])
     placed = listings.withColumn("country_folder", _folder_name(F.col("address.country")))
     with target.commit() as folder:
-        placed.write.partitionBy("country_folder").parquet(f"{folder}/listings")
+        writer = placed.hint("rebalance", "country_folder").write.partitionBy("country_folder")
+        writer.parquet(f"{folder}/listings")
+    target.write_manifest()
 
 
 def read_listings(source: Output, country: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Checks on the stored datasets: lost keys, field profiles, and impossible measures."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,26 +36,37 @@ def unmatched_keys(datasets: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def profile_field(rows: DataFrame, name: str) -> DataFrame:
-    """One row with a column's rows, nulls, empty values and exact number of distinct values.
+def profile_fields(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """For each column, from one scan: its rows, nulls, empty values and exact distinct values.
 
     For a list, empty means without elements, and its distinct elements are counted.
     """
-    if isinstance(rows.schema[name].dataType, ArrayType):
-        cells = rows.selectExpr(
-            f"array_size({name}) = 0 AS is_empty", f"posexplode_outer({name}) AS (place, value)"
-        ).withColumn("is_row", F.expr("coalesce(place, 0) = 0"))
-    else:
-        cells = rows.selectExpr(f"string({name}) = '' is_empty", f"{name} value", "true is_row")
-    return cells.agg(
-        F.lit(name).alias("field_name"),
-        F.count_if("is_row").alias("row_count"),
-        F.count_if(F.isnull("is_empty")).alias("null_count"),
-        F.count_if("is_empty").alias("empty_count"),
-        F.count_distinct("value").alias("distinct_count"),
+
+    def cell(name: str) -> str:
+        if isinstance(rows.schema[name].dataType, ArrayType):
+            return f"'{name}', array_size({name}) = 0, CAST({name} AS array<string>)"
+        return f"'{name}', string({name}) = '', CAST(array({name}) AS array<string>)"
+
+    cells = f"stack({len(names)}, {', '.join(map(cell, names))}) AS (field_name, is_empty, values)"
+    return (
+        rows.selectExpr(cells)
+        .selectExpr("field_name", "is_empty", "posexplode_outer(values) AS (place, value)")
+        .groupBy("field_name")
+        .agg(
+            F.expr("count_if(coalesce(place, 0) = 0) AS row_count"),
+            F.count_if(F.isnull("is_empty")).alias("null_count"),
+            F.count_if("is_empty").alias("empty_count"),
+            F.count_distinct("value").alias("distinct_count"),
+        )
+        .join(_listed(rows.sparkSession, names), "field_name", "right")
+        .fillna(0)
     )
 
 
+def _listed(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(names))).alias("field_name"))
+
+
 def validate_facts(facts: DataFrame, target: Table) -> DataFrame:
     """Store the clean facts, with the others beside them in ``quarantine``; return each breach.
 
@@ -85,11 +96,7 @@ def query_profile_report_fields(spark: SparkSession, data_dir: str) -> DataFrame
         "price.`$numberDecimal` AS price", "number_of_reviews", "availability", "review_scores"
     )
     stored = {"elemental": tables.elemental, "facts": facts, "dimensions": tables.dimensions}
-    return stack(
-        profile_field(flatten(rows), name)
-        for dataset, rows in stored.items()
-        for name in REPORT_FIELDS[dataset]
-    )
+    return stack(profile_fields(flatten(stored[name]), REPORT_FIELDS[name]) for name in stored)
 
 
 def query_validate_facts(

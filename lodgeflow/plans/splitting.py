@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from lodgeflow.functions import extended_json
 from lodgeflow.functions.text import sorted_join
-from lodgeflow.operators.shaping import cached, stack
+from lodgeflow.operators.shaping import stack
 from lodgeflow.plans.documents import line_status, mark_repeats, typed_listings
 from lodgeflow.schema import DIMENSIONS, DOCUMENT_LINES, ELEMENTAL, FACTS
 from lodgeflow.session import side_by_side
@@ -54,19 +54,34 @@ class SplitOutput(Output):
             F.when(~usable, F.col("doc")).alias("doc"),
         )
 
-    def write(self, parts: DataFrame, append: bool = False, version: int | None = None) -> None:
-        """Write the rows of :meth:`split` as one commit."""
+    def write(
+        self,
+        lines: DataFrame,
+        unique_keys: bool = False,
+        append: bool = False,
+        version: int | None = None,
+    ) -> None:
+        """Split the lines and write all four datasets as one commit.
+
+        The parts are stored by column first, so that each write reads only its own. With
+        ``unique_keys``, all but the first line of each key go to the quarantine.
+        """
+        parts = materialize(self.split(lines))
         good = parts.where("status = 'ok'")
         others = parts.where("status != 'ok'").select("doc_no", "_id", "status", "doc")
+        if unique_keys:
+            keys = mark_repeats(good.select("doc_no", "_id", "status"))
+            repeats = materialize(keys.where("status = 'repeated'"))
+            good = good.join(repeats, "doc_no", "left_anti")
+            others = others.unionByName(repeats.join(lines.select("doc_no", "doc"), "doc_no"))
 
         def write_documents(dataset: str) -> None:
             json_files.write_json_lines(good.select(dataset).toDF("doc"), f"{folder}/{dataset}")
 
-        with cached(parts), self.commit(append, version) as folder:
-            # The first write fills the cache that the others read.
-            write_csv(good.select(*self._flat.names), f"{folder}/elemental")
+        with self.commit(append, version) as folder:
             side_by_side(
                 self.spark,
+                lambda: write_csv(good.select(*self._flat.names), f"{folder}/elemental"),
                 lambda: write_documents("dimensions"),
                 lambda: write_documents("facts"),
                 lambda: others.write.parquet(f"{folder}/quarantine"),
@@ -81,7 +96,7 @@ class SplitOutput(Output):
         return json_files.read_json_lines(self.spark, self.folders(dataset))
 
     def quarantine(self) -> DataFrame:
-        """The lines set aside. One that repeats a key is named by that key, others are quoted."""
+        """The lines set aside, each with its reason and its whole text."""
         declared = "doc_no long, _id string, status string, doc string"
         return self.spark.read.schema(declared).parquet(*self.folders("quarantine"))
 
@@ -109,12 +124,12 @@ class SplitOutput(Output):
 def split_and_write(lines: DataFrame, target: str, unique_keys: bool = False) -> SplitOutput:
     """Split the source lines and make them the contents of ``target``, replacing earlier runs.
 
-    This takes one scan and no shuffle. With ``unique_keys``, one shuffle more sends all but the
-    first line of each key to the quarantine.
+    This takes one scan and no shuffle. With ``unique_keys``, a shuffle of the keys alone finds the
+    lines that repeat one, and those go to the quarantine. The manifest lists the new files.
     """
     output = SplitOutput(lines.sparkSession, target)
-    parts = output.split(lines)
-    output.write(mark_repeats(materialize(parts)) if unique_keys else parts)
+    output.write(lines, unique_keys)
+    output.write_manifest()
     return output
 
 

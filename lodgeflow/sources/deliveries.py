@@ -1,44 +1,80 @@
 """Plain files on storage, in the shape of the ``listing_docs`` and ``export_files`` tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgeflow.errors import LodgeflowError
 from lodgeflow.operators.ranking import number_rows
 from lodgeflow.operators.shaping import stack
 from lodgeflow.operators.windows import GroupWindows, total
+from lodgeflow.sources.outputs import Output
 from lodgeflow.sources.scratch import materialize
 
+# The name endings of files with a document on each line.
+LINE_SUFFIXES = (".jsonl", ".ndjson", ".txt")
 
-def read_document_lines(spark: SparkSession, path: str) -> DataFrame:
-    """JSON Lines files as ``doc_no`` and ``doc``, numbered from 1 by file name and place.
 
-    The lines are never sorted. Each block of a file is shifted by the sizes of those before it.
-    """
-    block = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block")
-    place = F.monotonically_increasing_id().alias("place")
-    lines = materialize(spark.read.text(path).select("value", block, place))
-    blocks = materialize(
-        lines.groupBy("block").agg(
-            F.lit(path).alias("source"), F.count("*").alias("size"), F.min("place").alias("start")
-        )
-    )
-    shifts = GroupWindows(blocks, ["source"], ["block"]).add(blocks, ahead=total("size").before())
-    return lines.join(shifts, "block").selectExpr("ahead + place - start + 1 doc_no", "value doc")
+def read_document_lines(spark: SparkSession, path: str) -> DataFrame:
+    """JSON Lines files as ``doc_no`` and ``doc``, numbered from 1 by file name and place."""
+    return _numbered_lines(spark, [path], F.lit(0)).selectExpr("line_no AS doc_no", "doc")
 
 
-def read_export_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """One batch of CSV or JSON array files, from a path or glob for each dataset name.
+def read_export_files(spark: SparkSession, paths: Mapping[str, str | Sequence[str]]) -> DataFrame:
+    """One batch of CSV or JSON array files, from paths or globs for each dataset name.
 
-    ``file_id`` numbers the files from 1 by name. An array cannot be split, so each file must fit
-    in one task's memory; the work is parallel across files. Spark skips files of no bytes.
+    ``file_id`` numbers the files from 1 by ``path``. An array cannot be split, so each file must
+    fit in one task's memory; the work is parallel across files. Spark skips files of no bytes.
     """
     files = stack(
         spark.read.format("binaryFile").load(path).withColumn("dataset", F.lit(dataset))
         for dataset, path in paths.items()
     )
-    numbers = number_rows(files.select("path", "dataset"), ["path", "dataset"])
-    return files.join(numbers, ["path", "dataset"]).selectExpr(
-        "row_no AS file_id", "1L AS batch_id", "dataset", "CAST(content AS string) AS body"
+    bodies = files.selectExpr("path", "dataset", "CAST(content AS string) AS body")
+    return _as_batch(bodies, files.select("path", "dataset"))
+
+
+def read_delivered_documents(spark: SparkSession, source: str, dataset: str) -> DataFrame:
+    """The files of ``dimensions`` or ``facts`` at ``source``, for a load.
+
+    ``source`` is the target of a split, or a path or glob. Files are JSON Lines if their names say
+    so, and then come as rows of ``element_no`` and ``doc``; otherwise each holds one JSON array.
+    """
+    split = Output(spark, source)
+    paths = split.folders(dataset) if split.version() else [source]
+    by_line = {name.endswith(LINE_SUFFIXES) for name in spark.read.text(paths).inputFiles()}
+    if len(by_line) > 1:
+        raise LodgeflowError(f"{source} mixes JSON Lines with other files")
+    if True not in by_line:
+        return read_export_files(spark, {dataset: paths})
+    lines = _numbered_lines(spark, paths, F.col("block.file_path")).select(
+        "path", F.lit(dataset).alias("dataset"), F.col("line_no").alias("element_no"), "doc"
+    )
+    return _as_batch(lines, lines.select("path", "dataset").distinct())
+
+
+def identified_by_path(files: DataFrame) -> DataFrame:
+    """The files with a ``file_id`` that stays the same when others arrive, as a ledger needs."""
+    return files.withColumn("file_id", F.xxhash64("path"))
+
+
+def _as_batch(rows: DataFrame, files: DataFrame) -> DataFrame:
+    numbers = number_rows(files, ["path", "dataset"]).withColumnRenamed("row_no", "file_id")
+    return rows.join(numbers, ["path", "dataset"]).withColumn("batch_id", F.lit(1).cast("long"))
+
+
+def _numbered_lines(spark: SparkSession, paths: Sequence[str], within: Column) -> DataFrame:
+    """The lines are never sorted. Each block of a file is shifted by the sizes of those before."""
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block")
+    place = F.monotonically_increasing_id().alias("place")
+    lines = materialize(spark.read.text(list(paths)).select("value", block, place))
+    blocks = materialize(
+        lines.groupBy("block")
+        .agg(F.count("*").alias("size"), F.min("place").alias("start"))
+        .withColumn("series", within)
+    )
+    shifts = GroupWindows(blocks, ["series"], ["block"]).add(blocks, ahead=total("size").before())
+    return lines.join(shifts, "block").selectExpr(
+        "block.file_path AS path", "ahead + place - start + 1 AS line_no", "value AS doc"
     )

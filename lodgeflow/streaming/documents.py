@@ -25,7 +25,7 @@ class DocumentSplitter(StreamJob):
         super().__init__(target, self.output)
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.output.write(self.output.split(batch), append=True, version=version)
+        self.output.write(batch, append=True, version=version)
 
     def result(self) -> DataFrame:
         """An audit: for each line, how many records of it each stored dataset holds."""

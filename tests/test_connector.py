@@ -1,5 +1,6 @@
 """Syncing through a connector, here a stand-in that keeps each collection in one file."""
 
+import json
 import pickle
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from lodgeflow.cli import main
 from lodgeflow.errors import LoadRefused
 from lodgeflow.functions.amounts import unwrap_amounts
 from lodgeflow.plans import loading
@@ -77,6 +79,39 @@ def test_typed_rows_are_synced_and_an_empty_source_is_refused(
     assert_same_rows(spark.read.load(format=connector, **target.options), tables.dimensions)
 
 
+@pytest.mark.parametrize("as_text", [False, True])
+def test_a_sync_keeps_undeclared_members_and_can_be_repeated(spark, tmp_path, as_text):
+    rows = spark.sql("SELECT '1' _id, named_struct('host_name', 'A', 'host_url', 'u') host")
+    stored = rows.selectExpr("to_json(struct(*)) AS doc") if as_text else rows
+    stored.write.parquet(f"{tmp_path}/source")
+    source = Endpoint("parquet", {"path": f"{tmp_path}/source"}, "doc" if as_text else None)
+    target = Endpoint("parquet", {"path": f"{tmp_path}/target"})
+    for _ in range(2):
+        assert_same_rows(loading.sync_dimensions(spark, source, target), [(1, 0, 1, 1)])
+    assert target.rows(spark).collect() == rows.collect()
+
+
+def test_each_stage_takes_a_connector(spark, connector, tmp_path, capsys):
+    def endpoint(name):
+        settings = {"format": connector, "options": {"collection": f"{tmp_path}/{name}"}}
+        (tmp_path / f"{name}.json").write_text(json.dumps(settings))
+        return f"@{tmp_path}/{name}.json"
+
+    listings = spark.range(3).selectExpr(
+        "string(id) AS _id",
+        "'Loft' AS property_type",
+        "named_struct('country', 'Peru', 'street', 'Lima') AS address",
+        "CAST(10 + id AS decimal(18,2)) AS price",
+    )
+    listings.write.format(connector).mode("overwrite").save(collection=f"{tmp_path}/source")
+    split, loaded = f"{tmp_path}/split", endpoint("loaded")
+    load = ["--source", split, "--target", loaded, "--quarantine", f"{tmp_path}/rejected"]
+    assert main(["split", "--source", endpoint("source"), "--target", split]) == 0
+    assert main(["load-dimensions", *load]) == 0
+    assert main(["reports", "1", "--split", split, "--collection", loaded]) == 0
+    assert "|1|Loft|Peru|3|11.0|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_json_text_is_synced(spark, data_dir):
     lines = read_table(data_dir, "listing_docs")
     keys = len({plain.key(document) for _, document in plain.usable(lines)})

@@ -7,10 +7,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from lodgeflow.errors import LodgeflowError
 from lodgeflow.plans import chain, discovery, documents, drilldowns, reports, splitting
-from lodgeflow.schema import DATASETS, DOCUMENT_LINES, ELEMENTAL, LISTING
+from lodgeflow.schema import AMOUNT, DATASETS, DOCUMENT_LINES, ELEMENTAL, LISTING
 from lodgeflow.sources.tables import Tables
 from tests import plain_reading as plain
 from tests.plain_reading import leaf, length
@@ -146,17 +147,64 @@ def test_inferred_types_see_through_wrappers_and_follow_the_majority(spark):
         '{"visits": [{"at": {"$date": {"$numberLong": "5"}}}, null]}',
     )
     assert discovery.infer_schema(lines).simpleString() == (
-        "struct<_id:string,fee:decimal(18,2),host:struct<ok:boolean>,n:bigint,tags:array<string>,"
-        "visits:array<struct<at:timestamp_ntz>>,x:double>"
+        "struct<_id:string,fee:decimal(18,2),host:struct<ok:boolean>,n:bigint,never:string,"
+        "tags:array<string>,visits:array<struct<at:timestamp_ntz>>,x:double>"
     )
     assert discovery.infer_types(lines).where("path = 'fee'").first().value_count == 3
     with pytest.raises(LodgeflowError, match="declare a schema"):
         discovery.infer_schema(lines, max_fields=3)
 
 
+def test_inferred_number_types_hold_every_value(spark):
+    lines = lines_of(
+        spark,
+        '{"_id": 1, "mixed": 1, "place": {"$numberDecimal": "41.14961"}, "huge": 1}',
+        '{"_id": 2, "mixed": 2, "place": {"$numberDecimal": "-8.6E-7"}, "huge": 1%s}' % ("0" * 20),
+        '{"_id": 3, "mixed": {"$numberDecimal": "2.5"}}',
+    )
+    read = documents.typed_listings(lines, discovery.infer_schema(lines))
+    assert sorted(read.select("mixed", "place", "huge").collect()) == [
+        (1, Decimal("41.14961"), 1),
+        (2, Decimal("-8.6E-7"), 10**20),
+        (Decimal("2.5"), None, None),
+    ]
+
+
+def test_bare_and_wrapped_numbers_decode_alike(spark):
+    amounts = {"1.234567890123456789E+15": "1234567890123456.79", "1.0049999999999999999e0": "1.00"}
+    for text, expected in amounts.items():
+        line = f'{{"_id": 1, "price": {text}, "cleaning_fee": {{"$numberDecimal": "{text}"}}}}'
+        row = documents.typed_listings(lines_of(spark, line)).first()
+        assert row.price == row.cleaning_fee == Decimal(expected)
+
+
+def test_a_number_is_a_key_if_it_is_spelled_as_a_whole_one(spark):
+    keys = {"9" * 40: "9" * 40, "-" + "9" * 40: "-" + "9" * 40, "1234567890123456.0": None}
+    keys |= {"7.0": None, "1e3": None, '"1e3"': "1e3", '{"$numberLong": 7.0}': None}
+    lines = lines_of(spark, *(f'{{"_id": {text}}}' for text in keys))
+    found = documents.key_statuses(lines).orderBy("doc_no").collect()
+    assert [row["_id"] for row in found] == list(keys.values())
+
+
+def test_a_split_keeps_the_digits_of_every_number(spark):
+    numbers = f'[1e999,1.0049999999999999999e0,-0.0,{"9" * 40},0.{"1" * 40},"1e3, 2.0]",true]'
+    lines = lines_of(spark, f'{{"_id": "a", "reviews": {numbers}}}')
+    facts = splitting.describe_cut(lines, DATASETS["facts"].names).first().doc
+    assert facts == f'{{"_id":"a","reviews":{numbers}}}'
+
+
+def test_a_line_under_a_repeated_key_is_quarantined_with_its_text(spark, tmp_path):
+    lines = lines_of(spark, '{"_id": 1, "name": "a"}', '{"_id": "1", "name": "b"}')
+    output = splitting.split_and_write(lines, str(tmp_path), unique_keys=True)
+    assert [row.name for row in output.elemental().collect()] == ["a"]
+    assert_same_rows(output.quarantine(), [(2, "1", "repeated", '{"_id": "1", "name": "b"}')])
+
+
 def test_an_inferred_schema_reads_declared_and_undeclared_fields(spark, sample_dir):
     lines = Tables(spark, sample_dir).lines
-    inferred = documents.typed_listings(lines, discovery.infer_schema(lines))
+    inferred = documents.typed_listings(lines, discovery.infer_schema(lines)).withColumns(
+        {name: F.col(name).try_cast(AMOUNT) for name in ("price", "weekly_price")}
+    )
     shared = ["_id", "price", "beds", "last_scraped", "amenities", "host.host_name", "reviews.date"]
     assert_same_rows(inferred.select(shared), documents.typed_listings(lines).select(shared))
     weekly = [(no, plain.amount(doc.get("weekly_price"))) for no, doc in usable(sample_dir)]

@@ -1,12 +1,15 @@
 """Reading, checking, loading and merging exported files."""
 
+import logging
 from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
 
+from lodgeflow.functions import extended_json
 from lodgeflow.plans import exports, loading, merging
 from lodgeflow.schema import DATASETS, DIMENSIONS, EXPORT_FILES, FACTS
+from lodgeflow.sources.deliveries import read_export_files
 from lodgeflow.sources.folders import Folder
 from lodgeflow.sources.outputs import Table
 from lodgeflow.sources.tables import Tables
@@ -147,7 +150,7 @@ def test_a_fact_load_that_dies_before_a_commit_doubles_nothing(
     load = loading.FactLoad(Table(spark, str(tmp_path)))
     load.run(delivered.where("file_id BETWEEN 10 AND 20"))
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(Folder, "touch", die)
+        patched.setattr(Folder, "publish", die)
         load.run(delivered, chunks=3)
     load.run(delivered, chunks=3)
     finished = load.table.version()
@@ -181,3 +184,77 @@ def test_dimension_upsert(spark, data_dir, files, tmp_path):
     arrays = [plain.array_file(file["body"]) for file in of_dataset(files, "dimensions")]
     assert reasons["malformed_file"] == arrays.count(None)
     assert reasons["no_key"] == sum(not plain.key(d) for items in arrays for d in items or [])
+
+
+def load_files(spark, folder):
+    collection, quarantine = Table(spark, f"{folder}/kept"), Table(spark, f"{folder}/rejected")
+    delivered = read_export_files(spark, {"dimensions": f"{folder}/*.json"})
+    return loading.load_dimensions(delivered, collection, quarantine), quarantine.read()
+
+
+def test_an_array_larger_than_a_variant_is_loaded_in_full_or_rejected_whole(spark, tmp_path):
+    documents = (f'{{"_id": {no}, "summary": "{"x" * 2700}"}}' for no in range(52_000))
+    large = tmp_path / "large.json"
+    assert large.write_text(f"[{','.join(documents)}]") > 128 << 20
+    (tmp_path / "small.json").write_text('[{"_id": "a"}]')
+    assert_same_rows(load_files(spark, tmp_path)[0], [(2, 0, 52_001, 0, 52_001, 52_001)])
+
+    # The same file, cut off on purpose.
+    with large.open("r+b") as file:
+        file.truncate(large.stat().st_size - 1)
+    delivered = read_export_files(spark, {"dimensions": str(large)})
+    elements = exports.exported_elements(delivered, "dimensions")
+    assert_same_rows(elements.select("element_no", "malformed"), [(0, True)])
+
+
+def test_a_well_formed_document_that_cannot_be_read_stops_the_load(spark, tmp_path, monkeypatch):
+    # No variant holds a repeated name, so this small document stands in for an oversized one.
+    monkeypatch.setattr(extended_json, "SAFE_DOCUMENT_BYTES", 10)
+    (tmp_path / "odd.json").write_text('[{"_id": 1}, {"_id": 2, "a": 1, "a": 2}]')
+    with pytest.raises(PySparkException, match="too large to read"):
+        load_files(spark, tmp_path)
+    assert Table(spark, f"{tmp_path}/kept").version() == 0
+
+
+def test_the_quarantine_keeps_the_text_and_path_of_a_repeated_key(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[{"_id": 1, "notes": "first"}]')
+    (tmp_path / "b.json").write_text('[{"_id": "1", "notes": "second"}]')
+    (rejected,) = load_files(spark, tmp_path)[1].collect()
+    assert rejected.reason == "repeated_key" and rejected.path.endswith("/b.json")
+    assert plain.parse(rejected.unusable_text) == {"_id": "1", "notes": "second"}
+
+
+@pytest.mark.parametrize(
+    "bodies",
+    [
+        ["[{}] []", "[{}],[{}]", "[{}]]", "[{},]", "{}", "null", "", "[null]", '["{}"]', "[[{}]]"],
+        ["[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01.0}]', '[{"a": 1.}]', "[{1e3: 1}]", "[1e3]"],
+    ],
+)
+def test_near_misses_of_an_array_of_objects_are_malformed(spark, bodies):
+    rows = [(no, 1, "facts", body) for no, body in enumerate(bodies)]
+    elements = exports.exported_elements(spark.createDataFrame(rows, EXPORT_FILES), "facts")
+    assert_same_rows(elements.select("file_id", "malformed"), [(row[0], True) for row in rows])
+
+
+def test_a_hybrid_load_reports_its_rows_by_source(spark, awkward_dir, caplog):
+    files = read_table(awkward_dir, "export_files")
+    with caplog.at_level(logging.INFO, "lodgeflow"):
+        loading.query_load_hybrid(spark, awkward_dir)
+    expected = {dataset: len(firsts(files, dataset)) for dataset in DATASETS}
+    assert f"hybrid load: {expected}" in caplog.messages
+
+
+def test_a_queue_of_loads_goes_on_after_a_refusal(spark, tmp_path):
+    queue = [["1", "2"], [], ["3", None], ["4", "4"], ["5"]]
+    loads = [spark.createDataFrame([(key,) for key in keys], "_id string") for keys in queue]
+    assert_same_rows(
+        loading.offer_loads(loads, Table(spark, str(tmp_path))),
+        [
+            (1, "replaced", 2),
+            (2, "empty", 2),
+            (3, "null_key", 2),
+            (4, "repeated_key", 2),
+            (5, "replaced", 1),
+        ],
+    )

@@ -15,12 +15,14 @@ from lodgeflow.functions.amounts import unwrap_amounts
 from lodgeflow.operators.joins import reassemble
 from lodgeflow.plans import publishing, quality
 from lodgeflow.schema import ELEMENTAL, FACTS, LISTING
+from lodgeflow.session import setting
 from lodgeflow.sources import collection, scratch
 from lodgeflow.sources.csv_files import read_csv
-from lodgeflow.sources.outputs import KeyedTable, Output, Table
+from lodgeflow.sources.folders import Folder
+from lodgeflow.sources.outputs import MANIFEST, KeyedTable, Output, Table
 from lodgeflow.sources.tables import Tables
 from tests import plain_reading as plain
-from tests.support import assert_same_rows, setting
+from tests.support import assert_same_rows
 
 
 def documents(spark, *keys):
@@ -86,7 +88,7 @@ def test_reading_an_output_never_written_is_an_error(spark, tmp_path):
 
 
 def test_upserts_survive_folding(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], max_commits=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], fold_every=2), {}
     for step in range(5):
         changes = {None: step, f"only {step}": step, f"every other {step % 2}": step}
         rows = spark.createDataFrame(changes.items(), "key string, value int")
@@ -96,7 +98,42 @@ def test_upserts_survive_folding(spark, tmp_path):
         table.upsert(rows)
         expected |= changes
         assert dict(table.read().collect()) == expected
-        assert len(table.folders("rows")) <= 2
+        assert len(table.folders("rows")) == (step + 1).bit_count()
+
+
+def test_two_writers_cannot_publish_one_version(spark, loaded, monkeypatch):
+    publish = Folder.publish
+
+    def overtaken(folder, name, content):
+        monkeypatch.setattr(Folder, "publish", publish)
+        Table(spark, loaded.path).replace(documents(spark, "faster"))
+        publish(folder, name, content)
+
+    monkeypatch.setattr(Folder, "publish", overtaken)
+    with pytest.raises(errors.ConcurrentWrite):
+        loaded.replace(documents(spark, "slower"))
+    assert_same_rows(loaded.read(), [("faster",)])
+
+
+def test_a_fold_keeps_the_datasets_beside_the_rows(spark, tmp_path):
+    table = Table(spark, str(tmp_path), fold_every=2, restates=["latest"])
+    for key in "abcd":
+        rows = documents(spark, key)
+        table.append(rows, side=rows, latest=rows)
+    assert len(table.commits()) == 1
+    assert_same_rows(table.read_beside("side"), documents(spark, *"abcd"))
+    assert_same_rows(table.read_beside("latest"), [("d",)])
+
+
+def test_a_lookup_of_few_keys_reads_little_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(spark.range(0, 1_000_000, 1, 1))
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        found = table.matching(spark.range(3))
+        assert sorted(found.collect()) == [(0,), (1,), (2,)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "parquet" in scan.nodeName()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 150_000
 
 
 def test_scratch_lies_in_the_sessions_checkpoint_folder(spark):
@@ -123,7 +160,7 @@ def test_other_tools_can_read_the_csv_and_a_rerun_replaces_it(spark, awkward_dir
     for _ in range(2):
         publishing.export_csv(elemental.repartition(3), target)
     records = []
-    for file in Path(*target.folders("csv")).glob("part-*"):
+    for file in map(tmp_path.joinpath, (tmp_path / MANIFEST).read_text().split()):
         with file.open(newline="", encoding="utf-8") as text:
             header, *rest = csv.reader(text)
         assert header == ELEMENTAL.names
@@ -139,12 +176,11 @@ def test_csv_with_another_header_is_an_error(spark, tmp_path):
 
 def test_every_json_file_is_one_array_of_whole_documents(spark, sample_dir, tmp_path):
     facts, target = unwrap_amounts(Tables(spark, sample_dir).facts), Output(spark, str(tmp_path))
-    with (
-        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "50"),
-        setting(spark, "spark.sql.files.maxRecordsPerFile", "70"),
-    ):
-        publishing.export_extended_json(facts.repartition(6, F.isnull("beds")), target)
-    files = Path(*target.folders("json")).glob("part-*")
+    publishing.export_extended_json(facts.repartition(6, F.isnull("beds")), target, 100_000)
+    files = list(Path(*target.folders("json")).glob("part-*"))
+    for file in files:
+        longest = max(map(len, file.read_bytes().splitlines()))
+        assert file.stat().st_size <= 100_000 + longest + len("[\n\n]\n")
     stored = [plain.row(item, FACTS) for file in files for item in json.loads(file.read_bytes())]
 
     def to_millis(row):

@@ -2,14 +2,16 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from lodgeflow.catalog import all_queries
 from lodgeflow.plans import reports
 from lodgeflow.plans.splitting import SplitOutput
+from lodgeflow.session import setting
 from lodgeflow.sources.bucketed import store_bucketed
 from lodgeflow.sources.tables import Tables
-from tests.support import assert_same_rows, plan_of, setting
+from tests.support import assert_same_rows, plan_of
 
 QUERIES = all_queries()
 
@@ -31,6 +33,8 @@ def plan(spark, sample_dir):
         "monthly_reviews_by_market",
         "also_reviewed_listings",
         "amenity_pairs",
+        "discover_document_schema",
+        "infer_field_types",
     ],
 )
 def test_no_python_cross_join_or_forced_broadcast(plan, name):
@@ -63,7 +67,7 @@ def test_top_rows_of_a_group_are_cut_before_the_shuffle(plan, name):
 
 @pytest.mark.parametrize("name", ["split_facts", "parse_json_documents", "scan_json_array"])
 def test_json_is_parsed_once(plan, name):
-    assert plan(name).count("parseJson") == 1
+    assert len(re.findall(r"parseJson|from_json\(ArrayType\(ArrayType\(Variant", plan(name))) == 1
 
 
 @pytest.mark.parametrize("name", ["guest_cohorts", "review_pace_by_listing", "price_at_review"])
@@ -78,6 +82,19 @@ def test_a_collection_of_many_files_is_split_without_a_shuffle(spark, sample_dir
     assert "Exchange" not in plan_of(parts)
 
 
+def test_one_file_of_many_row_groups_keeps_its_splits(spark, sample_dir, tmp_path):
+    lines = pq.read_table(f"{sample_dir}/listing_docs.parquet")
+    pq.write_table(lines, tmp_path / "listing_docs.parquet", row_group_size=5)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4000"):
+        facts = QUERIES["split_facts"](spark, str(tmp_path))
+        assert "Exchange" not in plan_of(facts)
+        assert facts.rdd.getNumPartitions() > 50
+
+
+def test_the_field_profile_scans_each_dataset_once(plan):
+    assert plan("profile_report_fields").count("FileScan") == 3
+
+
 def test_bucketed_datasets_join_without_a_shuffle(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     bucketed = store_bucketed(tables, "bucketed", buckets=4)
