@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from lodgeflow.operators.skew import MIN_ROWS_SETTING
-from lodgeflow.session import local_session
+from lodgeflow.session import local_session, setting
 from tests import awkward_tables
-from tests.support import setting, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

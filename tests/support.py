@@ -2,17 +2,18 @@
 
 import math
 from collections.abc import Iterable
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lodgeflow import schema
+from lodgeflow.session import setting
 
 TABLE_SCHEMAS = {
     "listing_docs": schema.DOCUMENT_LINES,
@@ -25,16 +26,6 @@ TABLE_SCHEMAS = {
 }
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: str):
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
-
-
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
@@ -43,6 +34,25 @@ def wrapped(text: str | None) -> dict:
     return {"$numberDecimal": text}
 
 
+def listing(key: str, **fields) -> dict:
+    """A nested listing from flat fields, with amounts given as text."""
+    nested = {}
+    for field in schema.with_wrapped_amounts(schema.LISTING):
+        if field.dataType == schema.WRAPPED_AMOUNT:
+            nested[field.name] = wrapped(fields.pop(field.name, None))
+        elif isinstance(field.dataType, StructType):
+            nested[field.name] = {name: fields.pop(name, None) for name in field.dataType.names}
+        else:
+            nested[field.name] = fields.pop(field.name, None)
+    assert not fields
+    return nested | {"_id": key}
+
+
+def listing_tables(listings: Iterable[dict]) -> dict[str, list[dict]]:
+    """The three stored datasets of whole listings, for :func:`write_tables`."""
+    return {f"listing_{dataset}": list(listings) for dataset in schema.DATASETS}
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write every input table, empty unless given; fields that a row lacks are null."""
     folder.mkdir(parents=True, exist_ok=True)
