@@ -9,13 +9,13 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lo
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +25,12 @@ from lodgeflow.llm.corpus import doc_id, read_table, whole_text
 from lodgeflow.llm.storage import locate
 from lodgeflow.llm.suffix_arrays import suffix_array, terminated
 from lodgeflow.shipping import ship_library
-from lodgeflow.sources.scratch import scratch_path
+from lodgeflow.sources.scratch import materialize
 
 WINDOW_WORDS = 10
 
-_ITEMS_AT_ONCE = 4096
+_BLOCK_BYTES = 2 << 20
+_BLOCKS_REMEMBERED = 32
 _OVERLAP = (
     "n_words long, n_hit long, item_ids array<string>, "
     "matches array<struct<start: long, length: long>>"
@@ -158,7 +159,11 @@ class _Shard:
         self.suffixes = suffix_array(self.text)
 
     def search(self, items: Texts) -> Iterator[_Found]:
-        """Narrow the rows of every item suffix word by word, for as long as any are left."""
+        """Narrow the rows of every item suffix word by word, for as long as any are left.
+
+        A suffix is let go once all its matches are seen to continue those of the suffix before
+        it, which holds them from there on. So a long match is followed once, not once per word.
+        """
         words, offsets = items.words(ALPHANUMERIC)
         known = arrays.find(words.to_arrow(), self.vocabulary)
         symbols = np.where(known < 0, -1, known + len(self.offsets) - 1)
@@ -168,11 +173,14 @@ class _Shard:
         low, high = np.zeros_like(starts), np.full_like(starts, len(self.text))
         depth = 0
         while len(starts):
-            wanted = symbols[starts + depth]
+            wanted, rows_before = symbols[starts + depth], high - low
             low = self._first_row_from(wanted, depth, low, high)
             high = self._first_row_from(wanted + 1, depth, low, high)
             depth += 1
-            starts, owners, low, high = np.stack((starts, owners, low, high))[:, low < high]
+            own = low < high
+            if depth > 1:
+                own[1:] &= (np.diff(starts) > 1) | ((high - low)[:-1] < rows_before[1:])
+            starts, owners, low, high = np.stack((starts, owners, low, high))[:, own]
             yield _Found(depth, owners, starts - offsets[owners], sizes[owners], low, high)
             longer = starts + depth < offsets[owners + 1]
             starts, owners, low, high = np.stack((starts, owners, low, high))[:, longer]
@@ -193,21 +201,21 @@ class _Shard:
         return low
 
 
-def _store(benchmark: DataFrame) -> str:
-    path = scratch_path(benchmark.sparkSession, "benchmark")
+def _store(benchmark: DataFrame) -> list[str]:
+    """Write the items to the shared folder in blocks of bounded size, and return their files."""
     text = whole_text().cast("binary").alias("text")
-    benchmark.select(F.col("item_id").cast("string"), text).distinct().write.parquet(path)
-    return path
+    items = benchmark.select(F.col("item_id").cast("string"), text).distinct()
+    size = items.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+    blocks = items.repartition(1 + size // _BLOCK_BYTES)
+    return sorted(map(unquote, materialize(blocks).inputFiles()))
 
 
-def _item_blocks(location: str) -> Iterator[tuple[pa.Array, Texts]]:
-    files, folder = locate(location)
-    for entry in files.get_file_info(fs.FileSelector(folder)):
-        if entry.extension == "parquet":
-            with pq.ParquetFile(entry.path, filesystem=files) as stored:
-                for batch in stored.iter_batches(_ITEMS_AT_ONCE, use_threads=False):
-                    texts = Texts.of(batch["text"])
-                    yield from ((batch["item_id"][rows], texts[rows]) for rows in texts.portions())
+@lru_cache(maxsize=_BLOCKS_REMEMBERED)
+def _item_block(location: str) -> tuple[pa.Array, Texts]:
+    files, path = locate(location)
+    with pq.ParquetFile(path, filesystem=files) as stored:
+        items = stored.read(use_threads=False)
+    return items["item_id"].combine_chunks(), Texts.of(items["text"])
 
 
 def _overlap(benchmark: DataFrame, window_words: int, shard_bytes: int) -> Column:
@@ -217,18 +225,19 @@ def _overlap(benchmark: DataFrame, window_words: int, shard_bytes: int) -> Colum
     return per_text(search, whole_text(), _OVERLAP, shard_bytes)
 
 
-def _overlap_in_shard(benchmark: str, window_words: int, documents: Texts) -> pa.Array:
+def _overlap_in_shard(benchmark: list[str], window_words: int, documents: Texts) -> pa.Array:
     shard = _Shard(documents)
     longest = np.zeros(len(shard.text), np.int64)
     item_ids = [set() for _ in range(len(documents))]
-    for ids, items in _item_blocks(benchmark):
+    for ids, items in map(_item_block, benchmark):
         for found in shard.search(items):
             needed = np.minimum(found.item_sizes, window_words)
             enough = needed <= found.length
             low, first = np.unique(found.low[enough], return_index=True)
             places = shard.places(low, found.high[enough][first])
             longest[places] = np.maximum(longest[places], found.length)
-
+            if found.length > window_words:
+                continue
             windows = np.stack((found.items, found.low, found.high))[:, needed == found.length]
             for row, item in _documents_and_items(shard, *np.unique(windows, axis=1)):
                 item_ids[row].add(ids[item].as_py())
@@ -261,13 +270,13 @@ def _documents_and_items(
 
 
 def _longest_per_shard(
-    benchmark: str, shard_bytes: int, batches: Iterator[pa.RecordBatch]
+    benchmark: list[str], shard_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         documents = Texts.of(batch["text"])
         for portion in documents.portions(shard_bytes):
             shard, doc_ids = _Shard(documents[portion]), batch["doc_id"][portion]
-            for ids, items in _item_blocks(benchmark):
+            for ids, items in map(_item_block, benchmark):
                 yield _longest_per_item(shard, doc_ids, ids, items)
 
 

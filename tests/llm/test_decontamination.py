@@ -47,7 +47,8 @@ def test_odd_rows_and_items(spark):
     assert_same_rows(found.drop("matches"), plain.benchmark_overlap(odd_rows(), ITEMS))
 
 
-def test_dense_matches_in_many_shards(spark):
+def test_dense_matches_in_many_shards_and_blocks_of_items(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_BLOCK_BYTES", 30)
     rows, items = random_texts(1, 60, 40), random_texts(2, 12, 12)
     found = decontamination.benchmark_overlap(frame(spark, rows), benchmark(spark, items), 5, 200)
     assert_same_rows(found.drop("matches"), plain.benchmark_overlap(rows, items, 5))
@@ -59,6 +60,12 @@ def test_matches_are_the_longest_with_their_places(spark):
     assert found.first().matches == [(1, 4), (7, 3)]
 
 
+def test_a_very_long_item_is_matched_whole(spark):
+    documents = frame(spark, [(1, "before " + prose(1, 20_000))])
+    found = decontamination.benchmark_overlap(documents, benchmark(spark, [(7, prose(1, 20_000))]))
+    assert found.collect() == [(1, 20_001, 20_000, ["7"], [(1, 20_000)])]
+
+
 def test_each_items_longest_match_across_shards(spark):
     rows, items = random_texts(3, 30, 25)[::-1], random_texts(4, 15, 14) + [(99, "unseen")]
     expected = []
