@@ -6,6 +6,7 @@ that the ledger lacks and joins the findings back to all paths. So copies and un
 one scan in all, and editing a rule rescans with that rule only. The ledger never holds a secret.
 """
 
+import codecs
 import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -245,11 +246,18 @@ def _masked(text: Column, findings: Column, marker: str) -> Column:
     ends = F.array_prepend(F.sort_array(findings["end"]), 0)
     starts = F.array_append(F.sort_array(findings["start"]), F.length(text))
     gaps = F.filter(
-        F.zip_with(ends, starts, lambda end, start: _struct(at=end + 1, length=start - end)),
+        F.zip_with(ends, starts, lambda end, start: _struct(at=end, length=start - end)),
         lambda gap, n: (gap["length"] > 0) | (n == 0) | (n == F.size(findings)),
     )
-    kept = F.transform(gaps, lambda gap: F.substring(text, gap["at"], gap["length"]))
-    return F.array_join(kept, marker)
+
+    # In UTF-32 a character's place is known without walking the text up to it.
+    def cut(wide: Column, gap: Column) -> Column:
+        own = F.substring(wide, 4 * gap["at"] + 1, 4 * gap["length"])
+        return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), own), "UTF-32")
+
+    encoded = F.array(F.encode(text, "UTF-32"))
+    kept = F.transform(encoded, lambda wide: F.transform(gaps, lambda gap: cut(wide, gap)))
+    return F.array_join(kept[0], marker)
 
 
 def _struct(**fields: Column) -> Column:
