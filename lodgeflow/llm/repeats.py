@@ -38,6 +38,9 @@ MIN_BYTES = 50
 BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 1 << 20
 
+# A route is divided if it outweighs a shard or an average partition, but never below this.
+_LIGHT_ROUTE_BYTES = 32 << 10
+
 _PASSAGE_WINDOWS = 512
 _NOTICES_PER_BUCKET = 1 << 20
 
@@ -125,11 +128,11 @@ def _shared_passages(blocks: DataFrame, window: int) -> DataFrame:
 
 def _search_shards(passages: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """The repeated spans, with a null ``text``, and the still open parts of divided routes."""
-    heavy = (
-        passages.groupBy("route")
-        .agg(F.ceil(F.sum(F.length("text")) / shard_bytes).alias("parts"))
-        .where("parts > 1")
-    )
+    size = F.sum(F.length("text"))
+    partitions = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = (passages.agg(size).first()[0] or 0) // partitions
+    heaviest = min(shard_bytes, max(fair_share, _LIGHT_ROUTE_BYTES))
+    heavy = passages.groupBy("route").agg(F.ceil(size / heaviest).alias("parts")).where("parts > 1")
     part = F.pmod(F.xxhash64("block", "start"), F.col("parts"))
     return (
         lookup(passages, materialize(heavy), ["route"], "left")
