@@ -8,9 +8,11 @@ appended to the toxic one, so that ordinary wording costs the same under both.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
@@ -25,6 +27,9 @@ MAX_STEM = 16
 # A stem is telling if it is this many times as frequent in toxic text, and not by chance.
 MIN_RATIO = 5
 
+# One text speaks for a stem with at most this many different words.
+WORDS_PER_TEXT = 3
+
 # The most that the trainer may select for a dictionary.
 DICTIONARY_BYTES = 32 << 10
 
@@ -46,21 +51,20 @@ def framed_words(texts: Texts) -> tuple[Texts, np.ndarray]:
 class LabelledWords:
     """Which labelled text uses which word.
 
-    A word counts once between the same neighbours, so copies, near copies and boilerplate are one
-    piece of evidence however often they are labelled.
+    A word counts once in a text and once between the same neighbours, so copies, near copies and
+    boilerplate are one piece of evidence however often they are labelled.
     """
 
     def __init__(self, texts: Texts, toxic: np.ndarray):
-        words, firsts = framed_words(texts)
-        encoded = words.to_arrow().dictionary_encode()
-        numbers = encoded.indices.to_numpy()
-        phrases = np.zeros(len(numbers), np.uint64)
-        for shift in range(-2, 3):
-            phrases = (phrases + np.roll(numbers, shift).astype(np.uint64)) * MIXER
-        uses = np.unique(phrases, return_index=True)[1]
-        self._vocabulary, self._toxic = encoded.dictionary, toxic
-        self._words = numbers[uses]
-        self._texts = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(firsts))[uses]
+        framed = (framed_words(texts[rows]) for rows in texts.portions())
+        words, counts = zip(*((words.to_arrow(), np.diff(firsts)) for words, firsts in framed))
+        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        numbers = words.indices.to_numpy()
+        owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.concatenate(counts))
+        uses = _first_of_each_phrase(numbers)
+        pairs = np.sort(numbers[uses].astype(np.int64) * len(texts) + owners[uses])
+        self._vocabulary, self._toxic = words.dictionary, toxic
+        self._words, self._texts = np.array(np.divmod(pairs[changes(pairs)], len(texts)), np.int32)
 
     def train_dictionaries(self, chosen: np.ndarray) -> tuple[bytes, bytes]:
         """The contents of the toxic and of the ordinary dictionary, from the chosen texts.
@@ -71,11 +75,12 @@ class LabelledWords:
         stem_sizes, in_toxic = self._telling_stems(words, texts), self._toxic[texts]
         telling = words[in_toxic & (stem_sizes[words] > 0)]
         spelled = self._vocabulary.take(telling).to_pylist()
-        stems = [word[:size] for word, size in zip(spelled, stem_sizes[telling])]
+        uses = Counter(word[:size] for word, size in zip(spelled, stem_sizes[telling]))
+        stems = [stem for stem, _ in uses.most_common()]
 
         harmless = np.unique(words[~in_toxic & (stem_sizes[words] == 0)])
         ordinary = Texts.of(self._vocabulary.take(harmless)).data.tobytes()
-        near = sorted({part for stem in set(stems) for part in _shared_parts(stem, ordinary)})
+        near = sorted({part for stem in stems for part in _shared_parts(stem, ordinary)})
         distinctive, common = _train(stems), _train(near) + bytes(8)
         return distinctive + common, bytes(len(distinctive)) + common
 
@@ -90,7 +95,8 @@ class LabelledWords:
             words, texts = words[lengths[words] >= size], texts[lengths[words] >= size]
             stem = pc.binary_slice(self._vocabulary, 0, size).dictionary_encode().indices.to_numpy()
             pairs = np.sort(stem[words].astype(np.int64) * len(self._toxic) + texts)
-            used, users = np.divmod(pairs[changes(pairs)], len(self._toxic))
+            earlier = np.pad(pairs, (WORDS_PER_TEXT, 0), constant_values=-1)[: len(pairs)]
+            used, users = np.divmod(pairs[pairs != earlier], len(self._toxic))
             in_all = np.bincount(used, minlength=len(sizes))
             in_toxic = np.bincount(used[self._toxic[users]], minlength=len(sizes))
             surprise = _surprise(in_toxic, in_all - in_toxic, share)[stem]
@@ -99,6 +105,16 @@ class LabelledWords:
         return sizes
 
 
+def _first_of_each_phrase(numbers: np.ndarray) -> np.ndarray:
+    """The places at which a word stands between its four neighbours for the first time."""
+    phrases = np.zeros(len(numbers), np.uint64)
+    for shift in range(-2, 3):
+        phrases += np.roll(numbers, shift).view(np.uint32)
+        phrases *= MIXER
+    order = np.argsort(phrases, kind="stable")
+    return order[changes(phrases[order])]
+
+
 def _surprise(toxic: np.ndarray, ordinary: np.ndarray, share: float) -> np.ndarray:
     """Each telling stem's log-likelihood ratio against chance, and 0 for the others."""
     total = np.maximum(toxic + ordinary, 1)
@@ -122,7 +138,7 @@ def _shared_parts(stem: bytes, ordinary: bytes) -> Iterator[bytes]:
 
 
 def _train(samples: Sequence[bytes]) -> bytes:
-    """What zstandard's trainer selects from the samples, the most frequent first."""
+    """What zstandard's trainer selects from distinct samples; it would give up amid repeats."""
     if not samples:
         return b""
     # Padding keeps a segment from joining two samples, and the trainer refuses a mere handful.

@@ -88,7 +88,9 @@ def train_toxicity(
     folds = np.arange(len(texts)) % CALIBRATION_FOLDS
     for fold in np.unique(folds):
         unseen = Texts.of(texts.filter(folds == fold))
-        counts[folds == fold] = _count_windows(unseen, words.train_dictionaries(folds != fold))
+        dictionaries = words.train_dictionaries(folds != fold)
+        found = [_count_windows(unseen[rows], dictionaries) for rows in unseen.portions()]
+        counts[folds == fold] = np.concatenate(found)
     ordinary = 1 + counts[~toxic].sum(0)
     chance = ordinary[1:] / ordinary[0]
     # Platt's targets: a little short of certainty, the more so the fewer examples there are.
