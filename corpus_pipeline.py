@@ -6,7 +6,8 @@ what remains is tokenized and packed.
 
 Every stage takes a session, the documents that its predecessor kept and the folder of the tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return the documents' own columns,
-extra ones included. Nulls, repeated rows and empty tables are handled as each operator states.
+extra ones included, whatever their names. Texts of any length are read whole, a null text counts as
+empty, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,29 +19,44 @@ from lodgeflow.sources.scratch import materialize, scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the toxic documents, by a model learned from the labels outside the held-out fifth."""
+    """Remove the toxic documents, by a model learned from the labels outside the held-out fifth.
+
+    Each row is judged by its text alone, so empty texts, null ids and clean repeated rows stay.
+    """
     labels = read_table(spark, sf_dir, "labels").where(~toxicity.held_out())
     model = toxicity.train_toxicity(read_table(spark, sf_dir, "documents"), labels)
     return toxicity.drop_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each SimHash group."""
+    """Keep the document with the least id of each SimHash group.
+
+    A null id comes last, one of repeated rows stays, and all texts without words are one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove every document that has ten words in a row of a benchmark item, or all of one."""
+    """Remove every document that has ten words in a row of a benchmark item, or all of one.
+
+    Each row is judged by its text alone. An empty benchmark removes nothing.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep all documents, with a marker in the place of each secret."""
+    """Keep all documents, with a marker in the place of each secret.
+
+    Rows without one, null texts among them, are unchanged.
+    """
     return secret_scans.redact_secrets(docs, Table(spark, scratch_path(spark, "ledger")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document, with its token ids and its place in a training sequence."""
+    """Each piece of each document, with its token ids and its place in a training sequence.
+
+    Every row is packed, repeated or without an id. An empty text is one piece of one token.
+    """
     return packing.pack_documents(docs).pieces
 
 
