@@ -133,7 +133,7 @@ def _reports(args: argparse.Namespace) -> None:
     built = reports.build_reports(datasets, args.numbers or list(reports.REPORTS))
     for number, rows in built.items():
         print(reports.REPORTS[number].build.__doc__.splitlines()[0])
-        _show(rows, args)
+        _show(rows.orderBy("row_no"), args)
 
 
 def _run(args: argparse.Namespace) -> None:

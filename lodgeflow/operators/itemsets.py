@@ -18,10 +18,10 @@ def frequent_itemsets(baskets: DataFrame, one_in: int) -> DataFrame:
 
     ``baskets`` has ``items``, an array of distinct texts.
     """
-    least = max(1, -(-baskets.count() // one_in))
+    numbered = materialize(baskets.select("items", F.monotonically_increasing_id().alias("basket")))
+    least = max(1, -(-numbered.count() // one_in))
     level = materialize(
-        baskets.select("items", F.monotonically_increasing_id().alias("basket"))
-        .select("basket", F.explode("items").alias("item"))
+        numbered.select("basket", F.explode("items").alias("item"))
         .groupBy(F.shiftright("basket", 6).alias("block"), "item")
         .agg(F.expr("bit_or(shiftleft(1L, int(basket % 64))) AS held"))
         .withColumn("prefix", F.array().cast("array<string>"))

@@ -1,5 +1,6 @@
 """Equi-joins. None forces a broadcast: Spark chooses one when a side's size allows it."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -33,7 +34,8 @@ def lookup(
     if not hot:
         return rows.join(table, list(on), how)
     # The partition number parts exact copies, and unlike a random number is the same on a retry.
-    draw = F.hash(*rows.columns, F.spark_partition_id())
+    hashable = [name for name, kind in rows.dtypes if not re.search(r"map<|\bvariant\b", kind)]
+    draw = F.hash(*(f"`{name.replace('`', '``')}`" for name in hashable), F.spark_partition_id())
     dealt = rows.withColumn("_piece", F.pmod(draw, hot.piece_count))
     repeated = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), hot.piece_count - 1)))
     return dealt.join(repeated, [*on, "_piece"], how).drop("_piece")

@@ -83,7 +83,7 @@ def avg_availability_by_market(listings: DataFrame, min_count: int = 5) -> DataF
         known, ["market"], "availability_365", "avg_availability", min_count
     )
     numbered = number_rows(means, [F.desc("avg_availability"), "market"])
-    return numbered.withColumn("row_no", F.col("row_no").cast("int")).orderBy("row_no")
+    return numbered.withColumn("row_no", F.col("row_no").cast("int"))
 
 
 def top_reviewed_listings(listings: DataFrame, above: int = 80, k: int = 10) -> DataFrame:

@@ -11,9 +11,6 @@ from lodgeflow.operators.shaping import once
 
 ARRAY_FILE_BYTES = 16 << 20
 
-# Files are cut from runs of at most this many consecutive documents.
-_RUN_DOCUMENTS = 1 << 17
-
 
 def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Add ``document`` and ``_id`` to rows with a line of JSON in ``doc``.
@@ -106,12 +103,11 @@ def write_json_arrays(documents: DataFrame, path: str, file_bytes: int = ARRAY_F
     Most tools read an array whole, so a file exceeds ``file_bytes`` by at most one document.
     """
     size = F.octet_length("doc") + len(",\n")
-    bytes_before = F.sum(size).over(Window.partitionBy("run").orderBy("place")) - size
+    so_far = Window.partitionBy("task").orderBy("task").rowsBetween(Window.unboundedPreceding, 0)
     arrays = (
-        documents.select("doc", F.monotonically_increasing_id().alias("place"))
-        .withColumn("run", F.expr(f"place DIV {_RUN_DOCUMENTS}"))
-        .withColumn("file", F.floor(bytes_before / file_bytes))
-        .groupBy("run", "file")
+        documents.select("doc", F.spark_partition_id().alias("task"))
+        .withColumn("file", F.floor((F.sum(size).over(so_far) - size) / file_bytes))
+        .groupBy("task", "file")
         .agg(F.collect_list("doc").alias("docs"))
         .select(F.concat(F.lit("[\n"), F.array_join("docs", "\n,"), F.lit("\n]")))
     )

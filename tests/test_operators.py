@@ -116,6 +116,11 @@ def test_ranges_cover_every_row_once_whatever_the_ids(spark):
     assert ranking.even_ranges(rows.limit(0), "id", 4) == []
 
 
+def test_a_salted_lookup_carries_maps_and_dotted_names(spark, split_hot_keys):
+    rows = spark.range(200).selectExpr("1 AS key", "map('a', id) AS tags", "id AS `a.b`")
+    assert lookup(rows, spark.sql("SELECT 1 AS key"), ["key"]).count() == 200
+
+
 def test_flatten_refuses_clashing_names(spark):
     with pytest.raises(ValueError, match="name"):
         flatten(spark.sql("SELECT 'a' AS name, named_struct('name', 'b') AS host"))
