@@ -58,7 +58,7 @@ class LabelledWords:
     def __init__(self, texts: Texts, toxic: np.ndarray):
         framed = (framed_words(texts[rows]) for rows in texts.portions())
         words, counts = zip(*((words.to_arrow(), np.diff(firsts)) for words, firsts in framed))
-        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+        words = pa.concat_arrays(words).dictionary_encode()
         numbers = words.indices.to_numpy()
         owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.concatenate(counts))
         uses = _first_of_each_phrase(numbers)

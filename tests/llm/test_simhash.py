@@ -18,13 +18,14 @@ def signed(value):
 def test_sample_documents(spark, sample_dir):
     groups = plain.simhash_groups(sample_rows(sample_dir))
     expected = [(doc_id, f"{value:016x}", component) for doc_id, value, component in groups]
-    assert len({row[1] for row in expected}) > len({row[2] for row in expected})
     assert_same_rows(simhash.query_near_duplicate_groups(spark, sample_dir), expected)
 
 
-def test_odd_rows_and_a_hot_group_of_copies(spark, split_hot_keys):
+def test_odd_rows_near_copies_and_a_hot_group_of_copies(spark, split_hot_keys):
     rows = odd_rows() + [(100 + no, prose(100).upper()) for no in range(40)]
+    rows += [(300 - no, prose(200, 1000 + 5 * no)) for no in range(30)]
     expected = [(i, signed(value), c) for i, value, c in plain.simhash_groups(rows, size=2)]
+    assert len({row[1] for row in expected}) > len({row[2] for row in expected}) + 10
     assert_same_rows(simhash.near_duplicate_groups(frame(spark, rows), shingle_words=2), expected)
 
 
