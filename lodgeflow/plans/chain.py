@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgeflow.operators.shaping import flatten
 from lodgeflow.plans.loading import Collection, read_dimensions
-from lodgeflow.plans.reports import run_all_reports
+from lodgeflow.plans.reports import REPORT_FIELDS, run_all_reports
 from lodgeflow.plans.splitting import SplitOutput, split_and_write
-from lodgeflow.schema import DIMENSIONS, FACTS
+from lodgeflow.schema import DIMENSIONS, FACTS, narrowed
+from lodgeflow.session import side_by_side
 from lodgeflow.sources.collection import replace_collection
 from lodgeflow.sources.json_files import typed
 from lodgeflow.sources.outputs import Table
@@ -15,16 +16,9 @@ from lodgeflow.sources.tables import Tables
 
 
 def stored_datasets(split: SplitOutput, collection: Collection | None) -> dict[str, DataFrame]:
-    """The three flat datasets of a split, with the dimensions from ``collection`` if given."""
-    if collection is None:
-        dimensions = typed(split.documents("dimensions"), DIMENSIONS)
-    else:
-        dimensions = read_dimensions(split.spark, collection)
-    return {
-        "elemental": split.elemental(),
-        "dimensions": flatten(dimensions),
-        "facts": flatten(typed(split.documents("facts"), FACTS)),
-    }
+    """What the reports read of a split, with the dimensions from ``collection`` if given."""
+    dimensions = _dimensions(split, collection)
+    return {"elemental": split.elemental(), "dimensions": dimensions, "facts": _facts(split)}
 
 
 def documents_to_reports(lines: DataFrame, target: str) -> DataFrame:
@@ -37,12 +31,30 @@ def documents_to_reports(lines: DataFrame, target: str) -> DataFrame:
     spark = lines.sparkSession
     split = split_and_write(lines, f"{target}/split", unique_keys=True)
     collection = Table(spark, f"{target}/dimensions")
-    replace_collection(materialize(split.documents("dimensions").select("_id", "doc")), collection)
+
+    def load() -> DataFrame:
+        documents = split.documents("dimensions").select("_id", "doc")
+        replace_collection(materialize(documents), collection)
+        return _dimensions(split, collection)
+
+    dimensions, facts = side_by_side(spark, load, lambda: materialize(_facts(split)))
+    datasets = {"elemental": split.elemental(), "dimensions": dimensions, "facts": facts}
     reports = Table(spark, f"{target}/reports")
-    reports.replace(run_all_reports(stored_datasets(split, collection)))
+    reports.replace(run_all_reports(datasets))
     return reports.read()
 
 
+def _dimensions(split: SplitOutput, collection: Collection | None) -> DataFrame:
+    schema = narrowed(DIMENSIONS, REPORT_FIELDS["dimensions"])
+    if collection is None:
+        return flatten(typed(split.documents("dimensions"), schema))
+    return flatten(read_dimensions(split.spark, collection, schema))
+
+
+def _facts(split: SplitOutput) -> DataFrame:
+    return flatten(typed(split.documents("facts"), narrowed(FACTS, REPORT_FIELDS["facts"])))
+
+
 def query_documents_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from the source collection to the six reports."""
     return documents_to_reports(Tables(spark, data_dir).lines, scratch_path(spark, "chain"))

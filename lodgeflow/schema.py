@@ -4,6 +4,8 @@ The split is vertical: every dataset has one row per listing, and they join one
 Keys are text, so ``007`` and ``7`` are different listings. Timestamps have no zone and mean UTC.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -31,6 +33,20 @@ def record(**fields: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
+def narrowed(schema: StructType, flat_names: Collection[str] | None) -> StructType:
+    """Just what flattens to these names, and the key; without names, the whole schema."""
+    if flat_names is None:
+        return schema
+    kept = {}
+    for field in schema:
+        if field.name == "_id" or field.name in flat_names:
+            kept[field.name] = field.dataType
+        elif isinstance(field.dataType, StructType):
+            if members := narrowed(field.dataType, flat_names):
+                kept[field.name] = members
+    return record(**kept)
+
+
 def pick(schema: StructType, *names: str) -> StructType:
     """The named top-level fields of ``schema``."""
     return StructType([schema[name] for name in names])

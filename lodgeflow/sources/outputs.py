@@ -75,7 +75,7 @@ class Output:
         files = [
             f"{file}\n"
             for name in self._live(self.version())
-            for file in top.find(f"{name}/{{*,*/*}}/part-*", rf"{name}/[^,}}]+")
+            for file in top.find(f"{name}/{{*,*/*=*}}/part-*", rf"{name}/[^,}}]+")
         ]
         top.write(MANIFEST, "".join(files).encode(), overwrite=True)
 
