@@ -9,7 +9,7 @@ from lodgeflow.operators.skew import HotKeys
 from lodgeflow.sources.scratch import materialize
 
 # PageRank stores its state, and takes stock, after this many steps.
-_STEPS_PER_ROUND = 7
+_STEPS_PER_CYCLE = 7
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
     at dead ends, it jumps to any node. All jumps land evenly, so they only scale the result: it
     is enough to solve ``mass = 1 + damping * inflow`` and divide by the total at the end.
 
-    Each round passes what is still missing from that equation along the edges a few times, and
+    Each cycle passes what is still missing from that equation along the edges a few times, and
     adds the best blend of those flows to the masses, as GMRES does. That takes a fraction of the
     steps of plain iteration. ``edges`` is read several times and should be stored.
     """
@@ -56,7 +56,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12)
         .select("source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share"))
         .unionByName(nodes.withColumn("target", F.col("source")), allowMissingColumns=True)
     )
-    flows = [f"flow_{step}" for step in range(_STEPS_PER_ROUND + 1)]
+    flows = [f"flow_{step}" for step in range(_STEPS_PER_CYCLE + 1)]
     state = links.where("share IS NULL").selectExpr("source", "0d AS mass", f"1d AS {flows[0]}")
     while True:
         for last, following in zip(flows, flows[1:]):

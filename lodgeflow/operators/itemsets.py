@@ -3,7 +3,7 @@
 Baskets are taken in blocks of 64, and a row says in one long which baskets of a block hold a set.
 Two frequent sets that differ only in their last item make the next larger one by a bitwise AND.
 All of it is joins and sums over such rows, so the work spreads over blocks as well as over sets,
-and neither candidates nor results pass through the driver.
+and neither candidates nor results are ever collected.
 """
 
 from pyspark.sql import DataFrame
