@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from lodgeflow import schema
 from lodgeflow.catalog import all_queries
 from lodgeflow.errors import LodgeflowError
-from lodgeflow.plans import chain, discovery, documents, loading, reports, splitting, views
+from lodgeflow.plans import chain, discovery, loading, reports, splitting, views
 from lodgeflow.session import get_session
 from lodgeflow.sources import deliveries
 from lodgeflow.sources.bucketed import BucketedTables, store_bucketed
 from lodgeflow.sources.collection import require_documents
 from lodgeflow.sources.connector import Endpoint
-from lodgeflow.sources.csv_files import read_delivered_csv
+from lodgeflow.sources.csv_files import named_csv_records
 from lodgeflow.sources.outputs import Output, Table
 from lodgeflow.sources.scratch import scratch_path
 from lodgeflow.sources.tables import Tables
@@ -74,9 +74,10 @@ def _sql(args: argparse.Namespace) -> None:
     """Run SQL over listing_elemental, listing_dimensions, listing_facts and listings."""
     tables = _tables(args)
     if args.infer:
-        inferred = documents.typed_listings(tables.lines, discovery.infer_schema(tables.lines))
-        inferred.createOrReplaceTempView("listing_documents")
-    _deliver(views.run_sql(tables, args.text), args)
+        views.register_views(tables)
+        _deliver(discovery.document_sql(tables.lines, args.text), args)
+    else:
+        _deliver(views.run_sql(tables, args.text), args)
 
 
 def _bucket(args: argparse.Namespace) -> None:
@@ -112,6 +113,13 @@ def _load_facts(args: argparse.Namespace) -> None:
     _show(load.ledger().groupBy("status").count(), args)
 
 
+def _load_folder(args: argparse.Namespace) -> None:
+    """Replace typed tables with a folder's CSV and fact files, and count what was rejected."""
+    target = Table(get_session(), args.target)
+    loading.load_folder(target.spark, args.source, target)
+    _show(target.read_beside("quarantine").groupBy("reason").count(), args)
+
+
 def _reports(args: argparse.Namespace) -> None:
     """Show the standing reports, all six or those given by number."""
     spark = get_session()
@@ -123,12 +131,10 @@ def _reports(args: argparse.Namespace) -> None:
         collection = _collection(spark, args.collection) if args.collection else None
         datasets = chain.stored_datasets(splitting.SplitOutput(spark, args.split), collection)
     else:
-        flat, dimensions, facts = args.files
-        datasets = loading.load_hybrid(
-            deliveries.read_export_files(spark, {"dimensions": dimensions, "facts": facts}),
-            Table(spark, scratch_path(spark, "dimensions")),
-            read_delivered_csv(spark, flat, schema.ELEMENTAL),
-        )
+        files = deliveries.read_export_files(spark, dict(zip(schema.DATASETS, args.files)))
+        records = named_csv_records(files.where("dataset = 'elemental'"), schema.ELEMENTAL)
+        collection = Table(spark, scratch_path(spark, "dimensions"))
+        datasets = loading.load_hybrid(files, collection, records)
     require_documents(datasets["dimensions"], "dimension")
     built = reports.build_reports(datasets, args.numbers or list(reports.REPORTS))
     for number, rows in built.items():
@@ -265,6 +271,7 @@ def _parser() -> argparse.ArgumentParser:
     command("load-facts", _load_facts, *exports).add_argument(
         "--chunks", type=int, default=loading.CHUNKS, help="in how many commits to load them"
     )
+    command("load-folder", _load_folder, "a folder of CSV files and JSON arrays of facts")
     command("outputs", _outputs).add_argument("target")
 
     sub = command("reports", _reports)

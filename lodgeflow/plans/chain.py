@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodgeflow.operators.shaping import flatten
-from lodgeflow.plans.loading import Collection, read_dimensions
-from lodgeflow.plans.reports import REPORT_FIELDS, run_all_reports
+from lodgeflow.operators.shaping import flatten, stack
+from lodgeflow.plans.loading import Collection, read_dimensions, store_documents
+from lodgeflow.plans.reports import REPORT_FIELDS, REPORTS, run_all_reports
 from lodgeflow.plans.splitting import SplitOutput, split_and_write
 from lodgeflow.schema import DIMENSIONS, FACTS, narrowed
 from lodgeflow.session import side_by_side
-from lodgeflow.sources.collection import replace_collection
 from lodgeflow.sources.json_files import typed
 from lodgeflow.sources.outputs import Table
 from lodgeflow.sources.scratch import materialize, scratch_path
@@ -21,6 +20,17 @@ def stored_datasets(split: SplitOutput, collection: Collection | None) -> dict[s
     return {"elemental": split.elemental(), "dimensions": dimensions, "facts": _facts(split)}
 
 
+def load_stage(spark: SparkSession, split: str, collection: Collection) -> int:
+    """Replace the collection with the dimensions of the split at a location; return the recount."""
+    documents = SplitOutput(spark, split).documents("dimensions").select("_id", "doc")
+    return store_documents(materialize(documents), collection)
+
+
+def report_stage(spark: SparkSession, split: str, collection: Collection) -> DataFrame:
+    """All six reports from a split's files and a collection, which must hold documents."""
+    return run_all_reports(stored_datasets(SplitOutput(spark, split), collection))
+
+
 def documents_to_reports(lines: DataFrame, target: str) -> DataFrame:
     """Split the lines, load the dimensions, and answer all six reports from what was stored.
 
@@ -33,8 +43,7 @@ def documents_to_reports(lines: DataFrame, target: str) -> DataFrame:
     collection = Table(spark, f"{target}/dimensions")
 
     def load() -> DataFrame:
-        documents = split.documents("dimensions").select("_id", "doc")
-        replace_collection(materialize(documents), collection)
+        load_stage(spark, split.path, collection)
         return _dimensions(split, collection)
 
     dimensions, facts = side_by_side(spark, load, lambda: materialize(_facts(split)))
@@ -58,3 +67,30 @@ def _facts(split: SplitOutput) -> DataFrame:
 def query_documents_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from the source collection to the six reports."""
     return documents_to_reports(Tables(spark, data_dir).lines, scratch_path(spark, "chain"))
+
+
+def query_run_stages_separately(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run split, load and reports as jobs that share only stored data, and count each output."""
+    split, loaded = scratch_path(spark, "split"), scratch_path(spark, "dimensions")
+    split_and_write(Tables(spark, data_dir).lines, split, unique_keys=True)
+    load_stage(spark, split, Table(spark, loaded))
+    answers = materialize(report_stage(spark, split, Table(spark, loaded)))
+
+    def account(stage: str, name: str, rows: DataFrame, items="NULL", measure="NULL") -> DataFrame:
+        return rows.selectExpr(
+            f"'{stage}' AS stage",
+            f"'{name}' AS output_name",
+            "count(*) AS row_count",
+            f"bigint({items}) AS item_total",
+            f"double({measure}) AS measure_total",
+        )
+
+    totals = ("nvl(sum(item_count), 0)", "nvl(sum(measure), 0)")
+    reports = {f"report_{no}": answers.where(f"report_no = {no}") for no in REPORTS}
+    return stack(
+        [
+            *(account("split", *stored) for stored in SplitOutput(spark, split).datasets().items()),
+            account("load", "collection", Table(spark, loaded).read()),
+            *(account("reports", name, rows, *totals) for name, rows in reports.items()),
+        ]
+    )

@@ -19,6 +19,7 @@ NEED_DOCUMENTS = {
     "documents_to_reports",
     "load_hybrid",
     "run_reports",
+    "run_stages_separately",
     "sync_document_database",
 }
 

@@ -211,6 +211,37 @@ def test_an_inferred_schema_reads_declared_and_undeclared_fields(spark, sample_d
     assert_same_rows(inferred.select("doc_no", "weekly_price"), weekly)
 
 
+def test_a_question_about_undeclared_fields(spark, tmp_path):
+    texts = [
+        '{"_id": 1, "host": {"host_response_rate": 90, "host_checks": [null, "phone"]}}',
+        '{"_id": 1, "host": {"host_response_rate": {"$numberInt": "95"}}, "weekly_price": "7.005"}',
+        '{"_id": 2, "host": {"host_response_rate": 1.0}, "reviews": [{"reviewer_name": ""}, {}]}',
+        '{"_id": 3, "address": {"country": ""}, "host": {"host_checks": ["Phone"]}}',
+        '{"weekly_price": 999}',
+    ]
+    lines = [{"doc_no": no, "doc": text} for no, text in enumerate(texts)]
+    assert_same_rows(
+        discovery.query_undeclared_fields(spark, write_tables(tmp_path, listing_docs=lines)),
+        [(None, 3, 92.5, None, Decimal("7.01"), 1, 1), ("", 1, None, None, None, 0, 0)],
+    )
+
+
+def test_separate_stages_account_for_every_output(spark, tmp_path):
+    loft = '"property_type": "Loft", "address": {"country": "C"}, "amenities": ["TV"], "price": 9'
+    texts = [f'{{"_id": {key}, {loft}}}' for key in (1, 2, 3, 3)] + ["{"]
+    lines = [{"doc_no": no, "doc": text} for no, text in enumerate(texts)]
+    answered = {1: (1, 3, 9.0), 6: (4, 3, 0.0)}
+    assert_same_rows(
+        chain.query_run_stages_separately(spark, write_tables(tmp_path, listing_docs=lines)),
+        [
+            *(("split", name, 3, None, None) for name in DATASETS),
+            ("split", "quarantine", 2, None, None),
+            ("load", "collection", 3, None, None),
+            *(("reports", f"report_{no}", *answered.get(no, (0, 0, 0.0))) for no in range(1, 7)),
+        ],
+    )
+
+
 def test_elemental_split(spark, data_dir):
     expected = [(no, *plain.row(document, ELEMENTAL).values()) for no, document in usable(data_dir)]
     assert_same_rows(splitting.query_split_elemental(spark, data_dir), expected)
