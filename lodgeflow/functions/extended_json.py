@@ -101,6 +101,12 @@ def elements(value: str, *path: str) -> Column:
     return F.expr(_elements(_at(value, *path)))
 
 
+def bare_numbers(value: str, *path: str) -> Column:
+    """The array at ``path`` as doubles; an element that is quoted, wrapped or no number is null."""
+    number = f"try_cast({_unmarked('to_json(item)')} AS double)"
+    return F.expr(f"transform({_elements(_at(value, *path))}, item -> {number})")
+
+
 def document_key(document: str) -> Column:
     """``_id`` as text: a non-empty string, a whole number, or either in a wrapper; else null."""
     forms = [_at(document, "_id", wrapper) for wrapper in _KEY_WRAPPERS] + [_at(document, "_id")]

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from lodgeflow.functions.amounts import percent
 from lodgeflow.functions.text import filled
+from lodgeflow.functions.times import month_start
 from lodgeflow.operators.graphs import page_rank
 from lodgeflow.operators.joins import lookup
 from lodgeflow.operators.ranking import top_k_per_group
 from lodgeflow.operators.summaries import grouped_count
-from lodgeflow.operators.windows import GroupWindows, greatest
-from lodgeflow.plans.feeds import listing_attributes
+from lodgeflow.operators.windows import GroupWindows, greatest, least
+from lodgeflow.plans.feeds import dated, listing_attributes
 from lodgeflow.plans.reports import is_flexible, is_well_rated
 from lodgeflow.sources.scratch import materialize
 from lodgeflow.sources.tables import Tables
@@ -77,6 +78,48 @@ def availability_bands(listings: DataFrame, min_count: int = 5) -> DataFrame:
     )
 
 
+def supply_changes(scrapes: DataFrame) -> DataFrame:
+    """The readings that put a listing on offer or take it off, each with its kind of ``change``.
+
+    That is ``entry`` the first time it is on offer, ``return`` at later times, and ``exit``. Of
+    readings at one time the last to arrive counts, so copies and lateness change nothing.
+    """
+    seen = dated(scrapes)
+    readings = seen.groupBy("listing_id", "last_scraped").agg(
+        F.max_by("delisted", "scrape_id").alias("delisted")
+    )
+    histories = GroupWindows(seen, ["listing_id"], ["last_scraped"]).add(
+        readings,
+        previous=greatest(F.struct("last_scraped", "delisted")).before(),
+        never_offered=least("delisted").before(),
+    )
+    return histories.where("delisted != nvl(previous.delisted, true)").selectExpr(
+        "listing_id",
+        "last_scraped",
+        "IF(delisted, 'exit', IF(nvl(never_offered, true), 'entry', 'return')) AS change",
+    )
+
+
+def market_supply_changes(scrapes: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each market's entries, returns and exits by month, and the listings on offer at its end.
+
+    A month without a change has no row.
+    """
+    counts = {kind: f"{kind}_count" for kind in ("entry", "return", "exit")}
+    so_far = Window.partitionBy("market").orderBy("month_start")
+    offered = F.sum(F.expr("entry_count + return_count - exit_count")).over(so_far)
+    # Counting before the join leaves a busy listing with one row for each month.
+    return (
+        supply_changes(scrapes)
+        .groupBy("listing_id", month_start("last_scraped").alias("month_start"))
+        .agg(*(F.count_if(F.col("change") == kind).alias(name) for kind, name in counts.items()))
+        .join(listing_attributes(listings, "market"), "listing_id")
+        .groupBy("market", "month_start")
+        .agg(*(F.sum(name).alias(name) for name in counts.values()))
+        .withColumn("offered_count", offered)
+    )
+
+
 def market_moves(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     """How often (``weight``) a guest's next review was in ``target`` after one in ``source``."""
     order = ["review_date", "review_id"]
@@ -122,6 +165,12 @@ def query_availability_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability_bands(Tables(spark, data_dir).listings("dimensions", "facts"))
 
 
+def query_market_supply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each market's supply by month: listings that enter, leave and come back."""
+    tables = Tables(spark, data_dir)
+    return market_supply_changes(tables.scrapes, tables.flat("dimensions"))
+
+
 def query_market_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank markets by how guests move between them from one review to the next."""
     tables = Tables(spark, data_dir)
