@@ -3,7 +3,7 @@
 import io
 import struct
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from urllib.parse import quote
 
 VERSION = "WARC/1.1"
@@ -14,11 +14,16 @@ _CONTROLS = {code: quote(chr(code)) for code in (*range(0x20), 0x7F)}
 
 # A gzip header (RFC 1952) with one extra field, "LF": the sizes of the member and of its content.
 # Other readers ignore the field. With it, this one jumps over a record without inflating it.
-_MEMBER_PREFIX = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff\x14\0LF\x10\0"
+_GZIP_START = b"\x1f\x8b\x08\x04\0\0\0\0\0\xff"
+_MEMBER_PREFIX = _GZIP_START + b"\x14\0LF\x10\0"
 _MEMBER_SIZES = struct.Struct("<QQ")
 _MEMBER_HEAD = len(_MEMBER_PREFIX) + _MEMBER_SIZES.size
 _MEMBER_END = struct.Struct("<II")
 
+# How a gzip member without content ends: an empty block, and a checksum and size of zero.
+_EMPTY_MEMBER_END = b"\x03\0" + _MEMBER_END.pack(0, 0)
+SPLITS_PER_FILE = 64
+
 _HEADER_STEP = 512
 _INPUT_STEP = 4096
 _SKIP_STEP = 1 << 20
@@ -40,13 +45,39 @@ def encode_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
     return b"".join((_MEMBER_PREFIX, sizes, deflated, end))
 
 
-def walk_records(file: io.BufferedReader) -> Iterator[tuple[dict[str, str], Callable[[], bytes]]]:
+def encode_footer(ends: Sequence[int]) -> bytes:
+    """An empty gzip member whose extra field, "LS", lists where some of a file's records end.
+
+    The last of ``ends`` is where the footer begins. Other readers see no content in it.
+    """
+    field = struct.pack(f"<{len(ends)}QB", *ends, len(ends))
+    head = struct.pack("<H2sH", len(field) + 4, b"LS", len(field))
+    return b"".join((_GZIP_START, head, field, _EMPTY_MEMBER_END))
+
+
+def split_points(file: io.IOBase, size: int) -> list[int]:
+    """The offsets inside a file at which a walk may begin; none without a footer of its own."""
+    file.seek(max(0, size - len(encode_footer([0] * SPLITS_PER_FILE))))
+    tail = file.read()
+    field = tail.removesuffix(_EMPTY_MEMBER_END)
+    if not field or not 0 < 8 * field[-1] < len(field):
+        return []
+    ends = struct.unpack(f"<{field[-1]}Q", field[-1 - 8 * field[-1] : -1])
+    footer = encode_footer(ends)
+    # In archives that were joined end to end, the last footer describes only its own part.
+    return list(ends[:-1]) if tail.endswith(footer) and ends[-1] + len(footer) == size else []
+
+
+def walk_records(
+    file: io.BufferedReader, end: int | None = None
+) -> Iterator[tuple[dict[str, str], Callable[[], bytes]]]:
     """Each record's headers, by lower-case name, and a function that reads its block.
 
     A block that is not read before the next step is skipped. The file may be plain, gzipped
-    record by record or gzipped as a whole.
+    record by record or gzipped as a whole. The walk goes from where the file stands up to ``end``,
+    which is a split point or the end of the file.
     """
-    content = _Content(file)
+    content = _Content(file, end)
     while (head := content.read_head()) is not None:
         headers = _parse_fields(head)
         if not headers.get("content-length", "").isdecimal():
@@ -83,8 +114,8 @@ def _parse_fields(head: bytes) -> dict[str, str]:
 class _Content:
     """The uncompressed bytes of a file, inflated only as far as they are asked for."""
 
-    def __init__(self, file: io.BufferedReader):
-        self._file = file
+    def __init__(self, file: io.BufferedReader, end: int | None):
+        self._file, self._end = file, end
         self._gzipped = file.peek(2)[:2] == _MEMBER_PREFIX[:2]
         self._ready = self._input = b""
         self._inflater = self._member_end = None
@@ -148,7 +179,8 @@ class _Content:
         return b""
 
     def _begin_member(self) -> bool:
-        start = self._file.tell()
+        if (start := self._file.tell()) == self._end:
+            return False
         self._input, self._member_end = self._file.read(_MEMBER_HEAD), None
         if len(self._input) == _MEMBER_HEAD and self._input.startswith(_MEMBER_PREFIX):
             size, self._member_left = _MEMBER_SIZES.unpack_from(self._input, len(_MEMBER_PREFIX))

@@ -3,7 +3,10 @@
 Reading takes a file or a folder of ``.warc`` and ``.warc.gz`` files, and two options:
 
     payloads         ``false`` leaves ``payload`` null and reads headers only
-    partitionBytes   how many bytes of files one task reads; a larger file is a task of its own
+    partitionBytes   how many bytes of files one task reads
+
+A larger file is shared between tasks if this source wrote it: its footer lists where it can be
+cut. A large file from another tool is one task's, as a payload can imitate any record boundary.
 
 Conditions on the header columns are pushed down. They are tested as soon as a header is parsed,
 and the block of a record that fails them is skipped. A damaged file is an error.
@@ -17,7 +20,11 @@ import io
 import operator
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,7 +32,15 @@ from pyspark.sql import datasource as ds
 from pyspark.sql.types import StructType
 
 from lodgeflow.llm.storage import absolute, locate
-from lodgeflow.llm.warc_records import DamagedArchive, encode_record, payload_of, walk_records
+from lodgeflow.llm.warc_records import (
+    SPLITS_PER_FILE,
+    DamagedArchive,
+    encode_footer,
+    encode_record,
+    payload_of,
+    split_points,
+    walk_records,
+)
 
 PARTITION_BYTES = 128 << 20
 FILE_BYTES = 1 << 30
@@ -89,9 +104,24 @@ class WarcDataSource(ds.DataSource):
         return WarcWriter(self.options)
 
 
+class Split(NamedTuple):
+    """The whole records that lie between two offsets of a file."""
+
+    path: str
+    start: int
+    end: int
+
+
+@dataclass
+class ArchiveSplits(ds.InputPartition):
+    """What one task reads."""
+
+    splits: list[Split]
+
+
 @dataclass
-class ArchiveFiles(ds.InputPartition, ds.WriterCommitMessage):
-    """The files that one task reads, or has written."""
+class ArchiveFiles(ds.WriterCommitMessage):
+    """The files that one task has written."""
 
     paths: list[str]
 
@@ -109,26 +139,28 @@ class WarcReader(ds.DataSourceReader):
         self.conditions = [condition for condition in filters if _is_on_header(condition)]
         return [condition for condition in filters if not _is_on_header(condition)]
 
-    def partitions(self) -> Sequence[ArchiveFiles]:
+    def partitions(self) -> Sequence[ArchiveSplits]:
         files, path = locate(self.location)
         found = [files.get_file_info(path)]
         if not found[0].is_file:
             listed = files.get_file_info(fs.FileSelector(path, recursive=True))
             found = [entry for entry in listed if entry.is_file and entry.path.endswith(_SUFFIXES)]
-        planned, load = [ArchiveFiles([])], 0
-        for entry in sorted(found, key=lambda entry: (-entry.size, entry.path)):
-            cost = entry.size + self.partition_bytes // _FILES_PER_PARTITION
+        with ThreadPoolExecutor() as pool:
+            splits = list(chain.from_iterable(pool.map(partial(self._splits, files), found)))
+        planned, load = [ArchiveSplits([])], 0
+        for split in sorted(splits, key=lambda split: (split.start - split.end, split)):
+            cost = split.end - split.start + self.partition_bytes // _FILES_PER_PARTITION
             if load and load + cost > self.partition_bytes:
-                planned.append(ArchiveFiles([]))
+                planned.append(ArchiveSplits([]))
                 load = 0
-            planned[-1].paths.append(entry.path)
+            planned[-1].splits.append(split)
             load += cost
         return planned
 
-    def read(self, partition: ArchiveFiles) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: ArchiveSplits) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
-        for path in partition.paths:
-            for record in self._records(path):
+        for split in partition.splits:
+            for record in self._records(*split):
                 records.append(record)
                 size += len(record["payload"] or b"")
                 if size >= _BATCH_BYTES or len(records) == _BATCH_RECORDS:
@@ -137,11 +169,22 @@ class WarcReader(ds.DataSourceReader):
         if records:
             yield pa.RecordBatch.from_pylist(records, _SCHEMA)
 
-    def _records(self, path: str) -> Iterator[dict]:
+    def _splits(self, files: fs.FileSystem, entry: fs.FileInfo) -> list[Split]:
+        cuts = [0]
+        if entry.size > self.partition_bytes:
+            with files.open_input_file(entry.path) as file:
+                points = split_points(file, entry.size)
+            for point, following in pairwise([*points, entry.size]):
+                if following - cuts[-1] > self.partition_bytes:
+                    cuts.append(point)
+        return [Split(entry.path, *bounds) for bounds in pairwise([*cuts, entry.size])]
+
+    def _records(self, path: str, start: int, end: int) -> Iterator[dict]:
         files, _ = locate(self.location)
         with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as file:
+            file.seek(start)
             try:
-                for headers, read_block in walk_records(file):
+                for headers, read_block in walk_records(file, end):
                     record = {column: headers.get(name) for column, name in HEADER_COLUMNS.items()}
                     record.update(file=path, content_length=int(headers["content-length"]))
                     if all(_holds(condition, record) for condition in self.conditions):
@@ -170,10 +213,13 @@ class WarcWriter(ds.DataSourceArrowWriter):
             files.create_dir(folder)
             written.paths.append(f"{folder}/{uuid.uuid4().hex}.warc.gz{_UNFINISHED}")
             with files.open_output_stream(written.paths[-1], None, _BUFFER_BYTES) as stream:
-                size = 0
+                size, ends = 0, {}
                 while member and size < self.file_bytes:
-                    size += stream.write(member)
+                    share = size * SPLITS_PER_FILE // self.file_bytes
+                    size = ends[share] = size + stream.write(member)
                     member = next(members, None)
+                if len(ends) > 1:
+                    stream.write(encode_footer(list(ends.values())))
         return written
 
     def commit(self, messages: list[ArchiveFiles]) -> None:

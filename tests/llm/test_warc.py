@@ -131,6 +131,28 @@ def test_files_are_planned_into_partitions_and_damage_names_its_file(spark, tmp_
         warc.read_warc(spark, tmp_path).collect()
 
 
+def test_a_large_file_is_shared_between_tasks(spark, tmp_path):
+    # Each block holds an archive itself, so a search for record boundaries would go astray.
+    blocks = [random.Random(no).randbytes(no * 300) + MEMBERS[1] for no in range(40)]
+    rows = [({"WARC-Type": str(no)}, block) for no, block in enumerate(blocks)]
+    records = spark.createDataFrame(rows, "headers map<string, string>, block binary").coalesce(1)
+    warc.register(spark)
+    records.write.format("warc").mode("append").option("fileBytes", 300_000).save(str(tmp_path))
+    (file,) = tmp_path.iterdir()
+    expected = [(str(no), block) for no, block in enumerate(blocks)]
+    assert [read() for _, read in walk(gzip.decompress(file.read_bytes()))] == blocks
+
+    found = warc.read_warc(spark, tmp_path, True, 50_000).select("record_type", "payload")
+    assert found.rdd.getNumPartitions() >= 5
+    assert_same_rows(found, expected)
+    assert warc.read_warc(spark, tmp_path, False, 50_000).count() == len(blocks)
+
+    file.write_bytes(file.read_bytes() * 2)
+    joined = warc.read_warc(spark, tmp_path, True, 50_000).select("record_type", "payload")
+    assert joined.rdd.getNumPartitions() == 1
+    assert_same_rows(joined, expected * 2)
+
+
 def test_no_pages(spark, tmp_path):
     warc.archive_pages(pages(spark, []), tmp_path / "new")
     assert warc.archived_pages(spark, tmp_path / "new").collect() == []
