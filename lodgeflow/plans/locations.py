@@ -10,7 +10,7 @@ from lodgeflow.sources.json_files import usable_documents
 from lodgeflow.sources.tables import Tables
 
 
-def located_listings(lines: DataFrame) -> DataFrame:
+def listing_coordinates(lines: DataFrame) -> DataFrame:
     """The ``_id``, ``longitude`` and ``latitude`` of each listing whose first line states them.
 
     Coordinates count only as a list of exactly two bare numbers within the range of degrees.
@@ -27,7 +27,7 @@ def located_listings(lines: DataFrame) -> DataFrame:
 
 def nearest_listings(lines: DataFrame, k: int = 5) -> DataFrame:
     """Each located listing's ``k`` nearest others, in any market, by whole metres and then key."""
-    points = located_listings(lines).withColumnRenamed("_id", "id")
+    points = listing_coordinates(lines).withColumnRenamed("_id", "id")
     return nearest_neighbours(points, k).withColumnRenamed("id", "_id")
 
 

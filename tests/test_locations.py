@@ -72,7 +72,7 @@ def test_only_a_first_line_with_two_bare_degrees_locates_a_listing(spark):
     line = '{"_id": "%s", "address": {"location": {"coordinates": %s}}}'
     lines = spark.createDataFrame(list(enumerate(line % pair for pair in stated)), DOCUMENT_LINES)
     expected = [("a", 1.0, -20.0), ("h", -180.0, 89.123456789)]
-    assert_same_rows(locations.located_listings(lines), expected)
+    assert_same_rows(locations.listing_coordinates(lines), expected)
 
 
 def test_sample_listings(spark, sample_dir):
