@@ -1,19 +1,18 @@
 """The themes that guests write about, discovered from their reviews."""
 
-from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgeflow.functions.text import filled, words
-from lodgeflow.operators.shaping import cached
+from lodgeflow.models import lda
+from lodgeflow.operators.shaping import cached, once
 from lodgeflow.plans.feeds import listing_attributes
 from lodgeflow.sources.outputs import Table
 from lodgeflow.sources.scratch import scratch_path
 from lodgeflow.sources.tables import Tables
 
-# Every pass of the training reads every review.
+# Every pass of the training draws as many reviews as there are, from all of them.
 TRAINING_PASSES = 12
 
 # Words are hashed to this many features. None is left out, though some may share a feature.
@@ -45,28 +44,30 @@ def market_topics(
     )
     remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
     encoder = HashingTF(inputCol="words", outputCol="features", numFeatures=word_features)
-    mix, names = F.array_repeat(F.lit(1 / k), k), [""] * k
-    with cached(encoder.transform(remover.transform(texts)).drop("all_words")) as mixed:
-        worded = mixed.where("size(words) > 0")
+    # Joined into one text, a review's words take less room in the cache than as an array.
+    bags = encoder.transform(remover.transform(texts)).select(
+        "listing_id", F.array_join("words", " ").alias("words"), *lda.bag_of_words("features")
+    )
+    mixed, names = bags.withColumn("mix", F.array_repeat(F.lit(1 / k), k)), [""] * k
+    with cached(bags):
+        worded = bags.where("size(features) > 0")
         if not worded.isEmpty():
-            # With all texts in each step and no memory of the step before, this is batch LDA.
-            training = {"maxIter": TRAINING_PASSES, "subsamplingRate": 1.0, "learningDecay": 1e-9}
             prior = PRIOR_WORDS / word_features
-            model = LDA(k=k, seed=1, topicConcentration=prior, **training).fit(worded)
-            names, mixed = _topic_names(model, encoder, worded), model.transform(mixed)
-            inferred = vector_to_array(F.col("topicDistribution"))
-            mix = F.when(F.size("words") > 0, inferred).otherwise(mix)
-        target.replace(_shares(mixed.select("listing_id", mix.alias("mix")), names, listings))
+            model = lda.fit(worded, k, word_features, TRAINING_PASSES, prior, seed=1)
+            names = _topic_names(model, encoder, worded)
+            mixed = lda.mixes(bags.drop("words"), model)
+        target.replace(_shares(mixed, names, listings))
     return target.read()
 
 
-def _topic_names(model: LDAModel, encoder: HashingTF, worded: DataFrame) -> list[str]:
+def _topic_names(model: lda.Topics, encoder: HashingTF, worded: DataFrame) -> list[str]:
     """Each topic's heaviest features, each spelled as the commonest word that hashes to it."""
-    heaviest = [topic.termIndices for topic in sorted(model.describeTopics(TOP_WORDS).collect())]
-    counts = worded.select(F.explode("words").alias("word")).groupBy("word").count()
+    heaviest = model.heaviest(TOP_WORDS)
+    counts = worded.select(F.explode(F.split("words", " ")).alias("word")).groupBy("word").count()
+    # Without ``once``, Spark would filter before it counts, and hash every occurrence of a word.
     spelled = dict(
         encoder.transform(counts.withColumn("words", F.array("word")))
-        .withColumn("feature", F.unwrap_udt("features")["indices"][0])
+        .withColumn("feature", once(F.unwrap_udt("features")["indices"][0]))
         .where(F.col("feature").isin([feature for topic in heaviest for feature in topic]))
         .groupBy("feature")
         .agg(F.max_by("word", F.struct("count", "word")))

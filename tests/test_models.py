@@ -4,9 +4,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from lodgeflow.models import prices, ratings, recommendations, segments, superhosts, topics
+from lodgeflow.operators.shaping import cached
 from lodgeflow.sources.outputs import Table
 from lodgeflow.sources.tables import Tables
 from tests.plain_reading import leaf
@@ -176,6 +179,29 @@ def test_every_review_with_text_counts_towards_the_topics(spark, target):
     assert {row.review_count for row in shares.collect()} == {23}
 
 
+def test_topics_equal_sparks_without_its_review_by_review_inference(spark, target, monkeypatch):
+    rng = np.random.default_rng(0)
+    # Made-up reviews, of made-up words from three themes that overlap.
+    themes = [[f"q{a}{b}" for a in firsts for b in "abcdefgh"] for firsts in ("abc", "cde", "efa")]
+    reviews = [(no, "a", " ".join(rng.choice(themes[no % 3], 1 + no % 29))) for no in range(300)]
+    feed = spark.createDataFrame(reviews, ["review_id", "listing_id", "comments"])
+    encoder = HashingTF(inputCol="words", outputCol="features", numFeatures=1024)
+    texts = feed.distinct().withColumn("words", F.split("comments", " "))
+    with cached(encoder.transform(texts)) as bags:
+        training = {"maxIter": 12, "subsamplingRate": 1.0, "learningDecay": 1e-9}
+        model = LDA(k=3, seed=1, topicConcentration=100 / 1024, **training).fit(bags)
+        mixes = [row.topicDistribution.toArray() for row in model.transform(bags).collect()]
+
+    monkeypatch.setattr(LDA, "fit", lambda *_: pytest.fail("inferred one review at a time"))
+    listings = spark.sql("SELECT 'a' _id, 'coast' market")
+    found = topics.market_topics(feed, listings, target, 3, 1024).orderBy("topic_no").collect()
+    assert [row.share for row in found] == pytest.approx(np.mean(mixes, axis=0), abs=1e-8)
+    in_use = {encoder.indexOf(word) for theme in themes for word in theme}
+    for row, topic in zip(found, sorted(model.describeTopics(6).collect()), strict=True):
+        named = [encoder.indexOf(word) for word in row.top_words.replace(",", "").split()]
+        assert named == [feature for feature in topic.termIndices if feature in in_use]
+
+
 def test_a_rare_market_among_thousands_moves_the_price(spark, target):
     constants = [f"'same' AS {name}" for name in ("country", "property_type", "room_type")]
     listings = spark.range(12_004).selectExpr(
