@@ -23,6 +23,9 @@ from lodgeflow.sources.outputs import Output
 from lodgeflow.sources.scratch import scratch_path
 from lodgeflow.sources.tables import Tables
 
+# A small table is not cut into parts of fewer listings than this, which would only make tiny files.
+_MIN_PART_LISTINGS = 1000
+
 
 def export_csv(rows: DataFrame, target: Output) -> DataFrame:
     """Write flat rows as CSV files with a header, and return what those files hold."""
@@ -48,13 +51,25 @@ def publish_listings(
 ) -> None:
     """Store whole, typed listings in a folder for each country.
 
-    A rebalance gives a small country one file and splits a large one between many tasks.
+    The dimensions, which hold the prose and name the country, are shuffled once: straight to the
+    task that writes them. The other datasets find that task by key and meet them there. A task
+    takes an even part of the listings in order of country, so a small country gets a file or two
+    and a large one is split between many tasks. ``dimensions`` is read several times and should
+    be stored.
     """
-    listings = reassemble([elemental, dimensions, unwrap_amounts(facts)])
-    placed = listings.withColumn("country_folder", _folder_name(F.col("address.country")))
+    parts = int(target.spark.conf.get("spark.sql.shuffle.partitions"))
+    # The folder comes first, so that the join leaves its rows in the order that the writer needs.
+    place = ["country_folder", "_part", "_id"]
+    placed = _placed_by_country(dimensions, parts)
+    others = reassemble([elemental, placed.select(*place).distinct(), unwrap_amounts(facts)])
+    fields = dict.fromkeys(["_id", *elemental.columns, *dimensions.columns, *facts.columns])
+    listings = (
+        placed.repartitionById(parts, "_part")
+        .join(others.repartitionById(parts, "_part"), place)
+        .select(*(f"`{name}`" for name in fields), "country_folder")
+    )
     with target.commit() as folder:
-        writer = placed.hint("rebalance", "country_folder").write.partitionBy("country_folder")
-        writer.parquet(f"{folder}/listings")
+        listings.write.partitionBy("country_folder").parquet(f"{folder}/listings")
     target.write_manifest()
 
 
@@ -68,6 +83,26 @@ def read_listings(source: Output, country: str | None = None) -> DataFrame:
     return listings.drop("country_folder")
 
 
+def _placed_by_country(dimensions: DataFrame, parts: int) -> DataFrame:
+    """``dimensions`` with each row's ``country_folder`` and ``_part``, a number below ``parts``.
+
+    The countries are laid end to end, and a hash of the key picks a position within each. Only
+    their sizes are broadcast: one row for each folder, however many listings there are.
+    """
+    named = dimensions.withColumn("country_folder", _folder_name(F.col("address.country")))
+    sizes = named.groupBy("country_folder").agg(F.count("*").alias("_size"))
+    spans = sizes.selectExpr(
+        "*",
+        "sum(_size) OVER (ORDER BY country_folder) - _size AS _start",
+        f"greatest(ceil(sum(_size) OVER () / {parts}), {_MIN_PART_LISTINGS}) AS _part_size",
+    )
+    return (
+        named.join(F.broadcast(spans), "country_folder")
+        .withColumn("_part", F.expr("int((_start + pmod(xxhash64(_id), _size)) DIV _part_size)"))
+        .drop("_size", "_start", "_part_size")
+    )
+
+
 def _folder_name(country: Column) -> Column:
     """A short name that is safe on any file system. The country itself stays in ``address``."""
     known = F.coalesce(country, F.lit(""))

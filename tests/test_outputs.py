@@ -2,10 +2,12 @@
 
 import csv
 import json
+from collections import Counter
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from lodgeflow.sources.folders import Folder
 from lodgeflow.sources.outputs import MANIFEST, KeyedTable, Output, Table
 from lodgeflow.sources.tables import Tables
 from tests import plain_reading as plain
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, listing, listing_tables, write_tables
 
 
 def documents(spark, *keys):
@@ -207,6 +209,41 @@ def test_published_listings_are_whole_and_readable_by_country(spark, awkward_dir
     assert publishing.read_listings(target, "España").collect()
 
 
+def test_publishing_joins_repeated_null_and_missing_keys_like_a_plain_join(spark, tmp_path):
+    rows = [
+        listing("twice", name="same", country="Spain"),
+        listing("twice", name="same", country="Spain"),
+        listing("moved", name="old", country="Spain", price="1"),
+        listing("moved", name="new", country="Peru", price="2"),
+        listing(None, country="Peru"),
+        listing("", country=""),
+        listing("nowhere") | {"address": None},
+    ]
+    stored = listing_tables(rows)
+    stored["listing_dimensions"].append(listing("without facts", country="Chile"))
+    tables = Tables(spark, write_tables(tmp_path / "in", **stored))
+    target = Output(spark, str(tmp_path / "out"))
+    publishing.publish_listings(tables.elemental, tables.dimensions, tables.facts, target)
+    whole = reassemble([tables.elemental, tables.dimensions, unwrap_amounts(tables.facts)])
+    assert whole.count() == 8 + 8 + 2
+    assert_same_rows(publishing.read_listings(target), whole)
+
+
+def test_a_large_country_is_shared_evenly_and_small_ones_get_few_files(spark, tmp_path):
+    rows = [listing(str(no), country="Large" if no % 3 else f"{no % 10}") for no in range(9000)]
+    tables = Tables(spark, write_tables(tmp_path / "in", **listing_tables(rows)))
+    target = Output(spark, str(tmp_path / "out"))
+    with setting(spark, "spark.sql.shuffle.partitions", "6"):
+        publishing.publish_listings(tables.elemental, tables.dimensions, tables.facts, target)
+    files_by_country, rows_by_task = Counter(), Counter()
+    for file in Path(*target.folders("listings")).glob("*/part-*"):
+        assert pq.read_schema(file).names == LISTING.names
+        files_by_country[file.parent.name] += 1
+        rows_by_task[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    assert all(files <= 2 for name, files in files_by_country.items() if "Large" not in name)
+    assert rows_by_task.total() == 9000 and max(rows_by_task.values()) < 1.1 * 9000 / 6
+
+
 def test_every_fact_is_either_clean_or_quarantined(spark, awkward_dir, tmp_path):
     facts, target = Tables(spark, awkward_dir).facts, Table(spark, str(tmp_path))
     quality.validate_facts(facts, target)

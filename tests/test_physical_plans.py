@@ -4,6 +4,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lodgeflow.catalog import all_queries
 from lodgeflow.plans import reports
@@ -23,6 +24,29 @@ def plan(spark, sample_dir):
         yield lambda name: plan_of(QUERIES[name](spark, sample_dir))
 
 
+@pytest.fixture
+def shuffled(spark, monkeypatch):
+    """The row types that cross each shuffle on the way to Parquet, if no table is broadcast."""
+    row_types, write = [], DataFrameWriter.parquet
+
+    def visit(node):
+        if node.nodeName() == "Exchange":
+            row_types.append(node.schema().catalogString())
+        for child in range(node.children().size()):
+            visit(node.children().apply(child))
+
+    def visit_and_write(writer, path):
+        visit(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", visit_and_write)
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        yield row_types
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -104,3 +128,8 @@ def test_bucketed_datasets_join_without_a_shuffle(spark, sample_dir):
             reports.avg_price_by_type_country(bucketed.listings()),
             reports.avg_price_by_type_country(tables.listings()),
         )
+
+
+def test_publishing_shuffles_the_prose_once(spark, sample_dir, shuffled):
+    QUERIES["publish_listing_table"](spark, sample_dir)
+    assert sum("description:" in row_type for row_type in shuffled) == 1
