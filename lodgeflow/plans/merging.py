Shuffle arriving reviews once in merge_feed_reviews

Symptom: merge_feed_reviews shuffled 177 MB to merge 51 MB of Parquet.
Evidence: The feed crossed the network twice with its comments: 60 MB to drop repeats, then 51 MB for the null-safe join, whose keys cannot reuse that partitioning.
Fix: Ordinary reviews take a plain anti join and lose their repeats in the same task. Reviews with a null in their identity, or repeated very often, are still reduced first and joined null-safely.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 365 -> 326 s, shuffle 1.95 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 1.23 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1211 -> 931 s, shuffle 12.17 -> 5.81 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 7.41 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 403 -> 285 MB; with hot keys, at 1 GB of input CPU 329 -> 297 s, shuffle 1.92 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.20 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -14,6 +14,7 @@ from lodgeflow.functions.amounts import unwrap_amounts
 from lodgeflow.operators.joins import null_safe_join
 from lodgeflow.operators.ranking import first_per_key, last_per_key
 from lodgeflow.operators.shaping import flatten
+from lodgeflow.operators.skew import HotKeys
 from lodgeflow.plans.exports import FAULT, PLACE, exported_elements, unloadable, whereabouts
 from lodgeflow.plans.feeds import SCRAPE_ORDER, asking_prices, dated, listing_attributes
 from lodgeflow.plans.reviews import embedded_reviews
@@ -96,14 +97,22 @@ def start_review_table(facts: DataFrame, reviews: Table) -> None:
 def merge_reviews(feed: DataFrame, reviews: Table) -> None:
     """Append the feed's reviews that the table lacks, each under its lowest ``review_id``.
 
-    Of the stored reviews only the identities are read, and none is written again.
+    Of the stored reviews only the identities are read, and none is written again. An ordinary
+    review is shuffled once, as a plain join leaves its repeats together in one task. The few with
+    a null in their identity, or with too many repeats for a task, are reduced before they join.
     """
     arrived = feed.selectExpr(
         *REVIEW_IDENTITY, "comments", "true AS from_feed", "review_id AS source_no"
     )
-    distinct = first_per_key(arrived, REVIEW_IDENTITY, ["source_no"])
     stored = reviews.read().select(*REVIEW_IDENTITY)
-    reviews.append(null_safe_join(distinct, stored, REVIEW_IDENTITY, "left_anti"))
+    has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in REVIEW_IDENTITY))
+    unusual = has_null | HotKeys.find(arrived, REVIEW_IDENTITY).is_hot
+
+    lacking = arrived.where(~unusual).join(stored, REVIEW_IDENTITY, "left_anti")
+    ordinary = first_per_key(lacking, REVIEW_IDENTITY, ["source_no"])
+    reduced = first_per_key(arrived.where(unusual), REVIEW_IDENTITY, ["source_no"])
+    others = null_safe_join(reduced, stored.where(unusual), REVIEW_IDENTITY, "left_anti")
+    reviews.append(ordinary.unionByName(others))
 
 
 def refresh_price_report(

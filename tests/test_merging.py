@@ -1,5 +1,7 @@
 """Merging the same input a second time changes nothing."""
 
+from itertools import product
+
 from pyspark.sql import functions as F
 
 from lodgeflow.catalog import sql_statements
@@ -42,6 +44,26 @@ def test_review_merge_prefers_stored_then_lowest_id_and_is_repeatable(spark, tmp
     assert_same_rows(merged.read(), first)
 
 
+def test_feed_reviews_with_nulls_or_many_repeats_are_added_once(spark, split_hot_keys, tmp_path):
+    identities = list(product(["1", "", None], ["ann", "", None], [at("1970-01-01"), None]))
+    known, feed, expected = identities[::5], [], []
+    for no, identity in enumerate(identities):
+        review = dict(zip(merging.REVIEW_IDENTITY, identity))
+        later = [review | {"review_id": 100 + no, "comments": "later"}]
+        feed += later * (1 if no % 3 else 40) + [review | {"review_id": no}] * 2
+        if identity not in known:
+            expected.append((*identity, None, True, no))
+    facts = [
+        {"_id": key, "reviews": [{"reviewer_id": guest, "date": day}]} for key, guest, day in known
+    ]
+    tables = Tables(spark, write_tables(tmp_path / "in", listing_facts=facts, review_feed=feed))
+    merged = Table(spark, str(tmp_path / "out"))
+    merging.start_review_table(tables.facts, merged)
+    for _ in range(2):
+        merging.merge_reviews(tables.reviews, merged)
+        assert_same_rows(merged.read().where("from_feed"), expected)
+
+
 def test_deliveries_may_come_twice_and_out_of_order(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     early, late = tables.scrapes.where("scrape_id < 200"), tables.scrapes.where("scrape_id >= 200")

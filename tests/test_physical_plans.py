@@ -12,7 +12,7 @@ from lodgeflow.plans.splitting import SplitOutput
 from lodgeflow.session import setting
 from lodgeflow.sources.bucketed import store_bucketed
 from lodgeflow.sources.tables import Tables
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, at, plan_of, write_tables
 
 QUERIES = all_queries()
 
@@ -26,12 +26,16 @@ def plan(spark, sample_dir):
 
 @pytest.fixture
 def shuffled(spark, monkeypatch):
-    """The row types that cross each shuffle on the way to Parquet, if no table is broadcast."""
-    row_types, write = [], DataFrameWriter.parquet
+    """Counts the rows that cross a shuffle with a given field, on their way to Parquet files."""
+    exchanges, write = [], DataFrameWriter.parquet
+
+    def rows_with(field):
+        carriers = [node for node in exchanges if f"{field}:" in node.schema().catalogString()]
+        return sum(node.execute().count() for node in carriers)
 
     def visit(node):
         if node.nodeName() == "Exchange":
-            row_types.append(node.schema().catalogString())
+            exchanges.append(node)
         for child in range(node.children().size()):
             visit(node.children().apply(child))
 
@@ -44,7 +48,7 @@ def shuffled(spark, monkeypatch):
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         setting(spark, "spark.sql.adaptive.enabled", "false"),
     ):
-        yield row_types
+        yield rows_with
 
 
 @pytest.mark.parametrize(
@@ -132,4 +136,13 @@ def test_bucketed_datasets_join_without_a_shuffle(spark, sample_dir):
 
 def test_publishing_shuffles_the_prose_once(spark, sample_dir, shuffled):
     QUERIES["publish_listing_table"](spark, sample_dir)
-    assert sum("description:" in row_type for row_type in shuffled) == 1
+    assert shuffled("description") == Tables(spark, sample_dir).dimensions.count()
+
+
+def test_feed_comments_are_shuffled_once_and_a_hot_review_is_reduced_first(
+    spark, tmp_path, split_hot_keys, shuffled
+):
+    review = {"listing_id": "1", "review_date": at("2024-01-01")}
+    feed = [review | {"review_id": no, "reviewer_id": str(no)} for no in range(100)]
+    QUERIES["merge_feed_reviews"](spark, write_tables(tmp_path, review_feed=feed + feed[:1] * 100))
+    assert shuffled("comments") == 99 + 2
