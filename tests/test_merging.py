@@ -2,6 +2,7 @@
 
 from itertools import product
 
+import pytest
 from pyspark.sql import functions as F
 
 from lodgeflow.catalog import sql_statements
@@ -44,6 +45,32 @@ def test_review_merge_prefers_stored_then_lowest_id_and_is_repeatable(spark, tmp
     assert_same_rows(merged.read(), first)
 
 
+@pytest.mark.parametrize("repeated_keys", [[], ["1"], [None]])
+def test_the_first_of_each_embedded_review_is_stored(spark, tmp_path, repeated_keys):
+    day = at("2024-01-01")
+    ann, bo = {"reviewer_id": "ann", "date": day, "comments": "first"}, {"reviewer_id": "bo"}
+    again = ann | {"comments": "again"}
+    facts = [
+        {"_id": "1", "reviews": [ann, None, None, bo]},
+        {"_id": "2", "reviews": [None, {}, ann, again, {"comments": "again"}]},
+        {"_id": None, "reviews": [ann]},
+        {"_id": "empty", "reviews": []},
+        {"_id": "without a list"},
+        *({"_id": key, "reviews": [None, again]} for key in repeated_keys),
+    ]
+    tables = Tables(spark, write_tables(tmp_path / "in", listing_facts=facts))
+    stored = Table(spark, str(tmp_path / "out"))
+    merging.start_review_table(tables.facts, stored)
+    expected = [
+        ("1", "ann", day, "first", False, 1),
+        ("1", "bo", None, None, False, 4),
+        ("2", None, None, None, False, 2),
+        ("2", "ann", day, "first", False, 3),
+        (None, "ann", day, "first", False, 1),
+    ]
+    assert_same_rows(stored.read(), expected)
+
+
 def test_feed_reviews_with_nulls_or_many_repeats_are_added_once(spark, split_hot_keys, tmp_path):
     identities = list(product(["1", "", None], ["ann", "", None], [at("1970-01-01"), None]))
     known, feed, expected = identities[::5], [], []

@@ -146,3 +146,10 @@ def test_feed_comments_are_shuffled_once_and_a_hot_review_is_reduced_first(
     feed = [review | {"review_id": no, "reviewer_id": str(no)} for no in range(100)]
     QUERIES["merge_feed_reviews"](spark, write_tables(tmp_path, review_feed=feed + feed[:1] * 100))
     assert shuffled("comments") == 99 + 2
+
+
+def test_only_documents_that_repeat_a_review_are_shuffled(spark, tmp_path, shuffled):
+    reviews = [{"reviewer_id": guest} for guest in ("ann", "bo", "cy")]
+    facts = [{"_id": str(no), "reviews": reviews * (1 if no else 2)} for no in range(20)]
+    QUERIES["merge_feed_reviews"](spark, write_tables(tmp_path, listing_facts=facts))
+    assert shuffled("comments") == 3
