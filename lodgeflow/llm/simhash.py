Shuffle far fewer variants for SimHash near-duplicate groups

Symptom: The shuffle of the SimHash groups query grew faster than the corpus: 17 MB for 0.10 GB of documents and 122 MB for 0.51 GB.
Evidence: Each fingerprint went to every cell within two bit flips. That is quadratic in the cell's bits, which grow with the corpus: 37 rows each on the small input and 46 on the large, 111 of the 122 MB.
Fix: Two of any three differing bits share a half of the fingerprint, so double flips stay within one half and are routed by the other. Only single flips travel, in one direction. The groups are unchanged.
Effect: at 0.6 GB of input CPU 433 -> 310 s, shuffle 0.22 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 168 -> 84 MB; at 6 GB of input CPU 2401 -> 1423 s, shuffle 6.10 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 6.44 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 471 -> 336 MB; with hot keys, at 0.6 GB of input CPU 393 -> 312 s, shuffle 0.53 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 304 -> 86 MB.

@@ -4,9 +4,14 @@ Two fingerprints differ in at most ``r`` bits exactly if some variant lies withi
 of one and within the other half of the radius of the other. So every distinct fingerprint emits
 its ball of half the radius, equal variants are brought together, and their owners are linked.
 
-Variants are shuffled by their *cell*, their lowest bits. All variants of one fingerprint in one
-cell travel as a single row and are spelled out where they arrive, which takes the 2,081 variants
-of radius 2 across the network in some dozens of rows.
+One shared variant is enough. Each fingerprint takes two *turns*: as it is, and with its upper and
+lower 32 bits swapped. In one of them at least half of a pair's differences are in the upper bits,
+so the larger half of the radius need only flip those. The pair then shares a variant that has the
+lower bits of either one of them.
+
+Variants are shuffled by their turn and *cell*, their lowest bits. All variants of one fingerprint
+in one cell travel as a single row and are spelled out where they arrive. Flips of upper bits stay
+in the cell, so at a distance of 3 a fingerprint takes about one row for each bit of the cell.
 """
 
 from collections.abc import Iterator
@@ -15,11 +20,12 @@ from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from lodgeflow.llm.arrays import find
+from lodgeflow.llm.arrays import find, ranges
 from lodgeflow.llm.batches import Texts, per_text, whole_groups
 from lodgeflow.llm.corpus import doc_id, document_key, read_table, spare_name, whole_text
 from lodgeflow.operators.graphs import connected_components
@@ -28,6 +34,7 @@ from lodgeflow.shipping import ship_library
 from lodgeflow.sources.scratch import materialize
 
 BITS = 64
+HALF = BITS // 2
 SEED = 42
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -35,6 +42,7 @@ MAX_DISTANCE = 3
 # Cells are made so fine that none is home to more fingerprints than this.
 CELL_FINGERPRINTS = 1024
 
+_TURNS = [0, HALF]
 _VARIANTS_AT_ONCE = 1 << 19
 _SHINGLES_AT_ONCE = 1 << 15
 
@@ -64,18 +72,25 @@ def near_links(
     if max_distance < 0 or cell_fingerprints < 1:
         raise ValueError("the distance cannot be negative, and a cell holds a fingerprint at least")
     ship_library(fingerprints.sparkSession)
-    reach = max_distance - max_distance // 2
-    cell_bits = _cell_bits(fingerprints, cell_fingerprints)
-    home = _cell(cell_bits)
-    flips = ", ".join(f"{mask}L" for mask in _flips(0, cell_bits, reach).view(np.int64))
-    variants_left = F.lit([len(_flips(cell_bits, BITS, reach - n)) for n in range(reach + 1)])
+    turned = fingerprints.withColumn("turn", F.explode(F.lit(_TURNS)))
+    turned = turned.select("turn", _turn("fingerprint"))
+    cell_bits = _cell_bits(turned, cell_fingerprints)
+    home, cell = _cell(cell_bits), F.col("cell")
+    masks, counts = np.unique(_ball(max_distance) & _low_bits(cell_bits), return_counts=True)
+    flips = ", ".join(f"{mask}L" for mask in masks)
+    spent = np.bitwise_count(masks.view(np.uint64))
+    variants_left = F.lit([int(counts[spent == n].max()) for n in range(spent.max() + 1)])
     return (
-        fingerprints.select("fingerprint", F.explode(F.expr(f"array({flips})")).alias("flip"))
-        .select("fingerprint", home.bitwiseXOR(F.col("flip")).alias("cell"))
-        .repartition("cell")
+        turned.withColumn("flip", F.explode(F.expr(f"array({flips})")))
+        .select("turn", "fingerprint", home.bitwiseXOR(F.col("flip")).alias("cell"))
+        # A pair can meet at the lower bits of either, so only the greater of the two travels.
+        .where(cell.bitwiseAND(_low_bits(HALF)) <= home.bitwiseAND(_low_bits(HALF)))
+        .repartition("turn", "cell")
         .sortWithinPartitions("cell")
-        .withColumn("variants", variants_left[F.bit_count(home.bitwiseXOR(F.col("cell")))])
-        .mapInArrow(partial(_collisions, cell_bits, max_distance), "a long, b long")
+        .withColumn("variants", variants_left[F.bit_count(home.bitwiseXOR(cell))])
+        .mapInArrow(partial(_collisions, cell_bits, max_distance), "a long, b long, turn int")
+        .select(_turn("a"), _turn("b"))
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         .distinct()
         .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
     )
@@ -161,19 +176,29 @@ def _fingerprints(texts: Texts, shingle_words: int) -> pa.Array:
     return pa.array(np.packbits(majority, bitorder="little").view("<i8"))
 
 
+def _turn(name: str) -> Column:
+    """A column with its halves swapped unless the row's ``turn`` is 0; doing it twice undoes it."""
+    return F.expr(f"shiftleft({name}, turn) | shiftrightunsigned({name}, turn)").alias(name)
+
+
+def _low_bits(count: int) -> int:
+    """The signed long in which the lowest ``count`` bits are set."""
+    return -1 if count == BITS else (1 << count) - 1
+
+
 def _cell(cell_bits: int) -> Column:
-    return F.col("fingerprint").bitwiseAND(-1 if cell_bits == BITS else (1 << cell_bits) - 1)
+    return F.col("fingerprint").bitwiseAND(_low_bits(cell_bits))
 
 
-def _cell_bits(fingerprints: DataFrame, limit: int) -> int:
-    """Enough bits that no cell is home to more than ``limit`` fingerprints.
+def _cell_bits(turned: DataFrame, limit: int) -> int:
+    """Enough bits that no cell is home to more than ``limit`` fingerprints in either turn.
 
     A cell then receives no more variants than ``limit`` whole balls hold. A huge cluster of near
     copies asks for more bits, in the extreme for all of them: one row for each variant.
     """
-    bits = max(8, (2 * fingerprints.count() // limit).bit_length())
+    bits = max(8, (turned.count() // limit).bit_length())
     while bits < BITS:
-        if fingerprints.groupBy(_cell(bits)).count().where(F.col("count") > limit).isEmpty():
+        if turned.groupBy("turn", _cell(bits)).count().where(F.col("count") > limit).isEmpty():
             return bits
         bits += 4
     return BITS
@@ -183,33 +208,42 @@ def _cell_bits(fingerprints: DataFrame, limit: int) -> int:
 def _flips(low: int, high: int, most: int) -> np.ndarray:
     """Every mask of at most ``most`` bits between the positions ``low`` and ``high``."""
     bits = [1 << position for position in range(low, high)]
-    return np.array([sum(c) for n in range(most + 1) for c in combinations(bits, n)], np.uint64)
+    masks = [sum(chosen) for n in range(most + 1) for chosen in combinations(bits, n)]
+    return np.array(masks, np.uint64).view(np.int64)
 
 
-def _variants(rows: pa.Table, cell_bits: int, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """The variants within ``radius`` of each row's fingerprint in its cell, and their owners."""
-    owners = rows["fingerprint"].to_numpy()
-    exact, cells = owners.view(np.uint64), rows["cell"].to_numpy().view(np.uint64)
-    moved = exact & ~np.uint64((1 << cell_bits) - 1) | cells
-    spent = np.bitwise_count(moved ^ exact)
-    shares = [(spent == n, _flips(cell_bits, BITS, radius - n)) for n in range(radius + 1)]
-    return (
-        np.concatenate([(moved[chosen, None] ^ masks).ravel() for chosen, masks in shares]),
-        np.concatenate([np.repeat(owners[chosen], len(masks)) for chosen, masks in shares]),
-    )
+@cache
+def _ball(max_distance: int) -> np.ndarray:
+    """The masks of the smaller half of the distance, and of the larger half in the upper bits."""
+    smaller = max_distance // 2
+    return np.union1d(_flips(0, BITS, smaller), _flips(HALF, BITS, max_distance - smaller))
+
+
+def _variants(rows: pa.Table, cell_bits: int, masks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The variants that ``masks`` make of each row's fingerprint in its cell, and their owners."""
+    fingerprints, in_cell = rows["fingerprint"].to_numpy(), _low_bits(cell_bits)
+    flips = (fingerprints & in_cell) ^ rows["cell"].to_numpy()
+    masks = masks[np.argsort(masks & in_cell)]
+    starts = np.searchsorted(masks & in_cell, flips)
+    counts = np.searchsorted(masks & in_cell, flips, "right") - starts
+    owners = np.repeat(fingerprints, counts)
+    return owners ^ masks[ranges(starts, counts)], owners
 
 
 def _collisions(
     cell_bits: int, max_distance: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Link the owners of each variant to its hub, the least owner within the smaller half."""
-    for rows in whole_groups(batches, "cell", "variants", _VARIANTS_AT_ONCE):
-        inner, hubs = _variants(rows, cell_bits, max_distance // 2)
-        outer, owners = _variants(rows, cell_bits, max_distance - max_distance // 2)
-        by_hub = np.argsort(hubs)
-        found = find(outer, inner[by_hub])
-        met = np.flatnonzero(found >= 0)
-        hubs, owners = hubs[by_hub[found[met]]], owners[met]
-        pairs = pa.table({"a": np.minimum(hubs, owners), "b": np.maximum(hubs, owners)})
-        pairs = pairs.filter(hubs != owners).group_by(["a", "b"], use_threads=False).aggregate([])
-        yield from pairs.to_batches()
+    for cells in whole_groups(batches, "cell", "variants", _VARIANTS_AT_ONCE):
+        for turn in cells["turn"].unique():
+            rows = cells.filter(pc.equal(cells["turn"], turn))
+            inner, hubs = _variants(rows, cell_bits, _flips(0, BITS, max_distance // 2))
+            outer, owners = _variants(rows, cell_bits, _ball(max_distance))
+            by_hub = np.argsort(hubs)
+            found = find(outer, inner[by_hub])
+            met = np.flatnonzero(found >= 0)
+            hubs, owners = hubs[by_hub[found[met]]], owners[met]
+            pairs = pa.table({"a": np.minimum(hubs, owners), "b": np.maximum(hubs, owners)})
+            pairs = pairs.filter(hubs != owners)
+            pairs = pairs.group_by(["a", "b"], use_threads=False).aggregate([])
+            yield from pairs.append_column("turn", pa.repeat(turn, len(pairs))).to_batches()

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lodgeflow.operators.skew import MIN_ROWS_SETTING
 from lodgeflow.session import local_session, setting
@@ -62,3 +63,30 @@ def split_hot_keys(spark):
     """Treat even a few rows as a hot key, so that small inputs take the paths for heavy skew."""
     with setting(spark, MIN_ROWS_SETTING, "4"):
         yield
+
+
+@pytest.fixture
+def shuffled(spark, monkeypatch):
+    """Counts the rows that cross a shuffle with a given field, on their way to Parquet files."""
+    exchanges, write = [], DataFrameWriter.parquet
+
+    def rows_with(field):
+        carriers = [node for node in exchanges if f"{field}:" in node.schema().catalogString()]
+        return sum(node.execute().count() for node in carriers)
+
+    def visit(node):
+        if node.nodeName() == "Exchange":
+            exchanges.append(node)
+        for child in range(node.children().size()):
+            visit(node.children().apply(child))
+
+    def visit_and_write(writer, path):
+        visit(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", visit_and_write)
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+    ):
+        yield rows_with

@@ -1,6 +1,7 @@
 """SimHash groups against a comparison of all pairs."""
 
 import random
+from itertools import combinations
 
 import pytest
 
@@ -45,6 +46,29 @@ def test_links_connect_exactly_the_fingerprints_within_the_distance(spark, dista
     assert groups == plain.hamming_groups(values, distance)
 
 
+@pytest.mark.parametrize(
+    ("distance", "cell_bits"), [(3, 8), (3, 32), (3, 40), (3, 64), (2, 8), (4, 36), (5, 8)]
+)
+def test_a_lone_pair_is_linked_wherever_it_differs(spark, monkeypatch, distance, cell_bits):
+    monkeypatch.setattr(simhash, "_cell_bits", lambda *_: cell_bits)
+    draw, values, expected = random.Random(distance), [], []
+    for count in range(1, distance + 2):
+        for flipped in combinations([0, 3, 7, 8, 31, 32, 35, 39, 40, 63], count):
+            value = draw.getrandbits(64)
+            pair = sorted([signed(value), signed(value ^ sum(1 << bit for bit in flipped))])
+            values += pair
+            expected += [pair] * (count <= distance)
+    stored = materialize(spark.createDataFrame(zip(values), "fingerprint long"))
+    assert_same_rows(simhash.near_links(stored, distance), expected)
+
+
+@pytest.mark.parametrize("cell_bits", [8, 16, 24])
+def test_each_bit_of_the_cell_adds_one_shuffled_row(spark, monkeypatch, shuffled, cell_bits):
+    monkeypatch.setattr(simhash, "_cell_bits", lambda *_: cell_bits)
+    materialize(simhash.near_links(spark.range(1000).selectExpr("xxhash64(id) AS fingerprint")))
+    assert shuffled("cell") / 1000 == pytest.approx(2 + cell_bits, abs=0.5)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     long = prose(20, 3000)
     documents = frame(spark, odd_rows() + [(21, long + " more"), (20, long), (22, f"\n{long}")])
