@@ -72,21 +72,24 @@ def shuffled(spark, monkeypatch):
 
     def rows_with(field):
         carriers = [node for node in exchanges if f"{field}:" in node.schema().catalogString()]
-        return sum(node.execute().count() for node in carriers)
+        return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in carriers)
 
     def visit(node):
-        if node.nodeName() == "Exchange":
+        if node.nodeName() == "AdaptiveSparkPlan":
+            visit(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            visit(node.plan())
+        elif node.nodeName() == "Exchange":
             exchanges.append(node)
         for child in range(node.children().size()):
             visit(node.children().apply(child))
 
     def visit_and_write(writer, path):
-        visit(writer._df._jdf.queryExecution().executedPlan())
+        plan = writer._df._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+        visit(plan)
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", visit_and_write)
-    with (
-        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        setting(spark, "spark.sql.adaptive.enabled", "false"),
-    ):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         yield rows_with

@@ -65,7 +65,8 @@ def test_a_lone_pair_is_linked_wherever_it_differs(spark, monkeypatch, distance,
 @pytest.mark.parametrize("cell_bits", [8, 16, 24])
 def test_each_bit_of_the_cell_adds_one_shuffled_row(spark, monkeypatch, shuffled, cell_bits):
     monkeypatch.setattr(simhash, "_cell_bits", lambda *_: cell_bits)
-    materialize(simhash.near_links(spark.range(1000).selectExpr("xxhash64(id) AS fingerprint")))
+    near_pairs = spark.range(1000).selectExpr("xxhash64(id DIV 2) ^ (id % 2) AS fingerprint")
+    assert materialize(simhash.near_links(near_pairs)).count() == 500
     assert shuffled("cell") / 1000 == pytest.approx(2 + cell_bits, abs=0.5)
 
 

@@ -116,7 +116,9 @@ def test_feed_comments_are_shuffled_once_and_a_hot_review_is_reduced_first(
 ):
     review = {"listing_id": "1", "review_date": at("2024-01-01")}
     feed = [review | {"review_id": no, "reviewer_id": str(no)} for no in range(100)]
-    QUERIES["merge_feed_reviews"](spark, write_tables(tmp_path, review_feed=feed + feed[:1] * 100))
+    facts = [{"_id": "1", "reviews": [{"reviewer_id": None}]}]
+    folder = write_tables(tmp_path, listing_facts=facts, review_feed=feed + feed[:1] * 100)
+    QUERIES["merge_feed_reviews"](spark, folder)
     assert shuffled("comments") == 99 + 2
 
 
